@@ -139,14 +139,22 @@ def admission(t: Tables, work_dir: str, max_rounds: int = 12) -> DataFrame:
     accepted.
     """
     cleaned = clean_booking_requests(rq.book_requests(t.api_requests))
-    e = eligibility(t, cleaned)
+    e = _save(eligibility(t, cleaned).select(
+        "request_id", "ts", "user_id", "showtime_id", "seat_ids", "method", "reason"), work_dir, "eligibility")
     eligible = e.filter(F.col("reason").isNull())
     decided = admit_seats(eligible, t.booking_items, work_dir, max_rounds).select("request_id", "accepted")
     out = e.join(decided, "request_id", "left").select(
         "request_id", "ts", "user_id", "showtime_id", "seat_ids", "method",
         F.coalesce(F.col("reason"), F.when(~F.col("accepted"), F.lit("seat_taken"))).alias("reason"),
     )
-    return out.withColumn("accepted", F.col("reason").isNull())
+    return _save(out.withColumn("accepted", F.col("reason").isNull()), work_dir, "decided")
+
+
+def _save(df: DataFrame, work_dir: str, name: str) -> DataFrame:
+    """Write an intermediate result once to the job's folder and continue from the files."""
+    path = os.path.join(work_dir, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def booking_reference(booking_id: Column, created_at: Column) -> Column:
@@ -222,7 +230,7 @@ def posted_tables(t: Tables, posted: DataFrame) -> dict[str, DataFrame]:
 def process_booking_requests(t: Tables, work_dir: str, max_rounds: int = 12) -> ChangeResult:
     """Decide every booking request and post the admitted ones."""
     decided = admission(t, work_dir, max_rounds)
-    posted = post_bookings(t, decided.filter("accepted"))
+    posted = _save(post_bookings(t, decided.filter("accepted")), work_dir, "posted")
     totals = posted.select("request_id", "booking_id", "total_amount").dropDuplicates(["request_id"])
     outcomes = decided.join(totals, "request_id", "left").select(
         "request_id", "accepted", "reason", "booking_id", "total_amount")

@@ -67,26 +67,41 @@ class Ledger:
             return self.spark.createDataFrame([], schema)
         return df.filter(F.col("batch") < before).drop("batch")
 
-    def booking_states(self, before: int) -> DataFrame:
-        """booking_id, showtime_id, user_id, live: stored bookings updated by earlier batches."""
-        stored = self.t.bookings.select(
-            F.col("id").alias("booking_id"), "showtime_id", "user_id",
-            (F.col("status") == "confirmed").alias("live"), F.lit(0).alias("seq"))
-        deltas = self._deltas("bookings", "booking_id bigint, showtime_id bigint, user_id bigint, live boolean, "
-                                          "seq bigint", before)
-        both = stored.unionByName(deltas)
-        return both.groupBy("booking_id").agg(
+    _BOOKING_DELTA = "booking_id bigint, showtime_id bigint, user_id bigint, live boolean, seq bigint"
+
+    def _latest(self, df: DataFrame) -> DataFrame:
+        return df.groupBy("booking_id").agg(
             F.max_by(F.struct("showtime_id", "user_id", "live"), "seq").alias("s")
         ).select("booking_id", "s.showtime_id", "s.user_id", "s.live")
 
+    def booking_states(self, before: int, ids: DataFrame) -> DataFrame:
+        """booking_id, showtime_id, user_id, live for the bookings in `ids` (a booking_id column).
+
+        Stored bookings and the deltas of earlier batches are narrowed to the
+        named bookings before the latest state per booking is taken.
+        """
+        stored = self.t.bookings.select(
+            F.col("id").alias("booking_id"), "showtime_id", "user_id",
+            (F.col("status") == "confirmed").alias("live"), F.lit(0).cast("bigint").alias("seq")
+        ).join(ids, "booking_id", "left_semi")
+        deltas = self._deltas("bookings", self._BOOKING_DELTA, before).join(ids, "booking_id", "left_semi")
+        return self._latest(stored.unionByName(deltas))
+
     def live_holds(self, shows: DataFrame, before: int) -> DataFrame:
-        """showtime_id, booking_id, seat_id held by live bookings of the given shows."""
+        """showtime_id, booking_id, seat_id held for the given shows.
+
+        Stored sales hold their seats unless a cancellation accepted in an
+        earlier batch released them; seats admitted by earlier batches hold
+        likewise. Only the stream's own booking deltas are scanned for
+        releases, never the whole bookings table.
+        """
         stored = self.t.booking_items.select("showtime_id", "booking_id", "seat_id").join(
             shows, "showtime_id", "left_semi")
         added = self._deltas("holds", "showtime_id bigint, booking_id bigint, seat_id bigint", before).join(
             shows, "showtime_id", "left_semi")
-        states = self.booking_states(before).filter(~F.col("live")).select("booking_id")
-        return stored.unionByName(added).join(states, "booking_id", "left_anti")
+        released = self._latest(self._deltas("bookings", self._BOOKING_DELTA, before).join(
+            shows, "showtime_id", "left_semi")).filter(~F.col("live")).select("booking_id")
+        return stored.unionByName(added).join(released, "booking_id", "left_anti")
 
     def apply(self, requests: DataFrame, batch_id: int) -> DataFrame:
         """Decide one batch of distinct book and cancel log rows; write its deltas; return outcomes."""
@@ -100,7 +115,7 @@ class Ledger:
             "request_id", F.lit("book").alias("kind"), "ts", "user_id", "showtime_id", "seat_ids",
             F.lit(None).cast("bigint").alias("target"), F.col("reason").alias("pre_reason"))
         # Cancellations: find the show of the named booking.
-        states = self.booking_states(batch_id)
+        states = self.booking_states(batch_id, cancel.select(F.col("target_id").alias("booking_id")))
         in_batch = book_rows.filter(F.col("pre_reason").isNull()).select(
             (F.lit(self.booking_base) + F.col("request_id")).alias("target"),
             F.col("request_id").alias("maker"), F.col("showtime_id").alias("maker_show"))
@@ -120,7 +135,7 @@ class Ledger:
             F.lit(None).cast("array<bigint>").alias("seat_ids"), "target",
             F.when(F.col("is_customer").isNull(), F.lit("not_customer"))
             .when(show.isNull(), F.lit("not_cancellable")).alias("pre_reason"))
-        rows = book_rows.unionByName(cancel_rows)
+        rows = self._save(book_rows.unionByName(cancel_rows), "prepared", batch_id)
         stateless = rows.filter(F.col("pre_reason").isNotNull()).select(
             "request_id", "kind", F.lit(False).alias("accepted"), F.col("pre_reason").alias("reason"),
             F.when(F.col("kind") == "cancel", F.col("target")).alias("booking_id"))
