@@ -115,6 +115,11 @@ def requests_of(api_requests: DataFrame, kind: str) -> DataFrame:
     struct of nulls (every field absent).
     """
     rows = classify(distinct_log(api_requests)).filter(F.col("kind") == kind)
+    return with_body(rows, kind)
+
+
+def with_body(rows: DataFrame, kind: str) -> DataFrame:
+    """Parse the body of already classified rows of one kind into struct column `b`."""
     schema = body_schema(kind)
     if len(schema.fields) == 0:
         return rows
@@ -132,7 +137,11 @@ def book_requests(api_requests: DataFrame) -> DataFrame:
     seat_ids_raw keeps every list entry as text (null when the field is
     absent or not a list); cleaning happens in validation.
     """
-    r = requests_of(api_requests, "book")
+    return book_fields(requests_of(api_requests, "book"))
+
+
+def book_fields(r: DataFrame) -> DataFrame:
+    """Booking fields from classified book rows whose body is parsed into `b`."""
     payment = F.from_json(_field("payment"), PAYMENT_DDL)
     return r.select(
         "request_id", "ts", "user_id", "body_ok",

@@ -109,7 +109,7 @@ class Ledger:
         book = requests.filter(F.col("kind") == "book")
         cancel = requests.filter(F.col("kind") == "cancel")
         # Stateless checks for bookings.
-        cleaned = clean_booking_requests(rq.book_requests(book.drop("kind", "target_id", "body_ok")))
+        cleaned = clean_booking_requests(rq.book_fields(rq.with_body(book, "book")))
         e = eligibility(t, cleaned)
         book_rows = e.select(
             "request_id", F.lit("book").alias("kind"), "ts", "user_id", "showtime_id", "seat_ids",
@@ -150,64 +150,25 @@ class Ledger:
                            "booking_id", "left_semi").select(
             "showtime_id", "booking_id", F.lit(None).cast("bigint").alias("seat_id"),
             F.col("user_id").alias("owner"), "live")
-        state = holds.unionByName(info)
-        base = self.booking_base
-        cutoff = pd.Timedelta(hours=config.CANCEL_CUTOFF_HOURS)
-
-        def fold(reqs: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
-            if reqs.empty:
-                return pd.DataFrame(columns=_FOLD_SCHEMA_COLUMNS)
-            show_id = int(reqs["showtime_id"].iloc[0])
-            seat_owner: dict[int, int] = {}
-            owner: dict[int, int] = {}
-            live: dict[int, bool] = {}
-            seats_of: dict[int, list[int]] = {}
-            for b, s, o, lv in zip(st["booking_id"], st["seat_id"], st["owner"], st["live"]):
-                b = int(b)
-                if pd.notna(s):
-                    seat_owner[int(s)] = b
-                    seats_of.setdefault(b, []).append(int(s))
-                    live.setdefault(b, True)
-                else:
-                    owner[b] = int(o) if pd.notna(o) else None
-                    live[b] = bool(lv)
-            out = []
-            for r in reqs.sort_values("request_id").itertuples(index=False):
-                rid = int(r.request_id)
-                uid = int(r.user_id) if pd.notna(r.user_id) else None
-                if r.kind == "book":
-                    seats = [int(s) for s in r.seat_ids]
-                    if any(s in seat_owner for s in seats):
-                        out.append(("outcome", rid, "book", False, "seat_taken", None, show_id, None, uid))
-                        continue
-                    bid = base + rid
-                    for s in seats:
-                        seat_owner[s] = bid
-                        out.append(("hold", rid, "book", True, None, bid, show_id, s, uid))
-                    seats_of[bid] = seats
-                    owner[bid], live[bid] = uid, True
-                    out.append(("outcome", rid, "book", True, None, bid, show_id, None, uid))
-                else:
-                    b = int(r.target)
-                    if not live.get(b, False) or owner.get(b) is None or owner.get(b) != uid:
-                        out.append(("outcome", rid, "cancel", False, "not_cancellable", b, show_id, None, uid))
-                        continue
-                    starts = r.starts_at
-                    if pd.isna(starts) or not (starts > r.ts + cutoff):
-                        out.append(("outcome", rid, "cancel", False, "too_late", b, show_id, None, uid))
-                        continue
-                    for s in seats_of.pop(b, []):
-                        if seat_owner.get(s) == b:
-                            del seat_owner[s]
-                            out.append(("release", rid, "cancel", True, None, b, show_id, s, owner.get(b)))
-                    live[b] = False
-                    out.append(("free", rid, "cancel", True, None, b, show_id, None, owner.get(b)))
-                    out.append(("outcome", rid, "cancel", True, None, b, show_id, None, uid))
-            return pd.DataFrame(out, columns=_FOLD_SCHEMA_COLUMNS)
-
-        decided = open_rows.select(
-            "showtime_id", "request_id", "kind", "ts", "user_id", "seat_ids", "target", "starts_at"
-        ).groupBy("showtime_id").cogroup(state.groupBy("showtime_id")).applyInPandas(fold, _FOLD_SCHEMA)
+        # One stream of rows per show: its live state first (phase 0), then its
+        # requests in request_id order (phase 1).
+        state_rows = holds.unionByName(info).select(
+            "showtime_id", F.lit(0).alias("phase"), F.lit(None).cast("bigint").alias("request_id"),
+            F.lit(None).cast("string").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("ts"),
+            F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("array<bigint>").alias("seat_ids"),
+            F.col("booking_id").alias("target"), F.lit(None).cast("timestamp_ntz").alias("starts_at"),
+            "seat_id", "owner", "live")
+        request_rows = open_rows.select(
+            "showtime_id", F.lit(1).alias("phase"), "request_id", "kind", "ts", "user_id", "seat_ids", "target",
+            "starts_at", F.lit(None).cast("bigint").alias("seat_id"), F.lit(None).cast("bigint").alias("owner"),
+            F.lit(None).cast("boolean").alias("live"))
+        parts = max(1, self.spark.sparkContext.defaultParallelism)
+        ordered = (
+            state_rows.unionByName(request_rows)
+            .repartition(parts, "showtime_id")
+            .sortWithinPartitions("showtime_id", "phase", "request_id")
+        )
+        decided = ordered.mapInPandas(_folder(self.booking_base), _FOLD_SCHEMA)
         decided = self._save(decided, "decided", batch_id)
         outcomes = decided.filter(F.col("row_type") == "outcome").select(
             "request_id", "kind", "accepted", "reason", "booking_id").unionByName(stateless)
@@ -244,8 +205,8 @@ class Ledger:
         out = self.outcomes()
         accepted_books = out.filter((F.col("kind") == "book") & F.col("accepted")).select("request_id")
         book = log.filter(F.col("kind") == "book").join(accepted_books, "request_id", "left_semi")
-        admitted = clean_booking_requests(rq.book_requests(book.drop("kind", "target_id", "body_ok")))
-        posted = post_bookings(t, admitted)
+        admitted = clean_booking_requests(rq.book_fields(rq.with_body(book, "book")))
+        posted = self._save(post_bookings(t, admitted), "posted", 1 << 30)
         cancelled = out.filter((F.col("kind") == "cancel") & F.col("accepted")).select("request_id", "booking_id")
         cancel_ts = log.select("request_id", F.col("ts").alias("cancel_ts")).join(cancelled, "request_id").select(
             "booking_id", "cancel_ts")
@@ -276,6 +237,73 @@ class Ledger:
 _FOLD_SCHEMA_COLUMNS = [c.strip().split(" ")[0] for c in _FOLD_SCHEMA.split(",")]
 
 
+def _folder(base: int):
+    """The per-partition fold: rows arrive grouped by show, state first, then requests in order.
+
+    Only the current show's state is held (at most one screen's seats and the
+    bookings its requests name); it is dropped when the next show starts, so
+    a show with a very long request list streams through in constant memory.
+    """
+    cutoff = pd.Timedelta(hours=config.CANCEL_CUTOFF_HOURS)
+
+    def fold(batches):
+        show = None
+        seat_owner: dict[int, int] = {}
+        owner: dict[int, int | None] = {}
+        live: dict[int, bool] = {}
+        seats_of: dict[int, list[int]] = {}
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                if r.showtime_id != show:
+                    show = r.showtime_id
+                    seat_owner, owner, live, seats_of = {}, {}, {}, {}
+                show_id = int(show)
+                if r.phase == 0:
+                    b = int(r.target)
+                    if pd.notna(r.seat_id):
+                        seat_owner[int(r.seat_id)] = b
+                        seats_of.setdefault(b, []).append(int(r.seat_id))
+                        live.setdefault(b, True)
+                    else:
+                        owner[b] = int(r.owner) if pd.notna(r.owner) else None
+                        live[b] = bool(r.live)
+                    continue
+                rid = int(r.request_id)
+                uid = int(r.user_id) if pd.notna(r.user_id) else None
+                if r.kind == "book":
+                    seats = [int(x) for x in r.seat_ids]
+                    if any(x in seat_owner for x in seats):
+                        out.append(("outcome", rid, "book", False, "seat_taken", None, show_id, None, uid))
+                        continue
+                    bid = base + rid
+                    for x in seats:
+                        seat_owner[x] = bid
+                        out.append(("hold", rid, "book", True, None, bid, show_id, x, uid))
+                    seats_of[bid] = seats
+                    owner[bid], live[bid] = uid, True
+                    out.append(("outcome", rid, "book", True, None, bid, show_id, None, uid))
+                    continue
+                b = int(r.target)
+                if not live.get(b, False) or owner.get(b) is None or owner.get(b) != uid:
+                    out.append(("outcome", rid, "cancel", False, "not_cancellable", b, show_id, None, uid))
+                    continue
+                if pd.isna(r.starts_at) or not (r.starts_at > r.ts + cutoff):
+                    out.append(("outcome", rid, "cancel", False, "too_late", b, show_id, None, uid))
+                    continue
+                for x in seats_of.pop(b, []):
+                    if seat_owner.get(x) == b:
+                        del seat_owner[x]
+                        out.append(("release", rid, "cancel", True, None, b, show_id, x, owner.get(b)))
+                live[b] = False
+                out.append(("free", rid, "cancel", True, None, b, show_id, None, owner.get(b)))
+                out.append(("outcome", rid, "cancel", True, None, b, show_id, None, uid))
+            if out:
+                yield pd.DataFrame(out, columns=_FOLD_SCHEMA_COLUMNS)
+
+    return fold
+
+
 def booking_log(api_requests: DataFrame) -> DataFrame:
     """Distinct book and cancel rows of the request log, classified."""
     return rq.classify(rq.distinct_log(api_requests)).filter(F.col("kind").isin("book", "cancel"))
