@@ -17,7 +17,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     gives as consecutive numbers within a partition. The order must be total
     (end with a unique key) for positions to be stable.
     """
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())

@@ -87,16 +87,38 @@ class Ledger:
         deltas = self._deltas("bookings", self._BOOKING_DELTA, before).join(ids, "booking_id", "left_semi")
         return self._latest(stored.unionByName(deltas))
 
+    def _seed(self) -> DataFrame:
+        """Stored sales as the ledger's starting holds, partitioned by show date.
+
+        Written once per ledger folder (a restart reuses it). A batch reads only
+        the date partitions of the shows it touches, instead of scanning every
+        stored sale on every batch.
+        """
+        path = os.path.join(self.root, "seed_holds")
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            dates = self.t.showtimes.select(F.col("id").alias("showtime_id"), "show_date").dropDuplicates(
+                ["showtime_id"])
+            seed = self.t.booking_items.select("showtime_id", "booking_id", "seat_id").join(
+                dates, "showtime_id", "left")
+            seed.write.mode("overwrite").partitionBy("show_date").parquet(path)
+            return self.spark.read.parquet(path)
+
     def live_holds(self, shows: DataFrame, before: int) -> DataFrame:
-        """showtime_id, booking_id, seat_id held for the given shows.
+        """showtime_id, booking_id, seat_id held for the given shows (showtime_id, show_date).
 
         Stored sales hold their seats unless a cancellation accepted in an
         earlier batch released them; seats admitted by earlier batches hold
-        likewise. Only the stream's own booking deltas are scanned for
-        releases, never the whole bookings table.
+        likewise. Stored sales are read from the date partitions of the
+        touched shows only (a batch books a handful of calendar days, so the
+        date list fetched to the driver is short), and only the stream's own
+        booking deltas are scanned for releases.
         """
-        stored = self.t.booking_items.select("showtime_id", "booking_id", "seat_id").join(
-            shows, "showtime_id", "left_semi")
+        dates = [r.show_date for r in shows.select("show_date").distinct().collect() if r.show_date is not None]
+        stored = self._seed().filter(F.col("show_date").isin(dates)).select(
+            "showtime_id", "booking_id", "seat_id").join(shows.select("showtime_id"), "showtime_id", "left_semi")
+        shows = shows.select("showtime_id")
         added = self._deltas("holds", "showtime_id bigint, booking_id bigint, seat_id bigint", before).join(
             shows, "showtime_id", "left_semi")
         released = self._latest(self._deltas("bookings", self._BOOKING_DELTA, before).join(
@@ -140,9 +162,9 @@ class Ledger:
             "request_id", "kind", F.lit(False).alias("accepted"), F.col("pre_reason").alias("reason"),
             F.when(F.col("kind") == "cancel", F.col("target")).alias("booking_id"))
         open_rows = rows.filter(F.col("pre_reason").isNull())
-        starts = t.showtimes.select(F.col("id").alias("showtime_id"), show_start().alias("starts_at"))
+        starts = t.showtimes.select(F.col("id").alias("showtime_id"), show_start().alias("starts_at"), "show_date")
         open_rows = open_rows.join(starts, "showtime_id", "left")
-        touched = open_rows.select("showtime_id").distinct()
+        touched = open_rows.select("showtime_id", "show_date").distinct()
         holds = self.live_holds(touched, batch_id).select(
             "showtime_id", "booking_id", "seat_id", F.lit(None).cast("bigint").alias("owner"),
             F.lit(None).cast("boolean").alias("live"))
@@ -162,7 +184,7 @@ class Ledger:
             "showtime_id", F.lit(1).alias("phase"), "request_id", "kind", "ts", "user_id", "seat_ids", "target",
             "starts_at", F.lit(None).cast("bigint").alias("seat_id"), F.lit(None).cast("bigint").alias("owner"),
             F.lit(None).cast("boolean").alias("live"))
-        parts = max(1, self.spark.sparkContext.defaultParallelism)
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         ordered = (
             state_rows.unionByName(request_rows)
             .repartition(parts, "showtime_id")
