@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,12 +10,14 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     """Add the 1-based position of each row in `order` over the whole DataFrame.
 
     A window with no partition would move every row into a single task.
-    Instead the rows are range-partitioned by the sort keys and sorted within
-    each partition; a row's position is the number of rows in earlier
-    partitions (a per-partition count, one small row per partition) plus its
-    index inside its own partition, which `monotonically_increasing_id`
-    gives as consecutive numbers within a partition. The order must be total
-    (end with a unique key) for positions to be stable.
+    Instead the rows are range-partitioned by the sort keys into a fixed
+    number of partitions and sorted within each; a row's position is the
+    number of rows in earlier partitions plus its index inside its own
+    partition, which `monotonically_increasing_id` gives as consecutive
+    numbers within a partition. Only one count per partition reaches the
+    driver, so its size is bounded by the partition count, not the data.
+    The order must be total (end with a unique key) for positions to be
+    stable.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -23,14 +25,13 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    sizes = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, running = [], 0
+    for pid in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(pid, 0)
+    if not offsets:
+        return ranged.withColumn(name, F.lit(None).cast("bigint")).drop("_pid", "_mid")
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running total over them is tiny.
-    offsets = sizes.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")
-    )
-    return (
-        ranged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("bigint"))
-        .drop("_pid", "_mid", "_offset")
-    )
+    return ranged.withColumn(name, (offset + local + 1).cast("bigint")).drop("_pid", "_mid")

@@ -39,6 +39,15 @@ def user_lookup(t: Tables, emails: DataFrame) -> DataFrame:
         "email_key", "user_id", "first_name", "last_name", "email", "phone", "role")
 
 
+def user_lookup_by_id(t: Tables, ids: DataFrame) -> DataFrame:
+    """Safe account fields for the user ids in `ids` (a `user_id` column); unknown ids give no row."""
+    keys = ids.select("user_id").dropDuplicates()
+    users = t.users.select(
+        F.col("id").alias("user_id"), "first_name", "last_name", "email", "phone",
+        role_name(F.col("role_id")).alias("role"))
+    return keys.join(users, "user_id")
+
+
 def seat_labels_per_booking(t: Tables) -> DataFrame:
     """booking_id, seats: distinct labels like `A2, A10` in row then number order.
 

@@ -79,6 +79,17 @@ def seat_rows(t: Tables) -> DataFrame:
     )
 
 
+def seat_rows_by_show(t: Tables) -> DataFrame:
+    """showtime_id, rows: one map per show from row label to that row's seats in number order.
+
+    Built from `seat_rows`, so each show's map holds at most 26 rows of at
+    most 30 seats.
+    """
+    r = seat_rows(t)
+    return r.groupBy("showtime_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("row_label", "seats"))).alias("rows"))
+
+
 def seat_sales_heatmap(t: Tables) -> DataFrame:
     """How often each seat has sold across the shows of its screen."""
     sold = t.booking_items.groupBy("seat_id").agg(F.count(F.lit(1)).alias("times_sold"))

@@ -82,6 +82,19 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_table_jdbc(spark: SparkSession, url: str, name: str, lower_id: int, upper_id: int, partitions: int,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read one table from a live relational database, split into id ranges.
+
+    Each of `partitions` tasks reads one slice of `id` between the bounds, so
+    no single connection carries the whole table. Columns are selected and
+    cast to the declared schema, exactly as for Parquet.
+    """
+    df = spark.read.jdbc(url, name, column="id", lowerBound=lower_id, upperBound=upper_id,
+                         numPartitions=partitions, properties=properties or {})
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table_schema(name).fields])
+
+
 class Tables(Mapping[str, DataFrame]):
     """The cinema tables, loaded lazily by name.
 

@@ -493,3 +493,15 @@ def test_seat_rows_and_demand(spark):
     got = seating.show_demand(t, baskets).first()
     assert (got.requests, got.requesters, got.seats_requested, got.distinct_seats, got.free_seats) == (3, 2, 4, 3, 9)
     assert abs(got.pressure - 3 / 9) < 1e-12
+
+
+def test_seat_rows_by_show_and_lookup_by_id(spark):
+    from marquee.operators import seating
+
+    t = _cinema(spark)
+    rows = {r.showtime_id: r.rows for r in seating.seat_rows_by_show(t).collect()}
+    assert sorted(rows[1]) == ["A", "B"] and [s.seat_number for s in rows[1]["B"]] == [1, 2, 3, 4, 5]
+    ids = spark.createDataFrame([(2,), (2,), (9,)], "user_id bigint")
+    got = [(r.user_id, r.role) for r in customers.user_lookup_by_id(t, ids).collect()]
+    assert got == [(2, "user")]
+    assert "password_hash" not in customers.user_lookup_by_id(t, ids).columns
