@@ -395,3 +395,53 @@ __all__ = [
     "schedule_showtimes", "import_customers", "update_profiles", "upsert_reviews", "moderate_reviews",
     "TABLE_DDL",
 ]
+
+
+def reviews_with_moderation(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Review submissions and moderation decisions interleaved in (ts, request_id) order.
+
+    Both change the feedback table: an accepted submission sends its review
+    back to pending, an accepted decision sets the status. A decision may
+    name a review submitted earlier in the same run. Returns the submission
+    outcomes, the decision outcomes and the final feedback table; the final
+    status of a review is that of its latest accepted event, its rating,
+    comment and created_at those of its latest accepted submission.
+    """
+    sub = upsert_reviews(t)
+    reviews = rq.review_requests(t.api_requests).select("request_id", "ts", "user_id", "movie_id", "rating",
+                                                        "comment")
+    accepted_sub = sub.outcomes.filter("accepted").select("request_id", "feedback_id", "is_new").join(
+        reviews, "request_id")
+    created = accepted_sub.filter("is_new").select("feedback_id", order_key().alias("created_ord"),
+                                                   "user_id", "movie_id")
+    stored = t.feedback.select(F.col("id").alias("feedback_id"), F.lit(True).alias("stored")).dropDuplicates(
+        ["feedback_id"])
+    mod = rq.moderate_requests(t.api_requests).join(stored, "feedback_id", "left").join(
+        created.select("feedback_id", "created_ord"), "feedback_id", "left")
+    exists = F.col("stored").isNotNull() | (F.col("created_ord").isNotNull() & (F.col("created_ord") < order_key()))
+    reason = first_reason(
+        (~F.coalesce(F.col("status"), F.lit("")).isin(*config.FEEDBACK_STATUSES), "invalid_status"),
+        (~exists, "not_found"),
+    )
+    mod = mod.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    mod_outcomes = mod.select("request_id", "feedback_id", "accepted", "reason")
+    events = accepted_sub.select("feedback_id", order_key().alias("o"), F.lit("pending").alias("new_status")) \
+        .unionByName(mod.filter("accepted").select("feedback_id", order_key().alias("o"),
+                                                   F.col("status").alias("new_status")))
+    last_status = events.groupBy("feedback_id").agg(F.max_by("new_status", "o").alias("new_status"))
+    last_text = accepted_sub.groupBy("feedback_id").agg(
+        F.max_by(F.struct("rating", "comment", "ts"), order_key()).alias("x"))
+    changes_ = last_status.join(last_text, "feedback_id", "left").join(
+        created.select("feedback_id", "user_id", "movie_id"), "feedback_id", "left")
+    base = t.feedback.withColumnRenamed("id", "feedback_id").join(changes_.withColumnRenamed(
+        "user_id", "new_user").withColumnRenamed("movie_id", "new_movie"), "feedback_id", "full_outer")
+    feedback = base.select(
+        F.col("feedback_id").alias("id"),
+        F.coalesce("user_id", "new_user").alias("user_id"),
+        F.coalesce("movie_id", "new_movie").alias("movie_id"),
+        F.coalesce(F.col("x.rating"), F.col("rating")).alias("rating"),
+        F.coalesce(F.col("x.comment"), F.col("comment")).alias("comment"),
+        F.coalesce("new_status", "status").alias("status"),
+        F.coalesce(F.col("x.ts"), F.col("created_at")).alias("created_at"),
+    )
+    return sub.outcomes, mod_outcomes, _as_table(feedback, "feedback")

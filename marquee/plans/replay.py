@@ -9,7 +9,7 @@ the previous stages wrote:
 4. new shows;
 5. bookings and cancellations together, through the live seat ledger, so a
    cancellation frees seats for later bookings;
-6. reviews, then moderation.
+6. reviews and moderation together, interleaved in (ts, request_id) order.
 
 Within a stage, requests apply one at a time in the stage's order. Across
 stages the order is the one above: a request sees the rows every earlier
@@ -45,22 +45,45 @@ STAGES = [
     ("screen_create", changes.import_screens),
     ("showtime_create", changes.schedule_showtimes),
     ("bookings", None),
-    ("review", changes.upsert_reviews),
-    ("moderate", changes.moderate_reviews),
+    ("feedback", None),
 ]
 
 
+LOG_COLUMNS = ["request_id", "ts", "user_id", "method", "route", "body"]
+
+
 def replay(t: Tables, run_dir: str, chunk_size: int = 500_000) -> tuple[DataFrame, Tables]:
-    """Run every stage; return all outcomes (request_id, kind, accepted, reason) and the final tables."""
+    """Run every stage; return all outcomes (request_id, kind, accepted, reason) and the final tables.
+
+    The log is de-duplicated and classified once and written partitioned by
+    kind; each stage then reads only its own kinds' partitions.
+    """
+    log = write_version(rq.classify(rq.distinct_log(t.api_requests)), run_dir, "log", partition_by=["kind"])
+    full_log = t.api_requests
+
+    def log_of(*kinds: str) -> DataFrame:
+        return log.filter(F.col("kind").isin(*kinds)).select(*LOG_COLUMNS)
+
+    stage_kinds = {"bookings": ("book", "cancel"), "feedback": ("review", "moderate")}
     outcomes: list[DataFrame] = []
     for kind, job in STAGES:
         stage_dir = os.path.join(run_dir, kind)
+        t = t.replace(api_requests=log_of(*stage_kinds.get(kind, (kind,))))
+        if kind == "feedback":
+            sub, mod, feedback = changes.reviews_with_moderation(t)
+            sub = write_version(sub, stage_dir, "review_outcomes")
+            mod = write_version(mod, stage_dir, "moderate_outcomes")
+            outcomes.append(sub.select("request_id", F.lit("review").alias("kind"), "accepted", "reason"))
+            outcomes.append(mod.select("request_id", F.lit("moderate").alias("kind"), "accepted", "reason"))
+            t = t.replace(feedback=write_version(feedback, stage_dir, "feedback"))
+            continue
         if job is None:
             ledger = Ledger(t, os.path.join(stage_dir, "ledger"), id_base(t.bookings))
-            log = booking_log(t.api_requests)
-            decided = apply_in_chunks(ledger, log, chunk_size)
+            booking_rows = booking_log(t.api_requests)
+            decided = apply_in_chunks(ledger, booking_rows, chunk_size)
             outcomes.append(decided.select(*OUTCOME_COLUMNS))
-            final = {name: write_version(df, stage_dir, name) for name, df in ledger.final_tables(log).items()}
+            final = {name: write_version(df, stage_dir, name)
+                     for name, df in ledger.final_tables(booking_rows).items()}
             t = t.replace(**final)
             continue
         result = job(t)
@@ -72,9 +95,9 @@ def replay(t: Tables, run_dir: str, chunk_size: int = 500_000) -> tuple[DataFram
     everything = outcomes[0]
     for o in outcomes[1:]:
         everything = everything.unionByName(o)
-    unknown = rq.read_requests(t.api_requests).filter(F.col("kind") == "unknown").select(
+    unknown = log.filter(F.col("kind") == "unknown").select(
         "request_id", "kind", F.lit(False).alias("accepted"), F.lit("unknown_route").alias("reason"))
-    return everything.unionByName(unknown), t
+    return everything.unionByName(unknown), t.replace(api_requests=full_log)
 
 
 def replay_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:

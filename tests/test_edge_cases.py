@@ -505,3 +505,27 @@ def test_seat_rows_by_show_and_lookup_by_id(spark):
     got = [(r.user_id, r.role) for r in customers.user_lookup_by_id(t, ids).collect()]
     assert got == [(2, "user")]
     assert "password_hash" not in customers.user_lookup_by_id(t, ids).columns
+
+
+def test_moderation_interleaves_with_resubmissions(spark):
+    later = TS + dt.timedelta(hours=1)
+    reqs = [request(1, "PATCH", "admin/feedback/10/status", {"status": "approved"}, ts=TS),
+            request(2, "POST", "feedback", {"movie_id": 1, "rating": 3, "comment": "again"}, user_id=2, ts=later),
+            request(3, "PATCH", "admin/feedback/11/status", {"status": "rejected"}, ts=TS),
+            request(4, "PATCH", "admin/feedback/11/status", {"status": "rejected"}, ts=later),
+            request(5, "POST", "feedback", {"movie_id": 1, "rating": 4, "comment": "new"}, user_id=3,
+                    ts=TS + dt.timedelta(minutes=5)),
+            request(6, "PATCH", "admin/feedback/15/status", {"status": "approved"}, ts=later)]
+    t = tables(spark, users=[user(2), user(3)], movies=[movie(1)], api_requests=reqs, feedback=[
+        {"id": 10, "user_id": 2, "movie_id": 1, "rating": 5, "comment": "old", "status": "pending",
+         "created_at": TS - dt.timedelta(days=1)},
+        {"id": 11, "user_id": 3, "movie_id": 1, "rating": 1, "comment": "x", "status": "pending",
+         "created_at": TS - dt.timedelta(days=1)}])
+    sub, mod, fb = changes.reviews_with_moderation(t)
+    assert {r.request_id: r.reason for r in mod.collect()} == {1: None, 3: None, 4: None, 6: "not_found"}
+    rows = {r.id: r for r in fb.collect()}
+    # Approved first, then resubmitted: back to pending with the new text.
+    assert (rows[10].status, rows[10].comment) == ("pending", "again")
+    # Resubmitted at 10:05, rejected again at 11:00.
+    assert (rows[11].status, rows[11].comment, rows[11].rating) == ("rejected", "new", 4)
+    assert len(rows) == 2 and {r.feedback_id for r in sub.collect() if r.accepted} == {10, 11}
