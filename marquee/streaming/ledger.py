@@ -41,6 +41,9 @@ from marquee.operators.validation import clean_booking_requests, eligibility
 from marquee.sources import requests as rq
 from marquee.sources.tables import Tables
 
+# Stored bookings are seeded in partitions of 2^20 consecutive ids.
+ID_BLOCK_BITS = 20
+
 OUTCOME_SCHEMA = ("request_id bigint, kind string, accepted boolean, reason string, booking_id bigint")
 _FOLD_SCHEMA = ("row_type string, request_id bigint, kind string, accepted boolean, reason string, "
                 "booking_id bigint, showtime_id bigint, seat_id bigint, user_id bigint")
@@ -67,6 +70,13 @@ class Ledger:
             return self.spark.createDataFrame([], schema)
         return df.filter(F.col("batch") < before).drop("batch")
 
+    def _committed(self, path: str) -> bool:
+        """True when a write to `path` finished: its _SUCCESS marker exists (any Hadoop file system)."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(marker))
+
     _BOOKING_DELTA = "booking_id bigint, showtime_id bigint, user_id bigint, live boolean, seq bigint"
 
     def _latest(self, df: DataFrame) -> DataFrame:
@@ -74,16 +84,30 @@ class Ledger:
             F.max_by(F.struct("showtime_id", "user_id", "live"), "seq").alias("s")
         ).select("booking_id", "s.showtime_id", "s.user_id", "s.live")
 
+    def _booking_seed(self) -> DataFrame:
+        """Stored bookings as ledger state, partitioned by blocks of 2^20 ids; written once per folder."""
+        path = os.path.join(self.root, "seed_bookings")
+        schema = self._BOOKING_DELTA + ", id_block bigint"
+        if not self._committed(path):
+            seed = self.t.bookings.select(
+                F.col("id").alias("booking_id"), "showtime_id", "user_id",
+                (F.col("status") == "confirmed").alias("live"), F.lit(0).cast("bigint").alias("seq"),
+                F.shiftright(F.col("id"), ID_BLOCK_BITS).alias("id_block"))
+            seed.write.mode("overwrite").partitionBy("id_block").parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
     def booking_states(self, before: int, ids: DataFrame) -> DataFrame:
         """booking_id, showtime_id, user_id, live for the bookings in `ids` (a booking_id column).
 
-        Stored bookings and the deltas of earlier batches are narrowed to the
-        named bookings before the latest state per booking is taken.
+        Stored bookings are read only from the id blocks the named bookings
+        fall in (the block list reaching the driver is bounded by the id
+        range, not by rows), and the deltas of earlier batches are narrowed to
+        the named bookings before the latest state per booking is taken.
         """
-        stored = self.t.bookings.select(
-            F.col("id").alias("booking_id"), "showtime_id", "user_id",
-            (F.col("status") == "confirmed").alias("live"), F.lit(0).cast("bigint").alias("seq")
-        ).join(ids, "booking_id", "left_semi")
+        blocks = [r.b for r in ids.select(F.shiftright("booking_id", ID_BLOCK_BITS).alias("b")).distinct().collect()
+                  if r.b is not None]
+        stored = self._booking_seed().filter(F.col("id_block").isin(blocks)).drop("id_block").join(
+            ids, "booking_id", "left_semi")
         deltas = self._deltas("bookings", self._BOOKING_DELTA, before).join(ids, "booking_id", "left_semi")
         return self._latest(stored.unionByName(deltas))
 
@@ -95,15 +119,14 @@ class Ledger:
         stored sale on every batch.
         """
         path = os.path.join(self.root, "seed_holds")
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
+        schema = "showtime_id bigint, booking_id bigint, seat_id bigint, show_date date"
+        if not self._committed(path):
             dates = self.t.showtimes.select(F.col("id").alias("showtime_id"), "show_date").dropDuplicates(
                 ["showtime_id"])
             seed = self.t.booking_items.select("showtime_id", "booking_id", "seat_id").join(
                 dates, "showtime_id", "left")
             seed.write.mode("overwrite").partitionBy("show_date").parquet(path)
-            return self.spark.read.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
 
     def live_holds(self, shows: DataFrame, before: int) -> DataFrame:
         """showtime_id, booking_id, seat_id held for the given shows (showtime_id, show_date).
