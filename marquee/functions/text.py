@@ -2,8 +2,8 @@
 
 The request forms send loosely typed values: numbers as JSON numbers or as
 text such as "12abc" or "131 min". These helpers turn them into typed
-columns with the lenient rules the booking forms have always used, entirely
-as built-in Spark expressions.
+columns with lenient rules (a JSON number truncates toward zero, text gives
+its leading integer), entirely as built-in Spark expressions.
 """
 
 from __future__ import annotations

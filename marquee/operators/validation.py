@@ -165,13 +165,15 @@ def eligibility(t: Tables, cleaned: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("seat_screen") == F.col("show_screen")).alias("valid_seats"))
     )
     r = r.join(seat_ok, "request_id", "left")
-    reason = first_reason(
-        (F.col("is_customer").isNull(), "not_customer"),
-        (F.col("form_reason").isNotNull(), "__form__"),
-        (F.col("starts_at").isNull() | ~(F.col("starts_at") > F.col("ts")), "showtime_unavailable"),
-        (F.coalesce("valid_seats", F.lit(0)) != F.size("seat_ids"), "invalid_seats"),
+    # The caller's role, then the form's own reason, then the show and the seats.
+    reason = F.coalesce(
+        first_reason((F.col("is_customer").isNull(), "not_customer")),
+        F.col("form_reason"),
+        first_reason(
+            (F.col("starts_at").isNull() | ~(F.col("starts_at") > F.col("ts")), "showtime_unavailable"),
+            (F.coalesce("valid_seats", F.lit(0)) != F.size("seat_ids"), "invalid_seats"),
+        ),
     )
-    reason = F.when(reason == "__form__", F.col("form_reason")).otherwise(reason)
     return r.withColumn("reason", reason).withColumn("screen_id", F.col("show_screen"))
 
 
