@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import config
@@ -445,3 +445,89 @@ def reviews_with_moderation(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]
         F.coalesce(F.col("x.ts"), F.col("created_at")).alias("created_at"),
     )
     return sub.outcomes, mod_outcomes, _as_table(feedback, "feedback")
+
+
+def catalogue_timeline(t: Tables) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Movie edits, pins and deletions interleaved in (ts, request_id) order.
+
+    * A deletion is decided as `delete_movies` decides it (a movie's bookings
+      never change here).
+    * An edit is not_found once its movie was deleted earlier.
+    * A pin sees the movie's status as of the pin: the latest accepted edit
+      before it, else the stored status (an as-of lookup per movie, done with
+      a window partitioned by movie).
+    * The settings row ends as the last accepted pin, removed when a later
+      accepted edit takes that movie out of now_showing or deletes it; with no
+      accepted pin, the stored pin is removed on the same condition.
+
+    Returns the outcomes per kind and the new table versions.
+    """
+    deleted = delete_movies(t)
+    del_req = rq.movie_delete_requests(t.api_requests).select("request_id", order_key().alias("o"))
+    gone = deleted.outcomes.filter("accepted").join(del_req, "request_id").groupBy("movie_id").agg(
+        F.min("o").alias("deleted_at"))
+
+    v = validated_movies(rq.movie_requests(t.api_requests, "movie_update"))
+    existing = t.movies.select(F.col("id").alias("movie_id"), F.lit(True).alias("exists"))
+    u = v.join(existing, "movie_id", "left").join(gone, "movie_id", "left")
+    before_delete = F.col("deleted_at").isNull() | (order_key() < F.col("deleted_at"))
+    u = u.withColumn("reason", F.when(F.col("exists").isNull() | ~before_delete, F.lit("not_found"))
+                     .otherwise(F.col("reason"))).withColumn("accepted", F.col("reason").isNull())
+    update_out = u.select("request_id", "movie_id", "accepted", "reason")
+    edits = u.filter("accepted")
+
+    f = rq.feature_requests(t.api_requests)
+    stored_status = t.movies.select(F.col("id").alias("movie_id"), "status")
+    timeline = (
+        stored_status.select("movie_id", F.lit(0).alias("phase"), F.lit(None).cast("timestamp_ntz").alias("ts"),
+                             F.lit(None).cast("bigint").alias("request_id"), "status")
+        .unionByName(edits.select("movie_id", F.lit(1).alias("phase"), "ts", "request_id", "status"))
+        .unionByName(f.select("movie_id", F.lit(1).alias("phase"), "ts", "request_id",
+                              F.lit(None).cast("string").alias("status")))
+    )
+    as_of = Window.partitionBy("movie_id").orderBy("phase", "ts", "request_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    seen = timeline.withColumn("status_then", F.last("status", ignorenulls=True).over(as_of))
+    fr = f.join(seen.filter(F.col("status").isNull() & (F.col("phase") == 1))
+                .select("request_id", "status_then"), "request_id", "left").join(gone, "movie_id", "left")
+    showing = (F.col("status_then") == "now_showing") & before_delete
+    fr = fr.withColumn("reason", F.when(~F.coalesce(showing, F.lit(False)), F.lit("not_now_showing"))) \
+        .withColumn("accepted", F.col("reason").isNull())
+    feature_out = fr.select("request_id", "movie_id", "accepted", "reason")
+
+    # The candidate pin: the last accepted pin request, else the stored pin (at most one row).
+    new_pin = fr.filter("accepted").select(
+        "movie_id", order_key().alias("set_at"), F.col("ts").alias("set_ts"), F.lit(True).alias("new"),
+        F.lit(1).alias("prio"), order_key().alias("o"))
+    old_pin = pinned_movie_id(t.app_settings).select(
+        F.col("pin").alias("movie_id"), F.lit(None).cast("struct<ts:timestamp_ntz,request_id:bigint>").alias("set_at"),
+        F.lit(None).cast("timestamp_ntz").alias("set_ts"), F.lit(False).alias("new"), F.lit(0).alias("prio"),
+        F.lit(None).cast("struct<ts:timestamp_ntz,request_id:bigint>").alias("o"))
+    candidate = new_pin.unionByName(old_pin).agg(
+        F.max_by(F.struct("movie_id", "set_at", "set_ts", "new"), F.struct("prio", "o")).alias("c")
+    ).filter(F.col("c").isNotNull()).select("c.*")
+    clearing = (
+        edits.filter(F.col("status") != "now_showing").select("movie_id", order_key().alias("o"))
+        .unionByName(gone.select("movie_id", F.col("deleted_at").alias("o")))
+    )
+    hits = clearing.join(candidate.select("movie_id", "set_at"), "movie_id").filter(
+        F.col("set_at").isNull() | (F.col("o") > F.col("set_at"))).select("movie_id").distinct()
+    pin = candidate.join(hits.withColumn("cleared", F.lit(True)), "movie_id", "left").withColumn(
+        "cleared", F.coalesce("cleared", F.lit(False)))
+    # Drop the stored row when a new pin replaces it or the pin was cleared; add the surviving new pin.
+    kept = _drop_featured_when(t.app_settings, pin.filter(F.col("new") | F.col("cleared")).select(
+        F.lit(True).alias("clear")))
+    new_row = pin.filter(F.col("new") & ~F.col("cleared")).select(
+        F.lit(config.FEATURED_KEY).alias("setting_key"), F.col("movie_id").cast("string").alias("setting_value"),
+        F.col("set_ts").alias("updated_at"))
+    settings = kept.unionByName(new_row)
+
+    last = edits.groupBy("movie_id").agg(F.max_by(F.struct(*MOVIE_EDIT_FIELDS), order_key()).alias("e")).select(
+        F.col("movie_id").alias("id"), F.lit(True).alias("edited"),
+        *[F.col("e")[c].alias(f"new_{c}") for c in MOVIE_EDIT_FIELDS])
+    movies = t.movies.join(last, "id", "left").select(
+        "id", *[F.when(F.col("edited"), F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in MOVIE_EDIT_FIELDS])
+    tables = dict(deleted.tables)
+    tables["movies"] = _as_table(movies, "movies").join(gone.withColumnRenamed("movie_id", "id"), "id", "left_anti")
+    tables["app_settings"] = _as_table(settings, "app_settings")
+    return {"movie_update": update_out, "feature": feature_out, "movie_delete": deleted.outcomes}, tables

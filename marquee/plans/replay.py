@@ -4,7 +4,7 @@ The replay runs the bulk change jobs as stages, each on the table versions
 the previous stages wrote:
 
 1. sign-ups, then profile edits (accounts);
-2. movie creation, edits, pins, then deletions (catalogue);
+2. movie creation, then edits, pins and deletions interleaved in order (catalogue);
 3. new screens with their seats;
 4. new shows;
 5. bookings and cancellations together, through the live seat ledger, so a
@@ -39,9 +39,7 @@ STAGES = [
     ("register", changes.import_customers),
     ("profile", changes.update_profiles),
     ("movie_create", changes.import_movies),
-    ("movie_update", changes.update_movies),
-    ("feature", changes.set_featured_movie),
-    ("movie_delete", changes.delete_movies),
+    ("catalogue", None),
     ("screen_create", changes.import_screens),
     ("showtime_create", changes.schedule_showtimes),
     ("bookings", None),
@@ -64,11 +62,19 @@ def replay(t: Tables, run_dir: str, chunk_size: int = 500_000) -> tuple[DataFram
     def log_of(*kinds: str) -> DataFrame:
         return log.filter(F.col("kind").isin(*kinds)).select(*LOG_COLUMNS)
 
-    stage_kinds = {"bookings": ("book", "cancel"), "feedback": ("review", "moderate")}
+    stage_kinds = {"bookings": ("book", "cancel"), "feedback": ("review", "moderate"),
+                   "catalogue": ("movie_update", "feature", "movie_delete")}
     outcomes: list[DataFrame] = []
     for kind, job in STAGES:
         stage_dir = os.path.join(run_dir, kind)
         t = t.replace(api_requests=log_of(*stage_kinds.get(kind, (kind,))))
+        if kind == "catalogue":
+            per_kind, tables = changes.catalogue_timeline(t)
+            for k, o in per_kind.items():
+                o = write_version(o, stage_dir, f"{k}_outcomes")
+                outcomes.append(o.select("request_id", F.lit(k).alias("kind"), "accepted", "reason"))
+            t = t.replace(**{name: write_version(df, stage_dir, name) for name, df in tables.items()})
+            continue
         if kind == "feedback":
             sub, mod, feedback = changes.reviews_with_moderation(t)
             sub = write_version(sub, stage_dir, "review_outcomes")

@@ -529,3 +529,43 @@ def test_moderation_interleaves_with_resubmissions(spark):
     # Resubmitted at 10:05, rejected again at 11:00.
     assert (rows[11].status, rows[11].comment, rows[11].rating) == ("rejected", "new", 4)
     assert len(rows) == 2 and {r.feedback_id for r in sub.collect() if r.accepted} == {10, 11}
+
+
+def test_catalogue_requests_interleave_in_order(spark):
+    body = {"title": "T", "description": "D", "duration_minutes": 90, "release_date": "2027-02-01",
+            "poster_url": "p.jpg"}
+    at = [TS + dt.timedelta(minutes=m) for m in range(10)]
+    reqs = [request(1, "PUT", "admin/movies/4", {**body, "status": "archived"}, ts=at[1]),
+            request(2, "PATCH", "admin/featured-movie", {"movie_id": 4}, ts=at[2]),
+            request(3, "PUT", "admin/movies/4", {**body, "status": "now_showing"}, ts=at[3]),
+            request(4, "PATCH", "admin/featured-movie", {"movie_id": 4}, ts=at[4]),
+            request(5, "DELETE", "admin/movies/5", None, ts=at[5]),
+            request(6, "PUT", "admin/movies/5", {**body, "status": "now_showing"}, ts=at[6]),
+            request(7, "PATCH", "admin/featured-movie", {"movie_id": 5}, ts=at[7])]
+    t = tables(spark, movies=[movie(4), movie(5)], api_requests=reqs, app_settings=[
+        {"setting_key": "featured_movie_id", "setting_value": "5", "updated_at": TS}])
+    outcomes, new = changes.catalogue_timeline(t)
+    got = {r.request_id: r.reason for o in outcomes.values() for r in o.collect()}
+    assert got == {1: None, 2: "not_now_showing", 3: None, 4: None, 5: None, 6: "not_found",
+                   7: "not_now_showing"}
+    settings = new["app_settings"].collect()
+    assert [(r.setting_key, r.setting_value, r.updated_at) for r in settings] == [
+        ("featured_movie_id", "4", at[4])]
+    assert [r.id for r in new["movies"].collect()] == [4]
+
+
+def test_pin_is_removed_when_its_movie_leaves_now_showing_later(spark):
+    body = {"title": "T", "description": "D", "duration_minutes": 90, "release_date": "2027-02-01",
+            "poster_url": "p.jpg"}
+    reqs = [request(1, "PATCH", "admin/featured-movie", {"movie_id": 4}),
+            request(2, "PUT", "admin/movies/4", {**body, "status": "upcoming"}),
+            request(3, "PUT", "admin/movies/4", {**body, "status": "now_showing"})]
+    t = tables(spark, movies=[movie(4), movie(6)], api_requests=reqs, app_settings=[
+        {"setting_key": "featured_movie_id", "setting_value": "6", "updated_at": TS},
+        {"setting_key": "site_name", "setting_value": "x", "updated_at": TS}])
+    outcomes, new = changes.catalogue_timeline(t)
+    assert all(r.accepted for o in outcomes.values() for r in o.collect())
+    assert [r.setting_key for r in new["app_settings"].collect()] == ["site_name"]
+    deleting = tables(spark, movies=[movie(6)], api_requests=[request(1, "DELETE", "admin/movies/6")],
+                      app_settings=[{"setting_key": "featured_movie_id", "setting_value": "6", "updated_at": TS}])
+    assert changes.catalogue_timeline(deleting)[1]["app_settings"].count() == 0
