@@ -24,9 +24,10 @@ The per-seat "earliest" is a hash aggregate with a map-side partial step,
 so a hot show or seat is pre-combined before the shuffle. A round's
 undecided set is written to the shared folder, which bounds the lineage.
 Should many rounds be needed (long chains of overlapping baskets), the few
-requests still open after `max_rounds` are decided per show by a pandas
-fold seeded with the seats accepted so far, which is exact by the same
-argument.
+requests still open after `max_rounds` are decided by one ordered pass per
+partition (rows sorted by show, then time), seeded with the seats accepted
+so far; this is exact by the same argument and holds only one show's seats
+in memory at a time.
 """
 
 from __future__ import annotations
@@ -74,7 +75,6 @@ def admit_seats(requests: DataFrame, sold: DataFrame, work_dir: str, max_rounds:
     decided_paths.append(os.path.join(work_dir, "decided-0"))
     live = save(_pairs(base.join(blocked, "request_id", "left_anti")), "open-0")
 
-    held = None
     round_no = 0
     while round_no < max_rounds:
         round_no += 1
@@ -97,39 +97,52 @@ def admit_seats(requests: DataFrame, sold: DataFrame, work_dir: str, max_rounds:
         step = ready.withColumn("accepted", F.lit(True)).unionByName(lost.withColumn("accepted", F.lit(False)))
         step = save(step, f"decided-{round_no}")
         decided_paths.append(os.path.join(work_dir, f"decided-{round_no}"))
-        won_seats = save(live.join(step.filter("accepted"), "request_id", "left_semi")
-                         .select("showtime_id", "seat_id"), f"held-{round_no}")
-        held = won_seats if held is None else held.unionByName(won_seats)
         live = save(live.join(step, "request_id", "left_anti"), f"open-{round_no}")
 
     decided = rejected0
     for p in decided_paths[1:]:
         decided = decided.unionByName(spark.read.parquet(p))
     if not live.isEmpty():
+        held = pairs.join(decided.filter("accepted"), "request_id", "left_semi").select("showtime_id", "seat_id")
         decided = decided.unionByName(_fold_rest(live, held))
     return base.select("request_id", "showtime_id").join(decided, "request_id")
 
 
-def _fold_rest(live: DataFrame, held: DataFrame | None) -> DataFrame:
-    """Decide the requests still open, per show, in order, from the seats accepted so far."""
+def _fold_rest(live: DataFrame, held: DataFrame) -> DataFrame:
+    """Decide the requests still open, per show, in order, from the seats accepted so far.
+
+    Rows are repartitioned by show and sorted so each show's held seats come
+    first and its open requests follow in (ts, request_id) order; one pass
+    per partition folds them, keeping only the current show's seat set.
+    """
     reqs = live.groupBy("request_id", "showtime_id", "ord").agg(F.collect_list("seat_id").alias("seats"))
-    if held is None:
-        held = live.sparkSession.createDataFrame([], "showtime_id bigint, seat_id bigint")
-
-    def fold(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        taken = set(right["seat_id"].tolist())
-        left = left.sort_values(["ts", "request_id"])
-        out = []
-        for rid, seats in zip(left["request_id"], left["seats"]):
-            ok = not any(s in taken for s in seats)
-            if ok:
-                taken.update(seats)
-            out.append((rid, ok))
-        return pd.DataFrame(out, columns=["request_id", "accepted"])
-
-    flat = reqs.select("request_id", "showtime_id", F.col("ord.ts").alias("ts"), "seats")
-    return flat.groupBy("showtime_id").cogroup(held.groupBy("showtime_id")).applyInPandas(
-        fold, "request_id bigint, accepted boolean")
+    rows = held.select(
+        "showtime_id", F.lit(0).alias("phase"), F.lit(None).cast("timestamp_ntz").alias("ts"),
+        F.lit(None).cast("bigint").alias("request_id"), F.array("seat_id").alias("seats"),
+    ).unionByName(reqs.select(
+        "showtime_id", F.lit(1).alias("phase"), F.col("ord.ts").alias("ts"), "request_id", "seats"))
+    parts = int(live.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartition(parts, "showtime_id").sortWithinPartitions("showtime_id", "phase", "ts", "request_id")
+
+    def fold(batches):
+        show, taken = None, set()
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                if r.showtime_id != show:
+                    show, taken = r.showtime_id, set()
+                seats = [int(x) for x in r.seats]
+                if r.phase == 0:
+                    taken.update(seats)
+                    continue
+                ok = not any(x in taken for x in seats)
+                if ok:
+                    taken.update(seats)
+                out.append((int(r.request_id), ok))
+            if out:
+                yield pd.DataFrame(out, columns=["request_id", "accepted"])
+
+    return ordered.mapInPandas(fold, "request_id bigint, accepted boolean")
 
 
 def admission(t: Tables, work_dir: str, max_rounds: int = 12) -> DataFrame:
