@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee import config
-from marquee.functions.text import clean_text, col_of, like_pattern
+from marquee.functions.text import col_of, like_pattern
 from marquee.operators.reviews import approved_reviews
 from marquee.operators.schedule import upcoming_showtimes
 from marquee.sources.tables import Tables
@@ -315,9 +315,3 @@ FROM movies m
 LEFT JOIN (SELECT movie_id, COUNT(*) AS n, SUM(rating) AS total FROM feedback WHERE status = 'approved'
            GROUP BY movie_id) f ON f.movie_id = m.id
 """
-
-__all__ = [
-    "genre_labels", "movie_genre_list", "movie_search", "movie_multi_field_search", "catalog_feed",
-    "resolve_image", "next_showtime", "featured_movie", "movie_details", "movie_rating_summary",
-    "clean_text",
-]

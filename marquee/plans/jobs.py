@@ -132,11 +132,11 @@ def moderation_queue(spark, tables_dir):
 # ---------------------------------------------------------------- seats and prices
 
 def seat_map(spark, tables_dir):
-    return seating.seat_map(_t(spark, tables_dir))
+    return seating.seat_map_sorted(_t(spark, tables_dir))
 
 
 def seat_rows(spark, tables_dir):
-    return seating.seat_rows(_t(spark, tables_dir))
+    return seating.seat_rows(_t(spark, tables_dir)).orderBy("showtime_id", "row_label")
 
 
 def seat_sales_heatmap(spark, tables_dir):
