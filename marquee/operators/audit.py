@@ -172,18 +172,18 @@ UNION ALL SELECT 'item_show_mismatch', COUNT(*) FROM booking_items i JOIN bookin
   WHERE i.showtime_id <> b.showtime_id
 UNION ALL SELECT 'item_wrong_screen', COUNT(*) FROM booking_items i JOIN seats se ON se.id = i.seat_id
   JOIN showtimes s ON s.id = i.showtime_id WHERE se.screen_id <> s.screen_id
-UNION ALL SELECT 'seat_sold_twice', COALESCE(SUM(n - 1), 0) FROM
+UNION ALL SELECT 'seat_sold_twice', COALESCE(SUM(n - 1), 0)::BIGINT FROM
   (SELECT COUNT(*) AS n FROM booking_items GROUP BY showtime_id, seat_id)
-UNION ALL SELECT 'slot_clash', COALESCE(SUM(n - 1), 0) FROM
+UNION ALL SELECT 'slot_clash', COALESCE(SUM(n - 1), 0)::BIGINT FROM
   (SELECT COUNT(*) AS n FROM showtimes WHERE status = 'scheduled' GROUP BY screen_id, show_date, start_time)
-UNION ALL SELECT 'duplicate_email', COALESCE(SUM(n - 1), 0) FROM
+UNION ALL SELECT 'duplicate_email', COALESCE(SUM(n - 1), 0)::BIGINT FROM
   (SELECT COUNT(*) AS n FROM users GROUP BY lower(email))
-UNION ALL SELECT 'bad_status',
+UNION ALL SELECT 'bad_status', (
   (SELECT COUNT(*) FROM movies WHERE status IS NULL OR status NOT IN ('now_showing', 'upcoming', 'archived'))
   + (SELECT COUNT(*) FROM showtimes WHERE status IS NULL OR status NOT IN ('scheduled', 'cancelled'))
   + (SELECT COUNT(*) FROM bookings WHERE status IS NULL OR status NOT IN ('confirmed', 'cancelled'))
   + (SELECT COUNT(*) FROM payments WHERE status IS NULL OR status NOT IN ('paid', 'refunded'))
-  + (SELECT COUNT(*) FROM feedback WHERE status IS NULL OR status NOT IN ('pending', 'approved', 'rejected'))
+  + (SELECT COUNT(*) FROM feedback WHERE status IS NULL OR status NOT IN ('pending', 'approved', 'rejected')))::BIGINT
 UNION ALL SELECT 'bad_rating', COUNT(*) FROM feedback WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5
 UNION ALL SELECT 'booking_by_admin', COUNT(*) FROM bookings b JOIN users u ON u.id = b.user_id WHERE u.role_id = 1
 """

@@ -38,108 +38,133 @@ def _persist(spark: SparkSession, job: str, result: changes.ChangeResult) -> Dat
 # ---------------------------------------------------------------- sources
 
 def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of every table read with its declared schema; fails on a missing or mistyped column."""
     return tb.load_tables(spark, tables_dir)
 
 
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request log as typed envelopes: one row per request id with kind, route id and body health."""
     return rq.read_requests(_t(spark, tables_dir).api_requests)
 
 
 # ---------------------------------------------------------------- reports
 
 def showtime_occupancy(spark, tables_dir):
+    """How full each of today's scheduled shows is: sold seats, capacity and whole-number percentage."""
     return reports.showtime_occupancy(_t(spark, tables_dir))
 
 
 def occupancy_history(spark, tables_dir):
+    """Occupancy of every scheduled show on every date, for trend reports."""
     return reports.occupancy_history(_t(spark, tables_dir))
 
 
 def dashboard_summary(spark, tables_dir):
+    """One dashboard row: movies, customers, confirmed bookings, pending reviews, today's revenue."""
     return reports.dashboard_summary(_t(spark, tables_dir))
 
 
 def customer_spend(spark, tables_dir):
+    """Every customer with contact details, bookings of any status and confirmed spend; newest first."""
     return reports.customer_spend(_t(spark, tables_dir))
 
 
 def daily_revenue(spark, tables_dir):
+    """Per booking date: confirmed bookings and takings, cancellations and refunds."""
     return reports.daily_revenue(_t(spark, tables_dir))
 
 
 def movie_sales_summary(spark, tables_dir):
+    """Per movie: scheduled shows, tickets sold, bookings by status and gross takings."""
     return reports.movie_sales_summary(_t(spark, tables_dir))
 
 
 def slot_occupancy_profile(spark, tables_dir):
+    """Typical fill by weekday, time slot and screen type over shows already started."""
     return reports.slot_occupancy_profile(_t(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- catalogue and schedule
 
 def movie_genre_list(spark, tables_dir):
+    """Each movie's distinct genres, sorted and joined, or null."""
     return catalog.movie_genre_list(_t(spark, tables_dir))
 
 
 def movie_search(spark, tables_dir):
+    """Title pattern and status search with genre labels, newest release first."""
     return catalog.movie_search(_t(spark, tables_dir))
 
 
 def movie_multi_field_search(spark, tables_dir):
+    """Admin filter: movies whose title, language, status or rating contains the text."""
     return catalog.movie_multi_field_search(_t(spark, tables_dir))
 
 
 def catalog_feed(spark, tables_dir):
+    """Publishable catalogue: resolved image paths and display labels for every movie."""
     return catalog.catalog_feed(_t(spark, tables_dir))
 
 
 def featured_movie(spark, tables_dir):
+    """The home-page spotlight: the pinned now-showing movie, else the newest one."""
     return catalog.featured_movie(_t(spark, tables_dir))
 
 
 def next_showtime(spark, tables_dir):
+    """Each movie's first upcoming show with its card label."""
     return catalog.next_showtime(_t(spark, tables_dir))
 
 
 def movie_details(spark, tables_dir):
+    """One nested document per movie with genres, upcoming shows and approved reviews."""
     return catalog.movie_details(_t(spark, tables_dir))
 
 
 def movie_rating_summary(spark, tables_dir):
+    """Mean approved rating per movie with a one-decimal display value."""
     return catalog.movie_rating_summary(_t(spark, tables_dir))
 
 
 def upcoming_showtimes(spark, tables_dir):
+    """Scheduled shows from now on, with screen name and type, per movie in order."""
     return schedule.upcoming_showtimes_sorted(_t(spark, tables_dir))
 
 
 def show_calendar(spark, tables_dir):
+    """Date tabs per movie: sessions per upcoming date with month, day and caption."""
     return schedule.show_calendar(_t(spark, tables_dir))
 
 
 def active_screens(spark, tables_dir):
+    """Active screens with type and capacity, by id."""
     return schedule.active_screens(_t(spark, tables_dir))
 
 
 def approved_reviews(spark, tables_dir):
+    """Approved reviews with the reviewer's name, per movie newest first."""
     return reviews.approved_reviews_sorted(_t(spark, tables_dir))
 
 
 def moderation_queue(spark, tables_dir):
+    """Every review in moderation order with its queue position."""
     return reviews.moderation_queue(_t(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- seats and prices
 
 def seat_map(spark, tables_dir):
+    """Every active seat of every show with its price and whether it is sold."""
     return seating.seat_map_sorted(_t(spark, tables_dir))
 
 
 def seat_rows(spark, tables_dir):
+    """Seat maps grouped by row, seats in number order, with free seats per row."""
     return seating.seat_rows(_t(spark, tables_dir)).orderBy("showtime_id", "row_label")
 
 
 def seat_sales_heatmap(spark, tables_dir):
+    """How often each seat has sold across its screen's shows."""
     return seating.seat_sales_heatmap(_t(spark, tables_dir))
 
 
@@ -148,15 +173,18 @@ def _baskets(t: tb.Tables) -> DataFrame:
 
 
 def show_demand(spark, tables_dir):
+    """Booking demand per show against the seats still free."""
     t = _t(spark, tables_dir)
     return seating.show_demand(t, _baskets(t))
 
 
 def booking_totals(spark, tables_dir):
+    """Recomputed charge of every confirmed booking beside its stored total."""
     return pricing.booking_totals(_t(spark, tables_dir))
 
 
 def checkout_quote(spark, tables_dir):
+    """Checkout quote for every booking request's basket."""
     t = _t(spark, tables_dir)
     return pricing.checkout_quote(t, _baskets(t))
 
@@ -164,15 +192,18 @@ def checkout_quote(spark, tables_dir):
 # ---------------------------------------------------------------- customers
 
 def user_lookup(spark, tables_dir):
+    """Existing accounts matching the emails of sign-up requests, without credentials."""
     t = _t(spark, tables_dir)
     return customers.user_lookup(t, rq.register_requests(t.api_requests))
 
 
 def booking_history(spark, tables_dir):
+    """Every booking with movie, show, screen, payment and seat labels, per customer newest first."""
     return customers.booking_history_sorted(_t(spark, tables_dir))
 
 
 def booking_ticket(spark, tables_dir):
+    """Ticket lookup for the (booking, user) pairs named by cancellation requests."""
     t = _t(spark, tables_dir)
     return customers.booking_ticket(t, rq.cancel_requests(t.api_requests))
 
@@ -180,29 +211,35 @@ def booking_ticket(spark, tables_dir):
 # ---------------------------------------------------------------- validation
 
 def validate_movies(spark, tables_dir):
+    """Movie create and edit requests cleaned, with defaults and their first failing reason."""
     return validation.validate_movies(_t(spark, tables_dir).api_requests)
 
 
 def validate_booking_requests(spark, tables_dir):
+    """Booking requests' show id, seats and payment cleaned, with the form-level reason."""
     return validation.validate_booking_requests(_t(spark, tables_dir).api_requests)
 
 
 def booking_eligibility(spark, tables_dir):
+    """Full pre-seat check of booking requests: role, form, show and seats."""
     t = _t(spark, tables_dir)
     return validation.booking_eligibility(t, t.api_requests)
 
 
 def seat_conflicts(spark, tables_dir):
+    """Booking requests naming seats already sold, with those seats."""
     t = _t(spark, tables_dir)
     return validation.seat_conflicts(t, _baskets(t))
 
 
 def schedule_conflicts(spark, tables_dir):
+    """Proposed shows whose screen, date and start are already taken, with the occupying title."""
     t = _t(spark, tables_dir)
     return validation.schedule_conflicts(t, t.api_requests)
 
 
 def validation_report(spark, tables_dir):
+    """Counts of stateless validation outcomes per request kind and reason."""
     t = _t(spark, tables_dir)
     return validation.validation_report(t, t.api_requests)
 
@@ -210,48 +247,59 @@ def validation_report(spark, tables_dir):
 # ---------------------------------------------------------------- audits and sketches
 
 def reconcile_ledger(spark, tables_dir):
+    """Bookings whose payment, status, items or total break the booking rules."""
     return audit.reconcile_ledger(_t(spark, tables_dir))
 
 
 def integrity_check(spark, tables_dir):
+    """Violation counts for every integrity rule across the stored tables."""
     return audit.integrity_check(_t(spark, tables_dir))
 
 
 def approx_distinct_bookers(spark, tables_dir):
+    """Estimated distinct customers with a confirmed booking, per movie and overall."""
     return sketches.approx_distinct_bookers(_t(spark, tables_dir))
 
 
 def booking_lead_time_quantiles(spark, tables_dir):
+    """Approximate median, 90th and 99th percentile booking lead time per screen type."""
     return sketches.booking_lead_time_quantiles(_t(spark, tables_dir))
 
 
 def top_requesting_accounts(spark, tables_dir):
+    """Accounts sending the largest shares of requests."""
     return sketches.top_requesting_accounts(_t(spark, tables_dir))
 
 
 def review_moderation_model(spark, tables_dir):
+    """Reject scores for pending and held-out reviews from a model trained on moderated ones."""
     return moderation_model.review_moderation_model(_t(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- changes
 
 def import_movies(spark, tables_dir):
+    """Validate movie-create requests and append the valid movies; writes a new movies version."""
     return _persist(spark, "import_movies", changes.import_movies(_t(spark, tables_dir)))
 
 
 def update_movies(spark, tables_dir):
+    """Apply movie edits in order, clearing the pin when the featured movie leaves now_showing."""
     return _persist(spark, "update_movies", changes.update_movies(_t(spark, tables_dir)))
 
 
 def delete_movies(spark, tables_dir):
+    """Delete movies without bookings, cascading to shows, reviews, genre links and the pin."""
     return _persist(spark, "delete_movies", changes.delete_movies(_t(spark, tables_dir)))
 
 
 def set_featured_movie(spark, tables_dir):
+    """Pin now-showing movies on request; the last accepted pin wins."""
     return _persist(spark, "set_featured_movie", changes.set_featured_movie(_t(spark, tables_dir)))
 
 
 def import_screens(spark, tables_dir):
+    """Add valid new screens with their generated seat layouts."""
     return _persist(spark, "import_screens", changes.import_screens(_t(spark, tables_dir)))
 
 
@@ -263,26 +311,32 @@ def generate_seats(spark, tables_dir):
 
 
 def schedule_showtimes(spark, tables_dir):
+    """Add valid proposed shows as scheduled, refusing slot clashes."""
     return _persist(spark, "schedule_showtimes", changes.schedule_showtimes(_t(spark, tables_dir)))
 
 
 def import_customers(spark, tables_dir):
+    """Register customers from sign-up requests, refusing duplicate emails."""
     return _persist(spark, "import_customers", changes.import_customers(_t(spark, tables_dir)))
 
 
 def update_profiles(spark, tables_dir):
+    """Apply customers' profile edits; the last accepted edit wins."""
     return _persist(spark, "update_profiles", changes.update_profiles(_t(spark, tables_dir)))
 
 
 def upsert_reviews(spark, tables_dir):
+    """Insert or replace reviews, one per customer and movie, back to pending."""
     return _persist(spark, "upsert_reviews", changes.upsert_reviews(_t(spark, tables_dir)))
 
 
 def moderate_reviews(spark, tables_dir):
+    """Apply moderators' status changes; the last accepted one wins."""
     return _persist(spark, "moderate_reviews", changes.moderate_reviews(_t(spark, tables_dir)))
 
 
 def cancel_bookings(spark, tables_dir):
+    """Apply cancellations in order: release seats, refund payments, mark bookings cancelled."""
     return _persist(spark, "cancel_bookings", bookings.cancel_bookings(_t(spark, tables_dir)))
 
 
@@ -297,6 +351,7 @@ def admit_bookings(spark, tables_dir):
 
 
 def process_booking_requests(spark, tables_dir):
+    """Decide every booking request in order and post the admitted ones as new table versions."""
     run = new_run_dir(spark, "process_booking_requests")
     res = bookings.process_booking_requests(_t(spark, tables_dir), os.path.join(run, "rounds"))
     posted = res.tables.pop("posted")
@@ -307,6 +362,7 @@ def process_booking_requests(spark, tables_dir):
 
 
 def post_bookings(spark, tables_dir):
+    """Booking, seat item and payment rows for every admitted booking request."""
     run = new_run_dir(spark, "post_bookings")
     t = _t(spark, tables_dir)
     decided = bookings.admission(t, os.path.join(run, "rounds"))
@@ -320,12 +376,14 @@ def post_bookings(spark, tables_dir):
 # ---------------------------------------------------------------- replay
 
 def replay_request_log(spark, tables_dir):
+    """Replay the whole request log across all kinds; one outcome per request, new tables written."""
     from marquee.plans.replay import replay_request_log as run
 
     return run(spark, tables_dir)
 
 
 def request_outcome_summary(spark, tables_dir):
+    """Accepted and rejected counts per request kind and reason after replaying the log."""
     from marquee.plans.replay import request_outcome_summary as run
 
     return run(spark, tables_dir)
@@ -355,6 +413,7 @@ def write_tables(spark, tables_dir):
 
 
 def export_json(spark, tables_dir):
+    """Booking history as JSON Lines, one object per booking."""
     run = new_run_dir(spark, "export_json")
     lines = exports.booking_history_lines(_t(spark, tables_dir))
     lines = write_version(lines, run, "lines")
@@ -363,6 +422,7 @@ def export_json(spark, tables_dir):
 
 
 def customer_history_export(spark, tables_dir):
+    """One JSON document per customer with their whole booking history, as JSON Lines."""
     run = new_run_dir(spark, "customer_history_export")
     docs = write_version(exports.customer_history_documents(_t(spark, tables_dir)), run, "documents")
     write_json_lines(docs, run, "customers.jsonl", column="document")
@@ -370,6 +430,7 @@ def customer_history_export(spark, tables_dir):
 
 
 def movie_details_export(spark, tables_dir):
+    """Movie detail documents as JSON Lines for the catalogue site."""
     run = new_run_dir(spark, "movie_details_export")
     docs = write_version(exports.movie_details_documents(_t(spark, tables_dir)), run, "documents")
     write_json_lines(docs, run, "movies.jsonl", column="document")
