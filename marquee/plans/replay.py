@@ -7,7 +7,8 @@ the previous stages wrote:
 2. movie creation, then edits, pins and deletions interleaved in order (catalogue);
 3. new screens with their seats;
 4. new shows;
-5. bookings and cancellations together, through the live seat ledger, so a
+5. bookings and cancellations together, through the live seat ledger, in
+   arrival (request_id) order as the booking stream decides them, so a
    cancellation frees seats for later bookings;
 6. reviews and moderation together, interleaved in (ts, request_id) order.
 
