@@ -153,18 +153,18 @@ def eligibility(t: Tables, cleaned: DataFrame) -> DataFrame:
     all_shows = t.showtimes.select(F.col("id").alias("showtime_id"), F.col("screen_id").alias("show_screen"))
     seats = t.seats.filter(F.col("is_active")).select(F.col("id").alias("seat_id"),
                                                        F.col("screen_id").alias("seat_screen"))
-    r = (
-        cleaned.join(customers, "user_id", "left")
-        .join(all_shows, "showtime_id", "left")
-        .join(shows, "showtime_id", "left")
-    )
+    with_screen = cleaned.join(all_shows, "showtime_id", "left")
     seat_ok = (
-        r.select("request_id", "show_screen", F.explode("seat_ids").alias("seat_id"))
+        with_screen.select("request_id", "show_screen", F.explode("seat_ids").alias("seat_id"))
         .join(seats, "seat_id", "left")
         .groupBy("request_id")
         .agg(F.count_if(F.col("seat_screen") == F.col("show_screen")).alias("valid_seats"))
     )
-    r = r.join(seat_ok, "request_id", "left")
+    r = (
+        with_screen.join(customers, "user_id", "left")
+        .join(shows, "showtime_id", "left")
+        .join(seat_ok, "request_id", "left")
+    )
     # The caller's role, then the form's own reason, then the show and the seats.
     reason = F.coalesce(
         first_reason((F.col("is_customer").isNull(), "not_customer")),
