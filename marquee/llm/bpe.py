@@ -97,7 +97,8 @@ class MergeReplay:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a vocabulary file, shared by all tasks of a worker process."""
     return WordEncoder(MergeReplay(read_ranks(path)).encode_words)
 
 
@@ -135,7 +136,7 @@ def encode_bpe(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     path = ranks_path or default_ranks_path()
 
     def ids(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [lists_of(*_encoder(path).encode(texts_of(batch)))]
+        return [lists_of(*word_encoder(path).encode(texts_of(batch)))]
 
     return add_columns(docs, "token_ids array<int>", ids)
 

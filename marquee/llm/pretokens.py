@@ -46,6 +46,19 @@ def in_chunks(texts: Iterable[str]) -> Iterator[list[str]]:
         yield chunk
 
 
+class _Growing:
+    """An array that values are added to; it doubles when full."""
+
+    def __init__(self, kind: type):
+        self.values, self.size = np.zeros(1024, kind), 0
+
+    def add(self, new: np.ndarray) -> None:
+        if self.size + len(new) > len(self.values):
+            self.values = np.resize(self.values, 2 * (self.size + len(new)))
+        self.values[self.size:self.size + len(new)] = new
+        self.size += len(new)
+
+
 class WordEncoder:
     """Encodes texts by looking up each pre-token; only those not seen before are encoded.
 
@@ -59,32 +72,41 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.flat, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self._flat, self._starts = _Growing(np.int32), _Growing(np.int64)
+        self._starts.add(np.zeros(1, np.int64))
 
     def _learn(self, words: list[str]) -> None:
         ids = self.encode_words(words)
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.int32, int(lengths.sum()))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        self.flat = np.concatenate([self.flat, flat])
+        self._starts.add(self._flat.size + np.cumsum(lengths))
+        self._flat.add(np.fromiter((i for word in ids for i in word), np.int32, int(lengths.sum())))
+
+    def _numbers(self, texts: list[list[str]]) -> np.ndarray:
+        """The number of each word of some split texts, new words included."""
+        if len(self.number) > self.limit:
+            self._forget()
+        known = self.number
+        new = {w for words in texts for w in words if w not in known}
+        if new:
+            self._learn(list(new))
+        look_up = self.number.__getitem__
+        return np.fromiter((n for words in texts for n in map(look_up, words)), np.int64, sum(map(len, texts)))
+
+    def count(self, words: list[str]) -> np.ndarray:
+        """How many ids each word has."""
+        numbers = self._numbers([words])
+        return self._starts.values[numbers + 1] - self._starts.values[numbers]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many belong to each text."""
         flats, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for chunk in in_chunks(texts):
             words = [split_pretokens(text) for text in chunk]
-            if len(self.number) > self.limit:
-                self._forget()
-            known = self.number
-            new = {w for text in words for w in text if w not in known}
-            if new:
-                self._learn(list(new))
+            numbers = self._numbers(words)
             per_text = np.fromiter(map(len, words), np.int64, len(words))
-            look_up = self.number.__getitem__
-            numbers = np.fromiter((n for text in words for n in map(look_up, text)), np.int64, int(per_text.sum()))
-            lengths = self.starts[numbers + 1] - self.starts[numbers]
-            flats.append(take_runs(self.flat, self.starts[numbers], lengths))
+            lengths = self._starts.values[numbers + 1] - self._starts.values[numbers]
+            flats.append(take_runs(self._flat.values, self._starts.values[numbers], lengths))
             upto = np.concatenate([[0], np.cumsum(lengths)])
             ends = np.cumsum(per_text)
             counts.append(upto[ends] - upto[ends - per_text])

@@ -15,7 +15,10 @@ from marquee.llm.decontaminate import find_benchmark, hit_words
 from marquee.llm.quality import classify_quality, held_out
 from marquee.llm.secrets import find_secrets
 from marquee.llm.simhash import near_duplicates
+from marquee.llm.token_edits import add_token_trees, count_after_edits, mask_personal_data
 from marquee.llm.token_files import read_token_files, write_token_files
+from marquee.llm.url_rules import SiteRule, judge_urls
+from marquee.llm.vector_search import top_inner_products
 from marquee.session import new_run_dir
 
 
@@ -91,3 +94,31 @@ def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return add_columns(read_token_files(spark, path), "ids_crc32 bigint", checksums).select(
         "doc_id", "start", F.size("token_ids").cast("bigint").alias("n_tokens"), "ids_crc32")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar vectors to every fiftieth one, with exact scores."""
+    embeddings = _read(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return top_inner_products(embeddings, F.col("vec_id") % 50 == 0, k=5)
+
+
+SITE_RULES = [
+    SiteRule("com", "/", "allow"),
+    SiteRule("example.com", "/en/", "block"),
+    SiteRule("www.example.com", "/en/", "allow"),
+    SiteRule("net", "/es/", "block"),
+    SiteRule("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address may be crawled, and the rule that says so."""
+    judged = judge_urls(_read(spark, tables_dir, "pages", "page_id", "url"), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def masking_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What masking personal data does to the token count of every document."""
+    docs = mask_personal_data(_read(spark, tables_dir, "documents", "doc_id", "text"))
+    return count_after_edits(add_token_trees(docs)).select(
+        "doc_id", F.size("edits").cast("bigint").alias("n_edits"), "n_tokens", "n_tokens_edited")
