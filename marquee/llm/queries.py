@@ -13,6 +13,7 @@ from marquee.llm.batches import add_columns
 from marquee.llm.bpe import Spelling, decode_bpe, encode_bpe, id_arrays
 from marquee.llm.decontaminate import find_benchmark, hit_words
 from marquee.llm.quality import classify_quality, held_out
+from marquee.llm.repeats import remove_repeats
 from marquee.llm.secrets import find_secrets
 from marquee.llm.simhash import near_duplicates
 from marquee.llm.token_edits import add_token_trees, count_after_edits, mask_personal_data
@@ -122,3 +123,9 @@ def masking_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = mask_personal_data(_read(spark, tables_dir, "documents", "doc_id", "text"))
     return count_after_edits(add_token_trees(docs)).select(
         "doc_id", F.size("edits").cast("bigint").alias("n_edits"), "n_tokens", "n_tokens_edited")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that stand anywhere else."""
+    kept = remove_repeats(_read(spark, tables_dir, "documents", "doc_id", "text"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
