@@ -8,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+SLICE_ROWS = 1000
+
 
 def add_columns(df: DataFrame, columns: str, function: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
     """`df` with new columns, whose Arrow arrays `function` computes for each batch.
 
-    `columns` declares them like a schema string. Columns of `df` with the same names are replaced.
+    `columns` declares them like a schema string. Columns of `df` with the same names are replaced. Batches
+    are worked on in slices, so that what `function` builds stays small beside the batch.
     """
     schema = df.sparkSession.createDataFrame([], columns).schema
     kept = [f for f in df.schema.fields if f.name not in schema.names]
@@ -21,8 +24,9 @@ def add_columns(df: DataFrame, columns: str, function: Callable[[pa.RecordBatch]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in old), *function(batch)], names)
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in old), *function(part)], names)
 
     return df.mapInArrow(run, out)
 

@@ -21,6 +21,7 @@ from marquee.llm.pretokens import WordEncoder, take_runs
 
 _SHIFT = 32
 _END, _GONE = -1, -2
+_BREAK, _BREAK_BYTE = 255, b"\xff"  # between words; this byte never occurs in UTF-8
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -33,21 +34,23 @@ class MergeReplay:
     """The merges of a vocabulary, ready to be replayed over many words."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.byte_ids = [ranks[bytes([b])] for b in range(256)]
         self.merged: dict[int, int] = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
                     self.merged[left << _SHIFT | right] = rank
+        self.symbols = np.array([ranks[bytes([b])] for b in range(_BREAK)] + [_END])
+        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
+        self.byte_pairs[_BREAK] = self.byte_pairs[:, _BREAK] = -1
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The token ids of each word."""
-        symbols: list[int] = []
-        for word in words:
-            symbols.extend(map(self.byte_ids.__getitem__, word.encode()))
-            symbols.append(_END)
-        self._replay(symbols)
+        if not words:
+            return []
+        row = np.frombuffer(b"".join(w.encode() + _BREAK_BYTE for w in words), np.uint8)
+        symbols = self.symbols[row].tolist()
+        self._replay(symbols, self._index(row))
         out, word_ids = [], []
         for symbol in symbols:
             if symbol >= 0:
@@ -57,38 +60,46 @@ class MergeReplay:
                 word_ids = []
         return out
 
-    def _replay(self, symbols: list[int]) -> None:
-        """Apply all merges in place; the right half of a merged pair is marked as gone."""
+    def _index(self, row: np.ndarray) -> dict[int, list[int]]:
+        """Where each merge of two single bytes applies."""
+        ranks = self.byte_pairs[row[:-1], row[1:]]
+        places = np.flatnonzero(ranks >= 0)
+        places = places[np.argsort(ranks[places], kind="stable")]
+        found, starts = np.unique(ranks[places], return_index=True)
+        return {rank: part.tolist() for rank, part in zip(found.tolist(), np.split(places, starts[1:]))}
+
+    def _replay(self, symbols: list[int], places: dict[int, list[int]]) -> None:
+        """Apply all merges in place, from the index of the first ones on; a merged right half is marked as gone.
+
+        Every word ends with _END, which merges with nothing, so neighbours can be read without bounds.
+        """
         merged, size = self.merged.get, len(symbols)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        places: dict[int, list[int]] = {}
-        for i in range(size - 1):
-            rank = merged(symbols[i] << _SHIFT | symbols[i + 1])
-            if rank is not None:
-                places.setdefault(rank, []).append(i)
         waiting = list(places)
         heapq.heapify(waiting)
         while waiting:
             rank = heapq.heappop(waiting)
             here = sorted(places.pop(rank, ()))
+            high = rank << _SHIFT
             for done, i in enumerate(here, 1):
+                first = symbols[i]
+                if first < 0:
+                    continue
                 j = after[i]
-                if symbols[i] < 0 or j >= size or merged(symbols[i] << _SHIFT | symbols[j]) != rank:
+                if merged(first << _SHIFT | symbols[j]) != rank:
                     continue  # an earlier merge took one of the two
                 symbols[i], symbols[j] = rank, _GONE
                 after[i] = k = after[j]
-                if k < size:
-                    before[k] = i
+                before[k] = i
                 lower = False
-                for left, right in ((before[i], i), (i, k)):
-                    if left < 0 or right >= size:
-                        continue
-                    found = merged(symbols[left] << _SHIFT | symbols[right])
+                h = before[i]
+                for at, found in ((i, merged(high | symbols[k])), (h, merged(symbols[h] << _SHIFT | rank))):
                     if found is not None:
-                        if found not in places:
-                            places[found] = []
+                        if found in places:
+                            places[found].append(at)
+                        else:
+                            places[found] = [at]
                             heapq.heappush(waiting, found)
-                        places[found].append(left)
                         lower |= found < rank
                 if lower and done < len(here):  # an earlier merge became possible: it goes first
                     places[rank] = here[done:]
@@ -141,12 +152,17 @@ def encode_bpe(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     return add_columns(docs, "token_ids array<int>", ids)
 
 
+def decode_ids(ids: np.ndarray, ranks_path: str) -> bytes:
+    """The bytes that token ids stand for."""
+    return _spelling(ranks_path).write(ids)
+
+
 def decode_bpe(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Add `decoded` (binary): the bytes that `token_ids` stand for; null ids give no bytes."""
     path = ranks_path or default_ranks_path()
 
     def text(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([_spelling(path).write(ids) for ids in id_arrays(batch)], pa.binary())]
+        return [pa.array([decode_ids(ids, path) for ids in id_arrays(batch)], pa.binary())]
 
     return add_columns(encoded, "decoded binary", text)
 

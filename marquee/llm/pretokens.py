@@ -18,7 +18,7 @@ _exact = regex.compile(SPLIT_PATTERN)
 _latin = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _beyond_latin = re.compile("[^\x00-\x1b\x20-\x7eÀ-ſ]")
 
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 
 def split_pretokens(text: str) -> list[str]:
@@ -66,7 +66,7 @@ class WordEncoder:
     worker process; it is emptied once it holds `limit` words, which bounds memory and changes no result.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], limit: int = 250_000):
         self.encode_words, self.limit = encode_words, limit
         self._forget()
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import add_columns
-from marquee.llm.bpe import Spelling, decode_bpe, encode_bpe, id_arrays
+from marquee.llm.bpe import Spelling, decode_ids, default_ranks_path, encode_bpe, id_arrays, read_ranks
 from marquee.llm.decontaminate import find_benchmark, hit_words
 from marquee.llm.quality import classify_quality, held_out
 from marquee.llm.repeats import remove_repeats
@@ -39,18 +39,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as tokens and back: token counts, and digests of the ids and of the decoded text."""
-    decoded = decode_bpe(encode_bpe(_read(spark, tables_dir, "documents", "doc_id", "text")).drop("text"))
-    digits: list[Spelling] = []
+    encoded = encode_bpe(_read(spark, tables_dir, "documents", "doc_id", "text")).drop("text")
+    path, digits = default_ranks_path(), []
 
     def digests(batch: pa.RecordBatch) -> list[pa.Array]:
         if not digits:
-            digits.append(Spelling({i: b"%d " % i for i in range(1 << 17)}))
-        texts = (digits[0].write(ids)[:-1] for ids in id_arrays(batch))
-        return [pa.array([hashlib.sha256(t).hexdigest() for t in texts])]
+            digits.append(Spelling({i: b"%d " % i for i in range(len(read_ranks(path)))}))
+        ids = id_arrays(batch)
+        written = (digits[0].write(i)[:-1] for i in ids), (decode_ids(i, path) for i in ids)
+        return [pa.array([hashlib.sha256(text).hexdigest() for text in texts]) for texts in written]
 
-    return add_columns(decoded, "ids_sha256 string", digests).select(
-        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return add_columns(encoded, "ids_sha256 string, decoded_sha256 string", digests).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "ids_sha256", "decoded_sha256")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
