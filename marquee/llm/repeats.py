@@ -194,7 +194,8 @@ def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
         return [pa.array([[hash_of(b" ".join(t[s:s + window])) for s in range(len(t) - window + 1)] for t in texts],
                          pa.list_(pa.int64()))]
 
-    cut = add_columns(pieces, "windows array<bigint>", windows).select(
+    spread = pieces.repartition("piece")  # an anchor's pieces can lie close together
+    cut = add_columns(spread, "windows array<bigint>", windows).select(
         "anchor", "piece", "times", F.posexplode("windows").alias("from", "window"))
     often = cut.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window")
     return cut.join(often, "window").select("anchor", "piece", "from", (F.col("from") + window).alias("upto"))
@@ -214,6 +215,7 @@ def repeated_stretches(spark: SparkSession, docs: DataFrame, window: int) -> Dat
     few = F.col("pieces") <= CROWDED
     found = shared.union(_search_pieces(texts.where(few), window)).union(_count_windows(texts.where(~few), window))
     found = found.groupBy("anchor", "piece").agg(F.collect_set(F.struct("from", "upto")).alias("found"))
+    found = write_version(found, run, "found")  # as a table, so that the join can divide a piece with many copies
     spans = cut.join(found, ["anchor", "piece"]).select("key", F.explode(F.transform("found", lambda f: F.struct(
         (F.col("start") + f["from"]).alias("start"), (F.col("start") + f["upto"]).alias("end")))).alias("span"))
     return spans.groupBy("key").agg(F.collect_list("span").alias("spans"))
