@@ -2,36 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import new_run_dir
+from marquee.sources.sinks import write_version
+
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in `order` over the whole DataFrame.
 
     A window with no partition would move every row into a single task.
-    Instead the rows are range-partitioned by the sort keys into a fixed
-    number of partitions and sorted within each; a row's position is the
-    number of rows in earlier partitions plus its index inside its own
-    partition, which `monotonically_increasing_id` gives as consecutive
-    numbers within a partition. Only one count per partition reaches the
-    driver, so its size is bounded by the partition count, not the data.
-    The order must be total (end with a unique key) for positions to be
-    stable.
+    Instead the rows are range-partitioned by the sort keys, sorted within
+    each partition and written to the shared folder; a row's position is the
+    number of rows in earlier partitions plus its index inside its own. The
+    ranges come from a sample that another run would draw differently, so
+    counts and positions must both come from the written rows. Only one count
+    per partition is gathered, which the partition count bounds. The order
+    must be total (end with a unique key) for positions to be stable.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_at", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
     )
-    sizes = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], 0
-    for pid in range(max(sizes, default=-1) + 1):
-        offsets.append(running)
-        running += sizes.get(pid, 0)
-    if not offsets:
-        return ranged.withColumn(name, F.lit(None).cast("bigint")).drop("_pid", "_mid")
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return ranged.withColumn(name, (offset + local + 1).cast("bigint")).drop("_pid", "_mid")
+    ranged = write_version(ranged, new_run_dir(spark, "positions"), "ranged")
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    placed = ranged.join(F.broadcast(offsets), "_part")
+    return placed.withColumn(name, F.col("_before") + F.col("_at") + 1).drop("_part", "_at", "_before")

@@ -49,7 +49,9 @@ def lenient_int(raw: Column | str, default: int | None = 0) -> Column:
     without one gives `default`. A missing field also gives `default`.
     """
     r = col_of(raw)
-    number = F.when(r.rlike(_JSON_NUMBER), r.try_cast("double").try_cast("bigint"))
+    # Whole numbers are cast as they are: a double would round those beyond 2^53.
+    number = F.when(r.rlike(r"^-?[0-9]+$"), r.try_cast("bigint")).when(
+        r.rlike(_JSON_NUMBER), r.try_cast("double").try_cast("bigint"))
     lead = F.regexp_extract(r, _LEADING_INT, 0)
     leading = F.when(lead != F.lit(""), lead.try_cast("bigint"))
     value = F.coalesce(number, leading)

@@ -247,7 +247,7 @@ def schedule_showtimes(t: Tables) -> ChangeResult:
     pre = first_reason(
         (~F.substring(F.coalesce("start_time", F.lit("")), 1, 5).isin(*config.TIME_SLOTS), "invalid_slot"),
         ((F.col("movie_id") < 1) | (F.col("screen_id") < 1) | is_blank("show_date")
-         | F.col("base_price").isNull() | (F.col("base_price") <= 0), "missing_required"),
+         | F.col("base_price").isNull() | ~F.coalesce("above_zero", F.lit(False)), "missing_required"),
         (F.col("date_value").isNull(), "invalid_date"),
         (F.col("movie_ok").isNull() | F.col("screen_ok").isNull(), "unknown_reference"),
     )

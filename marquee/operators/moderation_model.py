@@ -34,8 +34,6 @@ def _features(feedback: DataFrame) -> DataFrame:
         text.rlike(r"https?://|www\.|\.(com|net|ru|xyz)\b").cast("double").alias("has_link"),
         text.rlike(r"[$€£]|\b(usd|lkr|rs|cash|prize|win|free|money|offer|earn)\b").cast("double").alias("has_money"),
         F.log1p(F.length(text)).cast("double").alias("log_len"),
-        (F.length(F.regexp_replace(F.coalesce(F.col("comment"), F.lit("")), r"[^A-Z]", ""))
-         / F.greatest(F.length(F.coalesce(F.col("comment"), F.lit(""))), F.lit(1))).cast("double").alias("caps"),
     )
 
 
@@ -50,7 +48,7 @@ def review_moderation_model(t: Tables) -> DataFrame:
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}$€£]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-        VectorAssembler(inputCols=["tfidf", "rating", "has_link", "has_money", "log_len", "caps"],
+        VectorAssembler(inputCols=["tfidf", "rating", "has_link", "has_money", "log_len"],
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.02,
                            elasticNetParam=0.0, standardization=True),

@@ -93,7 +93,10 @@ def distinct_log(api_requests: DataFrame) -> DataFrame:
 
 def classify(log: DataFrame) -> DataFrame:
     """Add kind, target_id and body_ok to the log rows."""
-    body_ok = F.from_json(F.col("body"), "map<string,string>").isNotNull()
+    # Read as the only element of a list, since the parser ignores what follows a complete object.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string,string>>", strict)
+    body_ok = (F.size(listed) == 1) & F.get(listed, 0).isNotNull()
     return (
         log.withColumn("kind", _kind_expr())
         .withColumn("target_id", _target_expr())
@@ -146,7 +149,8 @@ def book_fields(r: DataFrame) -> DataFrame:
     return r.select(
         "request_id", "ts", "user_id", "body_ok",
         _field("showtime_id").alias("showtime_raw"),
-        F.from_json(_field("seat_ids"), "array<string>").alias("seat_ids_raw"),
+        # From the body itself: among the fields of `b`, a list cannot be told from text that looks like one.
+        F.from_json(F.when(F.col("body_ok"), F.col("body")), "seat_ids array<string>")["seat_ids"].alias("seat_ids_raw"),
         payment.getField("method").alias("method_raw"),
         payment.getField("cardholder_name").alias("cardholder_name"),
         payment.getField("card_last_four").alias("card_last_four"),
@@ -242,4 +246,5 @@ def showtime_requests(api_requests: DataFrame) -> DataFrame:
         clean_text(_field("show_date")).alias("show_date"),
         clean_text(_field("start_time")).alias("start_time"),
         lenient_decimal(_field("base_price")).alias("base_price"),
+        (lenient_decimal(_field("base_price"), "decimal(38,10)") > 0).alias("above_zero"),
     )

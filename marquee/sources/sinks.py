@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +52,13 @@ def to_json_text(struct_col) -> F.Column:
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
+
+
+def read_batches(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """What a stream has written to a folder so far; no rows if it has not written any batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -39,6 +39,7 @@ from marquee.functions.money import show_start
 from marquee.operators.bookings import post_bookings
 from marquee.operators.validation import clean_booking_requests, eligibility
 from marquee.sources import requests as rq
+from marquee.sources.sinks import read_batches
 from marquee.sources.tables import Tables
 
 # Stored bookings are seeded in partitions of 2^20 consecutive ids.
@@ -242,7 +243,7 @@ class Ledger:
         return self._deltas("occupancy", "showtime_id bigint, delta bigint", 1 << 30)
 
     def outcomes(self) -> DataFrame:
-        return self.spark.read.schema(OUTCOME_SCHEMA + ", batch int").parquet(self._path("outcomes")).drop("batch")
+        return read_batches(self.spark, OUTCOME_SCHEMA + ", batch int", self._path("outcomes")).drop("batch")
 
     def final_tables(self, log: DataFrame) -> dict[str, DataFrame]:
         """Stored tables with every admitted booking posted and every accepted cancellation applied."""

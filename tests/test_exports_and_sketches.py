@@ -149,3 +149,13 @@ def test_export_folders_are_new(spark, sf0001_dir):
     pa = a.inputFiles()[0]
     pb = b.inputFiles()[0]
     assert os.path.dirname(pa) != os.path.dirname(pb)
+
+
+def test_moderation_scores_ignore_case_and_surrounding_blanks(tables001):
+    def scores(comment) -> dict:
+        changed = tables001.replace(feedback=tables001.feedback.withColumn("comment", comment))
+        return {r.feedback_id: r.reject_score for r in moderation_model.review_moderation_model(changed).collect()}
+
+    plain, changed = scores(F.col("comment")), scores(F.concat(F.lit(" \t"), F.upper("comment"), F.lit("\n ")))
+    assert plain.keys() == changed.keys()
+    assert sum(abs(plain[k] - changed[k]) > 1e-6 for k in plain) <= len(plain) // 100

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.ordering import with_global_position
 from marquee.functions.text import clean_text, lenient_decimal, lenient_int, like_pattern, strict_date
+from marquee.sources.requests import book_requests, classify
 
 
 def test_lenient_numbers(spark):
@@ -33,3 +34,31 @@ def test_global_position_equals_a_sort(spark):
     got = {r.id: r.pos for r in with_global_position(df, order, "pos").collect()}
     want = sorted(rows, key=lambda r: (r[1], [-ord(c) for c in r[2]], -r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(want)}
+
+
+def test_bodies_are_strict_json_objects(spark):
+    good = ['{"a":1}', ' {"a":[1,{"b":2}]} ', "{}"]
+    bad = ['{"a":1} xyz', "{'a':1}", '{"a":NaN}', "null", None, "", "5", "[1]", '{"a":1},{"b":2}', '{"a":']
+    df = spark.createDataFrame([("POST", "bookings", b) for b in good + bad], "method string, route string, body string")
+    assert {r.body for r in classify(df).collect() if r.body_ok} == set(good)
+
+
+def test_seat_lists_and_large_ids(spark):
+    bodies = ['{"seat_ids":"[1,2]","showtime_id":9007199254740993}', '{"seat_ids":[1,"2",null],"showtime_id":"7"}',
+              '{"seat_ids":5}']
+    df = spark.createDataFrame([(i, None, 1, "POST", "bookings", b) for i, b in enumerate(bodies)],
+                               "request_id bigint, ts timestamp_ntz, user_id bigint, method string, route string, body string")
+    rows = book_requests(df).orderBy("request_id").select("seat_ids_raw", lenient_int("showtime_raw").alias("show")).collect()
+    assert [r.seat_ids_raw for r in rows] == [None, ["1", "2", None], None]
+    assert [r.show for r in rows] == [9007199254740993, 7, 0]
+
+
+def test_positions_are_exact_beyond_the_range_sample(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        keys = spark.range(200_000).withColumn("key", F.xxhash64("id"))
+        placed = with_global_position(keys, [F.col("key"), F.col("id")]).orderBy("key", "id")
+        assert [r.position for r in placed.select("position").collect()] == list(range(1, 200_001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

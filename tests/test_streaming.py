@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.operators.changes import id_base
 from marquee.operators.validation import clean_booking_requests, eligibility
 from marquee.sources import requests as rq
-from marquee.sources.tables import Tables, table_path
+from marquee.sources.tables import Tables, table_path, table_schema
 from marquee.streaming import jobs as sj
 from marquee.streaming.ledger import Ledger, apply_in_chunks, booking_log
 
@@ -154,3 +154,19 @@ def test_request_volume_stream_equals_batch_count(spark, sf0001_dir, tmp_path):
         .agg(F.count_distinct("request_id").alias("requests"), F.count_distinct("user_id").alias("users"))
     )
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_requests_later_than_any_lateness_are_kept(spark, tmp_path):
+    """Made-up requests, each file a day earlier than the one before, with a retry in between."""
+    source = tmp_path / "log"
+    for day in range(4):
+        ts = dt.datetime(2027, 1, 14 - day)
+        rows = [(i, ts, 1, "POST", "feedback", "{}") for i in (10 * day, 10 * day + 1, 0)]
+        spark.createDataFrame(rows, table_schema("api_requests")).coalesce(1).write.mode("append").parquet(str(source))
+    found = sj.run_request_ingest(spark, str(source), str(tmp_path / "out"))
+    assert sorted(r.request_id for r in found.collect()) == [0, 1, 10, 11, 20, 21, 30, 31]
+
+
+def test_streams_over_an_empty_log_give_no_rows(spark, tmp_path):
+    spark.createDataFrame([], table_schema("api_requests")).write.parquet(str(tmp_path / "log"))
+    assert sj.run_request_ingest(spark, str(tmp_path / "log"), str(tmp_path / "out")).count() == 0
