@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import regex
@@ -87,11 +88,10 @@ class WordEncoder:
         if len(self.number) > self.limit:
             self._forget()
         known = self.number
-        new = {w for words in texts for w in words if w not in known}
+        new = set().union(*texts).difference(known)
         if new:
             self._learn(list(new))
-        look_up = self.number.__getitem__
-        return np.fromiter((n for words in texts for n in map(look_up, words)), np.int64, sum(map(len, texts)))
+        return np.fromiter(map(self.number.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
 
     def count(self, words: list[str]) -> np.ndarray:
         """How many ids each word has."""

@@ -156,10 +156,11 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Add `edits` that put a mark in place of every email address, phone, card number and IP address."""
     marks = list(PERSONAL_DATA)
     pattern = re.compile("|".join(f"({p})" for p in PERSONAL_DATA.values()))
+    needed = re.compile(r"[@\d]")  # every match has one of these, most texts have none
 
     def edits(batch: pa.RecordBatch) -> list[pa.Array]:
         found = [[{"start": m.start(), "end": m.end(), "text": marks[m.lastindex - 1]} for m in pattern.finditer(t)]
-                 for t in texts_of(batch)]
+                 if needed.search(t) else [] for t in texts_of(batch)]
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("text", pa.string())]))
         return [pa.array(found, kind)]
 
