@@ -140,13 +140,16 @@ def count_after_edits(docs: DataFrame, ranks_path: str | None = None) -> DataFra
     def counts(batch: pa.RecordBatch) -> list[pa.Array]:
         before, after = [], []
         states = [batch.column(c) for c in ("word_ends", "token_sums", "edits")]
-        for i, text in enumerate(texts_of(batch)):
-            ends, sums = (np.array(c[i].values, np.int32) for c in states[:2])
-            tree = TokenTree(ends, sums)
-            before.append(tree.total)
-            edits = sorted(Edit(e["start"], e["end"], e["text"] or "") for e in states[2][i].as_py() or ())
-            tree.apply(text, edits, word_encoder(path))
-            after.append(tree.total)
+        roots = states[1].values.to_numpy()[states[1].offsets.to_numpy()[:-1] + 1].tolist()
+        for i, (root, edits) in enumerate(zip(roots, states[2].to_pylist())):
+            before.append(root)
+            if edits:
+                tree = TokenTree(*(np.array(c[i].values, np.int32) for c in states[:2]))
+                text = batch.column("text")[i].as_py() or ""
+                edits = sorted(Edit(e["start"], e["end"], e["text"] or "") for e in edits)
+                tree.apply(text, edits, word_encoder(path))
+                root = tree.total
+            after.append(root)
         return [pa.array(before, pa.int64()), pa.array(after, pa.int64())]
 
     return add_columns(docs, "n_tokens bigint, n_tokens_edited bigint", counts)
