@@ -46,6 +46,11 @@ def show_start(show_date: Column | str = "show_date", start_time: Column | str =
     ).cast("timestamp_ntz")
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from `start` to `end`, negative when `end` is earlier."""
+    return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
+
+
 def ts_literal(value) -> Column:
     """A timestamp_ntz literal, immune to the session time zone."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

@@ -8,11 +8,13 @@ that carries an outsized share of shows, and sold-seat lookups join on the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import config
-from marquee.functions.money import seat_price
+from marquee.functions.money import seat_price, show_start, ts_literal
 from marquee.sources.tables import Tables
 
 
@@ -116,6 +118,69 @@ LEFT JOIN (SELECT screen_id, COUNT(*) AS n FROM showtimes WHERE status = 'schedu
 """
 
 
+def group_seating(t: Tables, as_of: dt.datetime = config.SNAPSHOT_AS_OF) -> DataFrame:
+    """The longest block of free neighbouring seats of every bookable show, and its free seats without a neighbour.
+
+    Each screen's layout and each show's sold seats are one row (780 seats at most), so seats are spread out only
+    once, beside their show. In a run of neighbours, seat number less position is the same for all.
+    """
+    layout = t.seats.where("is_active").groupBy("screen_id").agg(
+        F.collect_list(F.struct("row_label", "seat_number", F.col("id").alias("seat_id"))).alias("layout"))
+    movies = t.movies.select(F.col("id").alias("movie_id"))
+    screens = t.screens.select(F.col("id").alias("screen_id"))
+    shows = t.showtimes.where((F.col("status") == "scheduled") & (show_start() > ts_literal(as_of))).join(
+        movies, "movie_id", "left_semi").join(screens, "screen_id", "left_semi").select(
+        F.col("id").alias("showtime_id"), "screen_id")
+    sold = t.booking_items.join(shows, "showtime_id", "left_semi").groupBy("showtime_id").agg(
+        F.collect_set("seat_id").alias("sold"))
+
+    def is_free(seat: Column) -> Column:
+        return ~F.array_contains(F.coalesce("sold", F.array().cast("array<bigint>")), seat["seat_id"])
+
+    free = shows.join(layout, "screen_id").join(sold, "showtime_id", "left").select(
+        "showtime_id", F.explode(F.filter("layout", is_free)).alias("seat")).select(
+        "showtime_id", "seat.row_label", "seat.seat_number").distinct()
+    in_row = Window.partitionBy("showtime_id", "row_label").orderBy("seat_number")
+    blocks = free.withColumn("block", F.col("seat_number") - F.row_number().over(in_row)).groupBy(
+        "showtime_id", "row_label", "block").agg(
+        F.count(F.lit(1)).alias("size"), F.min("seat_number").alias("first_seat"))
+    per_show = blocks.groupBy("showtime_id").agg(
+        F.sum("size").alias("free_seats"), F.count_if(F.col("size") == 1).alias("single_seats"),
+        F.min(F.struct((-F.col("size")).alias("less"), "row_label", "first_seat")).alias("best"))
+    return shows.join(per_show, "showtime_id", "left").select(
+        "showtime_id",
+        F.coalesce("free_seats", F.lit(0)).cast("bigint").alias("free_seats"),
+        F.coalesce("single_seats", F.lit(0)).cast("bigint").alias("single_seats"),
+        F.coalesce(-F.col("best.less"), F.lit(0)).cast("bigint").alias("largest_block"),
+        "best.row_label", "best.first_seat")
+
+
+GROUP_SEATING_SQL = """
+WITH shows AS (
+    SELECT s.id AS showtime_id, s.screen_id FROM showtimes s
+    WHERE s.status = 'scheduled' AND s.show_date + s.start_time::TIME > TIMESTAMP '2027-01-10 10:00:00'
+      AND s.movie_id IN (SELECT id FROM movies) AND s.screen_id IN (SELECT id FROM screens)),
+free AS (
+    SELECT DISTINCT h.showtime_id, e.row_label, e.seat_number
+    FROM shows h JOIN seats e ON e.screen_id = h.screen_id AND e.is_active
+    WHERE NOT EXISTS (SELECT 1 FROM booking_items i WHERE i.showtime_id = h.showtime_id AND i.seat_id = e.id)),
+numbered AS (
+    SELECT *, seat_number - ROW_NUMBER() OVER (PARTITION BY showtime_id, row_label ORDER BY seat_number) AS block
+    FROM free),
+blocks AS (
+    SELECT showtime_id, row_label, COUNT(*) AS size, MIN(seat_number) AS first_seat
+    FROM numbered GROUP BY showtime_id, row_label, block),
+best AS (
+    SELECT *, SUM(size) OVER (PARTITION BY showtime_id) AS free_seats,
+           COUNT(*) FILTER (size = 1) OVER (PARTITION BY showtime_id) AS single_seats
+    FROM blocks
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY showtime_id ORDER BY size DESC, row_label, first_seat) = 1)
+SELECT h.showtime_id, COALESCE(free_seats, 0)::BIGINT AS free_seats, COALESCE(single_seats, 0)::BIGINT AS single_seats,
+       COALESCE(size, 0)::BIGINT AS largest_block, row_label, first_seat
+FROM shows h LEFT JOIN best USING (showtime_id)
+"""
+
+
 def free_seats_per_show(t: Tables, shows: DataFrame) -> DataFrame:
     """showtime_id, free_seats: active seats of the screen without a stored sale.
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import (
-    audit, bookings, catalog, changes, customers, exports, moderation_model, pricing, reports, reviews,
-    schedule, seating, sketches, validation,
+    audience, audit, bookings, catalog, changes, customers, exports, history, moderation_model, pricing, refunds,
+    reports, reviews, schedule, seating, sketches, validation,
 )
 from marquee.session import new_run_dir
 from marquee.sources import requests as rq
@@ -276,8 +276,60 @@ def review_moderation_model(spark, tables_dir):
     return moderation_model.review_moderation_model(_t(spark, tables_dir))
 
 
+def refund_liability(spark, tables_dir):
+    """Money refunded and still refundable per show date, to size the cash held for cancellations."""
+    return refunds.refund_liability(_t(spark, tables_dir))
+
+
+def cancellation_patterns(spark, tables_dir):
+    """Cancellations per movie, screen type and hours before the show, to spot shows that empty out."""
+    return refunds.cancellation_patterns(_t(spark, tables_dir))
+
+
+def group_seating(spark, tables_dir):
+    """Where a group can still sit together in every bookable show."""
+    return seating.group_seating(_t(spark, tables_dir))
+
+
+def customer_retention(spark, tables_dir):
+    """Weekly cohorts by first booking and the share that books again in every later week."""
+    return audience.customer_retention(_t(spark, tables_dir))
+
+
+def account_activity_sessions(spark, tables_dir):
+    """Request sessions per account with size, mix and pace, to tell counters and bots from people."""
+    return audience.account_activity_sessions(_t(spark, tables_dir))
+
+
+def movie_recommendations(spark, tables_dir):
+    """Ten films now on sale that each customer is most likely to book next."""
+    return audience.movie_recommendations(_t(spark, tables_dir))
+
+
+def attendance_forecast(spark, tables_dir):
+    """Seats each coming show will have sold when it starts, to plan staff and spot empty shows."""
+    return audience.attendance_forecast(_t(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- changes
 
+def call_off_shows(spark, tables_dir):
+    """Call off coming shows of closed screens, refund their bookings, and list the customers to tell."""
+    run = new_run_dir(spark, "call_off_shows")
+    t = _t(spark, tables_dir)
+    told = write_version(refunds.customers_to_tell(t), run, "outcomes")
+    for name, df in refunds.call_off_shows(t, told).tables.items():
+        write_version(df, run, name)
+    return told
+
+
+def movie_history(spark, tables_dir):
+    """Every version of each stored movie: when it held, who made it and which fields changed."""
+    full = write_version(history.movie_history(_t(spark, tables_dir)), new_run_dir(spark, "movie_history"), "history")
+    return full.select("movie_id", "version", "request_id", "changed_by", "valid_from", "valid_to", "title",
+                       "status", "changed")
+
+
 def import_movies(spark, tables_dir):
     """Validate movie-create requests and append the valid movies; writes a new movies version."""
     return _persist(spark, "import_movies", changes.import_movies(_t(spark, tables_dir)))

@@ -2,7 +2,9 @@
 
 import pytest
 
-from marquee.operators import audit, catalog, customers, pricing, reports, reviews, schedule, seating
+from marquee.operators import (
+    audience, audit, catalog, customers, pricing, refunds, reports, reviews, schedule, seating,
+)
 from tests.oracle import assert_same
 
 CASES = [
@@ -26,6 +28,10 @@ CASES = [
     (reviews.moderation_queue, reviews.MODERATION_QUEUE_SQL),
     (seating.seat_map, seating.SEAT_MAP_SQL),
     (seating.seat_sales_heatmap, seating.SEAT_SALES_HEATMAP_SQL),
+    (seating.group_seating, seating.GROUP_SEATING_SQL),
+    (refunds.refund_liability, refunds.REFUND_LIABILITY_SQL),
+    (refunds.cancellation_patterns, refunds.CANCELLATION_PATTERNS_SQL),
+    (audience.customer_retention, audience.CUSTOMER_RETENTION_SQL),
     (pricing.booking_totals, pricing.BOOKING_TOTALS_SQL),
     (customers.booking_history, customers.BOOKING_HISTORY_SQL),
     (audit.reconcile_ledger, audit.RECONCILE_LEDGER_SQL),
