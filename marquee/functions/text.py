@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 # carriage return, NUL and vertical tab.
 TRIM_CHARS = " \t\n\r\x00\x0b"
 
-_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# How the JSON parser writes a large or tiny number into a text field, whatever its form in the body.
+_EXPONENT_NUMBER = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
 _LEADING_INT = r"^[+-]?[0-9]+"
 _LEADING_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 
@@ -45,15 +46,14 @@ def lenient_int(raw: Column | str, default: int | None = 0) -> Column:
     """Integer value of a loosely typed request field, as bigint.
 
     A JSON number truncates toward zero (3.9 gives 3, 1e3 gives 1000). Text
-    gives its leading integer with an optional sign ("12abc" gives 12); text
-    without one gives `default`. A missing field also gives `default`.
+    gives its leading integer with an optional sign ("12abc" gives 12, "1e3"
+    gives 1); text without one gives `default`. A missing field also gives
+    `default`. The field must come from a parsed body, where a number with an
+    exponent has already been written out ("1000.0").
     """
     r = col_of(raw)
-    # Whole numbers are cast as they are: a double would round those beyond 2^53.
-    number = F.when(r.rlike(r"^-?[0-9]+$"), r.try_cast("bigint")).when(
-        r.rlike(_JSON_NUMBER), r.try_cast("double").try_cast("bigint"))
-    lead = F.regexp_extract(r, _LEADING_INT, 0)
-    leading = F.when(lead != F.lit(""), lead.try_cast("bigint"))
+    number = F.when(r.rlike(_EXPONENT_NUMBER), r.try_cast("double").try_cast("bigint"))
+    leading = F.regexp_extract(r, _LEADING_INT, 0).try_cast("bigint")
     value = F.coalesce(number, leading)
     return value if default is None else F.coalesce(value, F.lit(default).cast("bigint"))
 
@@ -61,7 +61,7 @@ def lenient_int(raw: Column | str, default: int | None = 0) -> Column:
 def lenient_decimal(raw: Column | str, scale_type: str = "decimal(12,2)") -> Column:
     """Decimal value of a loosely typed field: its leading decimal number, else 0."""
     r = col_of(raw)
-    number = F.when(r.rlike(_JSON_NUMBER), r.try_cast("decimal(38,10)"))
+    number = F.when(r.rlike(_EXPONENT_NUMBER), r.try_cast("decimal(38,10)"))
     lead = F.regexp_extract(r, _LEADING_DECIMAL, 0)
     leading = F.when(lead != F.lit(""), lead.try_cast("decimal(38,10)"))
     value = F.coalesce(number, leading, F.lit(0).cast("decimal(38,10)"))

@@ -18,23 +18,18 @@ collection and no sequential loop over requests:
 * Every undecided request sharing a seat with a newly accepted one is then
   rejected: the accepted one is earlier, since it headed all its seats.
 
-Each round accepts at least the earliest undecided request of every show,
-and in practice almost all requests are settled in the first two rounds.
-The per-seat "earliest" is a hash aggregate with a map-side partial step,
-so a hot show or seat is pre-combined before the shuffle. A round's
-undecided set is written to the shared folder, which bounds the lineage.
-Should many rounds be needed (long chains of overlapping baskets), the few
-requests still open after `max_rounds` are decided by one ordered pass per
-partition (rows sorted by show, then time), seeded with the seats accepted
-so far; this is exact by the same argument and holds only one show's seats
-in memory at a time.
+Each round accepts at least the earliest undecided request of every show, so
+the rounds end after as many as a screen has seats; in practice almost all
+requests are settled in the first two. The per-seat "earliest" is a hash
+aggregate with a map-side partial step, so a hot show or seat is pre-combined
+before the shuffle. A round's undecided set is written to the shared folder,
+which bounds the lineage.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,34 +47,22 @@ def _pairs(requests: DataFrame) -> DataFrame:
         "request_id", "showtime_id", order_key().alias("ord"), F.explode("seat_ids").alias("seat_id"))
 
 
-def admit_seats(requests: DataFrame, sold: DataFrame, work_dir: str, max_rounds: int = 12) -> DataFrame:
+def admit_seats(requests: DataFrame, sold: DataFrame, work_dir: str) -> DataFrame:
     """Decide seat admission for eligible requests.
 
     requests: request_id, ts, showtime_id, seat_ids (distinct, non-empty).
     sold: showtime_id, seat_id pairs already sold.
     Returns request_id, showtime_id, accepted.
     """
-    spark = requests.sparkSession
     base = requests.select("request_id", "ts", "showtime_id", "seat_ids")
-    pairs = _pairs(base)
-    blocked = pairs.join(sold.select("showtime_id", "seat_id").dropDuplicates(), ["showtime_id", "seat_id"],
-                         "left_semi").select("request_id").distinct()
-    decided_paths: list[str] = []
-
-    def save(df: DataFrame, name: str) -> DataFrame:
-        path = os.path.join(work_dir, name)
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-
-    rejected0 = save(blocked.withColumn("accepted", F.lit(False)), "decided-0")
-    decided_paths.append(os.path.join(work_dir, "decided-0"))
-    live = save(_pairs(base.join(blocked, "request_id", "left_anti")), "open-0")
+    blocked = _pairs(base).join(sold.select("showtime_id", "seat_id").dropDuplicates(), ["showtime_id", "seat_id"],
+                                "left_semi").select("request_id").distinct()
+    step = _save(blocked.withColumn("accepted", F.lit(False)), work_dir, "steps/round=0")
+    live = _save(_pairs(base.join(step, "request_id", "left_anti")), work_dir, "open-0")
 
     round_no = 0
-    while round_no < max_rounds:
+    while not live.isEmpty():
         round_no += 1
-        if live.isEmpty():
-            break
         head = live.groupBy("showtime_id", "seat_id").agg(F.min("ord").alias("head"))
         ready = (
             live.join(head, ["showtime_id", "seat_id"])
@@ -95,57 +78,14 @@ def admit_seats(requests: DataFrame, sold: DataFrame, work_dir: str, max_rounds:
             .select("request_id").distinct()
         )
         step = ready.withColumn("accepted", F.lit(True)).unionByName(lost.withColumn("accepted", F.lit(False)))
-        step = save(step, f"decided-{round_no}")
-        decided_paths.append(os.path.join(work_dir, f"decided-{round_no}"))
-        live = save(live.join(step, "request_id", "left_anti"), f"open-{round_no}")
+        step = _save(step, work_dir, f"steps/round={round_no}")
+        live = _save(live.join(step, "request_id", "left_anti"), work_dir, f"open-{round_no}")
 
-    decided = rejected0
-    for p in decided_paths[1:]:
-        decided = decided.unionByName(spark.read.parquet(p))
-    if not live.isEmpty():
-        held = pairs.join(decided.filter("accepted"), "request_id", "left_semi").select("showtime_id", "seat_id")
-        decided = decided.unionByName(_fold_rest(live, held))
-    return base.select("request_id", "showtime_id").join(decided, "request_id")
+    decided = requests.sparkSession.read.schema(step.schema).parquet(os.path.join(work_dir, "steps"))
+    return base.select("request_id", "showtime_id").join(decided.select("request_id", "accepted"), "request_id")
 
 
-def _fold_rest(live: DataFrame, held: DataFrame) -> DataFrame:
-    """Decide the requests still open, per show, in order, from the seats accepted so far.
-
-    Rows are repartitioned by show and sorted so each show's held seats come
-    first and its open requests follow in (ts, request_id) order; one pass
-    per partition folds them, keeping only the current show's seat set.
-    """
-    reqs = live.groupBy("request_id", "showtime_id", "ord").agg(F.collect_list("seat_id").alias("seats"))
-    rows = held.select(
-        "showtime_id", F.lit(0).alias("phase"), F.lit(None).cast("timestamp_ntz").alias("ts"),
-        F.lit(None).cast("bigint").alias("request_id"), F.array("seat_id").alias("seats"),
-    ).unionByName(reqs.select(
-        "showtime_id", F.lit(1).alias("phase"), F.col("ord.ts").alias("ts"), "request_id", "seats"))
-    parts = int(live.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(parts, "showtime_id").sortWithinPartitions("showtime_id", "phase", "ts", "request_id")
-
-    def fold(batches):
-        show, taken = None, set()
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                if r.showtime_id != show:
-                    show, taken = r.showtime_id, set()
-                seats = [int(x) for x in r.seats]
-                if r.phase == 0:
-                    taken.update(seats)
-                    continue
-                ok = not any(x in taken for x in seats)
-                if ok:
-                    taken.update(seats)
-                out.append((int(r.request_id), ok))
-            if out:
-                yield pd.DataFrame(out, columns=["request_id", "accepted"])
-
-    return ordered.mapInPandas(fold, "request_id bigint, accepted boolean")
-
-
-def admission(t: Tables, work_dir: str, max_rounds: int = 12) -> DataFrame:
+def admission(t: Tables, work_dir: str) -> DataFrame:
     """Eligibility then seat admission for every booking request.
 
     Returns request_id, ts, user_id, showtime_id, seat_ids, method, reason,
@@ -155,7 +95,7 @@ def admission(t: Tables, work_dir: str, max_rounds: int = 12) -> DataFrame:
     e = _save(eligibility(t, cleaned).select(
         "request_id", "ts", "user_id", "showtime_id", "seat_ids", "method", "reason"), work_dir, "eligibility")
     eligible = e.filter(F.col("reason").isNull())
-    decided = admit_seats(eligible, t.booking_items, work_dir, max_rounds).select("request_id", "accepted")
+    decided = admit_seats(eligible, t.booking_items, work_dir).select("request_id", "accepted")
     out = e.join(decided, "request_id", "left").select(
         "request_id", "ts", "user_id", "showtime_id", "seat_ids", "method",
         F.coalesce(F.col("reason"), F.when(~F.col("accepted"), F.lit("seat_taken"))).alias("reason"),
@@ -240,9 +180,9 @@ def posted_tables(t: Tables, posted: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def process_booking_requests(t: Tables, work_dir: str, max_rounds: int = 12) -> ChangeResult:
+def process_booking_requests(t: Tables, work_dir: str) -> ChangeResult:
     """Decide every booking request and post the admitted ones."""
-    decided = admission(t, work_dir, max_rounds)
+    decided = admission(t, work_dir)
     posted = _save(post_bookings(t, decided.filter("accepted")), work_dir, "posted")
     totals = posted.select("request_id", "booking_id", "total_amount").dropDuplicates(["request_id"])
     outcomes = decided.join(totals, "request_id", "left").select(

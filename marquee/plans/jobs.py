@@ -43,8 +43,15 @@ def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The request log as typed envelopes: one row per request id with kind, route id and body health."""
-    return rq.read_requests(_t(spark, tables_dir).api_requests)
+    """One row per request id with kind, route id and body health; writes one typed table per kind beside it."""
+    run = new_run_dir(spark, "read_requests")
+    # Kept in the executors, not in the shared folder: sign-up bodies hold passwords.
+    log = rq.classify(rq.distinct_log(_t(spark, tables_dir).api_requests)).persist()
+    for kind, typed in rq.TYPED_REQUESTS.items():
+        write_version(typed(log), run, kind)
+    requests = write_version(log.select("request_id", "ts", "user_id", "kind", "target_id", "body_ok"), run, "requests")
+    log.unpersist()
+    return requests
 
 
 # ---------------------------------------------------------------- reports

@@ -32,7 +32,7 @@ from marquee.session import new_run_dir
 from marquee.sources import requests as rq
 from marquee.sources.sinks import write_version
 from marquee.sources.tables import Tables
-from marquee.streaming.ledger import Ledger, apply_in_chunks, booking_log
+from marquee.streaming.ledger import Ledger, booking_log
 
 OUTCOME_COLUMNS = ["request_id", "kind", "accepted", "reason"]
 
@@ -51,7 +51,7 @@ STAGES = [
 LOG_COLUMNS = ["request_id", "ts", "user_id", "method", "route", "body"]
 
 
-def replay(t: Tables, run_dir: str, chunk_size: int = 500_000) -> tuple[DataFrame, Tables]:
+def replay(t: Tables, run_dir: str) -> tuple[DataFrame, Tables]:
     """Run every stage; return all outcomes (request_id, kind, accepted, reason) and the final tables.
 
     The log is de-duplicated and classified once and written partitioned by
@@ -87,7 +87,7 @@ def replay(t: Tables, run_dir: str, chunk_size: int = 500_000) -> tuple[DataFram
         if job is None:
             ledger = Ledger(t, os.path.join(stage_dir, "ledger"), id_base(t.bookings))
             booking_rows = booking_log(t.api_requests)
-            decided = apply_in_chunks(ledger, booking_rows, chunk_size)
+            decided = ledger.apply(booking_rows, 0)
             outcomes.append(decided.select(*OUTCOME_COLUMNS))
             final = {name: write_version(df, stage_dir, name)
                      for name, df in ledger.final_tables(booking_rows).items()}

@@ -115,10 +115,11 @@ def requests_of(api_requests: DataFrame, kind: str) -> DataFrame:
     """Distinct requests of one kind with their body parsed by its declared schema.
 
     The body fields land in a struct column `b`; an unusable body gives a
-    struct of nulls (every field absent).
+    struct of nulls (every field absent). A log with a `kind` column is taken
+    as distinct and classified already, so many kinds can share that work.
     """
-    rows = classify(distinct_log(api_requests)).filter(F.col("kind") == kind)
-    return with_body(rows, kind)
+    log = api_requests if "kind" in api_requests.columns else classify(distinct_log(api_requests))
+    return with_body(log.filter(F.col("kind") == kind), kind)
 
 
 def with_body(rows: DataFrame, kind: str) -> DataFrame:
@@ -248,3 +249,14 @@ def showtime_requests(api_requests: DataFrame) -> DataFrame:
         lenient_decimal(_field("base_price")).alias("base_price"),
         (lenient_decimal(_field("base_price"), "decimal(38,10)") > 0).alias("above_zero"),
     )
+
+
+# The typed table of every request kind.
+TYPED_REQUESTS = {
+    "book": book_requests, "cancel": cancel_requests, "review": review_requests,
+    "register": register_requests, "profile": profile_requests, "moderate": moderate_requests,
+    "movie_create": lambda log: movie_requests(log, "movie_create"),
+    "movie_update": lambda log: movie_requests(log, "movie_update"),
+    "movie_delete": movie_delete_requests, "feature": feature_requests,
+    "screen_create": screen_requests, "showtime_create": showtime_requests,
+}

@@ -11,11 +11,9 @@ an earlier batch, or admitted earlier in the same batch). Checks that need
 no seat state (caller role, form rules, show availability, seat validity,
 ownership of a stored booking) are joins done before the per-show step.
 
-The per-show step is a cogrouped pandas function over the batch's requests
-of that show and the show's live seat holds (at most 780 seats). Its input
-is bounded by the batch size, never by the size of the history, which is
-why a long log is fed through in request_id chunks (`apply_in_chunks`) and
-a stream through micro-batches.
+The per-show step is a pandas function over the batch's requests
+of that show and the show's live seat holds (at most 780 seats). Requests
+stream through it, so a whole log can be one batch.
 
 State lives in files under a ledger folder, as per-batch deltas:
 `holds/batch=N` (seats taken, or released by booking), `bookings/batch=N`
@@ -353,19 +351,3 @@ def _folder(base: int):
 def booking_log(api_requests: DataFrame) -> DataFrame:
     """Distinct book and cancel rows of the request log, classified."""
     return rq.classify(rq.distinct_log(api_requests)).filter(F.col("kind").isin("book", "cancel"))
-
-
-def apply_in_chunks(ledger: Ledger, log: DataFrame, chunk_size: int) -> DataFrame:
-    """Feed a whole log through the ledger in request_id ranges of about `chunk_size` rows."""
-    bounds = log.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi"),
-                     F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
-        return ledger.spark.createDataFrame([], OUTCOME_SCHEMA)
-    lo, hi, n = int(bounds["lo"]), int(bounds["hi"]), int(bounds["n"])
-    chunks = max(1, -(-n // max(1, chunk_size)))
-    width = max(1, -(-(hi - lo + 1) // chunks))
-    for i in range(chunks):
-        start, end = lo + i * width, lo + (i + 1) * width
-        part = log.filter((F.col("request_id") >= start) & (F.col("request_id") < end))
-        ledger.apply(part, i)
-    return ledger.outcomes()

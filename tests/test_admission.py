@@ -45,12 +45,12 @@ def test_admitted_requests_never_share_a_seat(tables001, tmp_path):
     assert pairs.join(sold, ["showtime_id", "seat_id"]).count() == 0
 
 
-def test_long_chains_finish_in_the_pandas_fold(spark, tmp_path):
+def test_long_chains_of_overlapping_baskets(spark, tmp_path):
     t0 = dt.datetime(2027, 1, 10, 10, 0, 0)
     rows = [(i, t0 + dt.timedelta(seconds=i), 1, [i, i + 1]) for i in range(1, 13)]
     df = spark.createDataFrame(rows, "request_id bigint, ts timestamp_ntz, showtime_id bigint, seat_ids array<bigint>")
     sold = spark.createDataFrame([(1, 5)], "showtime_id bigint, seat_id bigint")
-    got = {r.request_id: r.accepted for r in bk.admit_seats(df, sold, str(tmp_path), max_rounds=1).collect()}
+    got = {r.request_id: r.accepted for r in bk.admit_seats(df, sold, str(tmp_path)).collect()}
     assert got == one_at_a_time([(r[0], r[1], r[2], r[3]) for r in rows], {(1, 5)})
 
 
@@ -60,13 +60,12 @@ request_lists = st.lists(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(reqs=request_lists, sold=st.sets(st.tuples(st.integers(1, 2), st.integers(1, 6)), max_size=3),
-       rounds=st.integers(1, 4))
-def test_any_request_mix_matches_one_at_a_time(spark, tmp_path_factory, reqs, sold, rounds):
+@given(reqs=request_lists, sold=st.sets(st.tuples(st.integers(1, 2), st.integers(1, 6)), max_size=3))
+def test_any_request_mix_matches_one_at_a_time(spark, tmp_path_factory, reqs, sold):
     t0 = dt.datetime(2027, 1, 10, 10, 0, 0)
     rows = [(i + 1, t0 + dt.timedelta(minutes=m), show, sorted(seats)) for i, (m, show, seats) in enumerate(reqs)]
     df = spark.createDataFrame(rows, "request_id bigint, ts timestamp_ntz, showtime_id bigint, seat_ids array<bigint>")
     sold_df = spark.createDataFrame(sorted(sold), "showtime_id bigint, seat_id bigint")
     work = tmp_path_factory.mktemp("rounds")
-    got = {r.request_id: r.accepted for r in bk.admit_seats(df, sold_df, str(work), max_rounds=rounds).collect()}
+    got = {r.request_id: r.accepted for r in bk.admit_seats(df, sold_df, str(work)).collect()}
     assert got == one_at_a_time(rows, sold)

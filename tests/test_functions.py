@@ -10,10 +10,10 @@ from marquee.sources.requests import book_requests, classify
 
 
 def test_lenient_numbers(spark):
-    raw = ["12abc", "-7", "+4x", "3.9", "-3.9", "1e3", "abc", "", None, " 12", "0012", "131 min"]
+    raw = ["12abc", "-7", "+4x", "3.9", "-3.9", "1e3", "abc", "", None, " 12", "0012", "131 min", "1000.0", "1.0E8"]
     df = spark.createDataFrame([(r,) for r in raw], "r string")
     got = [row.v for row in df.select(lenient_int("r").alias("v")).collect()]
-    assert got == [12, -7, 4, 3, -3, 1000, 0, 0, 0, 0, 12, 131]
+    assert got == [12, -7, 4, 3, -3, 1, 0, 0, 0, 0, 12, 131, 1000, 100_000_000]
     dec = [str(row.v) for row in df.select(lenient_decimal("r").alias("v")).collect()]
     assert dec[:5] == ["12.00", "-7.00", "4.00", "3.90", "-3.90"] and dec[6] == "0.00"
 

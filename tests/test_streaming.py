@@ -12,7 +12,7 @@ from marquee.operators.validation import clean_booking_requests, eligibility
 from marquee.sources import requests as rq
 from marquee.sources.tables import Tables, table_path, table_schema
 from marquee.streaming import jobs as sj
-from marquee.streaming.ledger import Ledger, apply_in_chunks, booking_log
+from marquee.streaming.ledger import Ledger, booking_log
 
 
 def split_log(tables_dir: str, out_dir: str, parts: int) -> list[str]:
@@ -78,13 +78,16 @@ def sequential_ledger(t: Tables):
     return out
 
 
-def test_ledger_equals_one_by_one_replay_in_any_chunking(spark, sf001_dir, tmp_path):
+def test_ledger_equals_one_by_one_replay_in_any_batches(spark, sf001_dir, tmp_path):
     t = Tables.load(spark, sf001_dir)
     want = sequential_ledger(t)
-    for chunk in (10**9, 2500):
-        ledger = Ledger(t, str(tmp_path / f"ledger-{chunk}"), id_base(t.bookings))
-        got = apply_in_chunks(ledger, booking_log(t.api_requests), chunk)
-        got = {r.request_id: (r.accepted, r.reason, r.booking_id) for r in got.collect()}
+    log = booking_log(t.api_requests)
+    middle = log.approxQuantile("request_id", [0.5], 0.01)[0]
+    for parts in ([log], [log.where(F.col("request_id") <= middle), log.where(F.col("request_id") > middle)]):
+        ledger = Ledger(t, str(tmp_path / f"ledger-{len(parts)}"), id_base(t.bookings))
+        for batch_id, part in enumerate(parts):
+            ledger.apply(part, batch_id)
+        got = {r.request_id: (r.accepted, r.reason, r.booking_id) for r in ledger.outcomes().collect()}
         assert got == want
     assert any(v[0] for k, v in want.items()) and any(v[1] == "seat_taken" for v in want.values())
 
@@ -135,7 +138,7 @@ def test_request_ingest_stream_equals_batch_read(spark, sf0001_dir, tmp_path):
     assert got_rows == sorted(tuple(r) for r in want.collect())
     assert len({r[0] for r in got_rows}) == len(got_rows)
     typed = 0
-    for kind in sj.INGEST_KINDS:
+    for kind in rq.TYPED_REQUESTS:
         typed += spark.read.parquet(os.path.join(out, "typed", kind)).count()
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
     assert typed + quarantined == len(got_rows)
