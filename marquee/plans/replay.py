@@ -1,110 +1,181 @@
-"""Replay the whole request log across all twelve request kinds.
-
-The replay runs the bulk change jobs as stages, each on the table versions
-the previous stages wrote:
-
-1. sign-ups, then profile edits (accounts);
-2. movie creation, then edits, pins and deletions interleaved in order (catalogue);
-3. new screens with their seats;
-4. new shows;
-5. bookings and cancellations together, through the live seat ledger, in
-   arrival (request_id) order as the booking stream decides them, so a
-   cancellation frees seats for later bookings;
-6. reviews and moderation together, interleaved in (ts, request_id) order.
-
-Within a stage, requests apply one at a time in the stage's order. Across
-stages the order is the one above: a request sees the rows every earlier
-stage created, whatever their timestamps. Every stage writes its table
-versions and outcomes into the run folder before the next starts, which
-also keeps each stage's plan short.
+"""Replay the whole request log across all twelve request kinds, in (ts, request_id) order.
+
+The bulk change jobs each decide all requests of their kinds at once. What ties the kinds together is whether
+the row a request names existed at that moment. So every created user, movie, screen and show gets the order key
+of its creation, every deleted movie that of its deletion, and a request that names a row outside its lifetime is
+handed to its job as one that names no row at all.
+
+Deletions and bookings depend on each other: a movie with a booking stays, and a deleted movie takes none. One
+minimum per movie settles it. Without stored bookings no seat of the movie is sold, so its earliest eligible
+booking is always admitted, and a deletion succeeds only before that one.
+
+A slot stays taken for new shows even after the movie shown there is deleted.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import changes
-from marquee.operators.changes import id_base
+from marquee.operators.changes import id_base, order_key
+from marquee.operators.validation import clean_booking_requests, eligibility
 from marquee.session import new_run_dir
 from marquee.sources import requests as rq
 from marquee.sources.sinks import write_version
 from marquee.sources.tables import Tables
-from marquee.streaming.ledger import Ledger, booking_log
+from marquee.streaming.ledger import Ledger
+
+NO_ROW = (1 << 63) - 1  # an id that no row has
+
+
+def _born(log: DataFrame, outcomes: DataFrame, id_column: str) -> DataFrame:
+    """id_column, born: the order key of the request that created each new row."""
+    return log.select("request_id", order_key().alias("born")).join(
+        outcomes.where("accepted").select("request_id", id_column), "request_id").drop("request_id")
+
 
-OUTCOME_COLUMNS = ["request_id", "kind", "accepted", "reason"]
+def _exists() -> Column:
+    """Whether a row with the lifetime `born` to `gone` (null: unbounded) exists when the request comes."""
+    return (F.col("born").isNull() | (F.col("born") < order_key())) & (
+        F.col("gone").isNull() | (order_key() < F.col("gone")))
 
-STAGES = [
-    ("register", changes.import_customers),
-    ("profile", changes.update_profiles),
-    ("movie_create", changes.import_movies),
-    ("catalogue", None),
-    ("screen_create", changes.import_screens),
-    ("showtime_create", changes.schedule_showtimes),
-    ("bookings", None),
-    ("feedback", None),
-]
 
+def _too_early_or_late(named: DataFrame, lifetimes: DataFrame, id_column: str) -> DataFrame:
+    """request_id of the requests that name a row outside its lifetime. `named` has request_id, ts and the id."""
+    for bound in ("born", "gone"):
+        if bound not in lifetimes.columns:
+            lifetimes = lifetimes.withColumn(bound, F.lit(None).cast("struct<ts:timestamp_ntz,request_id:bigint>"))
+    return named.join(lifetimes, id_column).where(~_exists()).select("request_id").distinct()
 
-LOG_COLUMNS = ["request_id", "ts", "user_id", "method", "route", "body"]
+
+def _without(log: DataFrame, requests: DataFrame, column: str, value: Column) -> DataFrame:
+    """The log with `column` replaced in the given requests."""
+    marked = log.join(requests.withColumn("_hide", F.lit(True)), "request_id", "left")
+    return marked.withColumn(column, F.when(F.col("_hide"), value).otherwise(F.col(column))).drop("_hide")
+
+
+def _naming_no_row(field: str) -> Column:
+    """The request body with the id in `field` replaced by one that no row has."""
+    fields = F.from_json("body", "map<string,variant>")
+    return F.to_json(F.transform_values(
+        fields, lambda name, value: F.when(name == field, F.parse_json(F.lit(str(NO_ROW)))).otherwise(value)))
+
+
+def _first_bookings(t: Tables, log: DataFrame, shows_born: DataFrame) -> DataFrame:
+    """movie_id, showtime_id, booked: the earliest booking request per movie that passes every check but seats."""
+    book = clean_booking_requests(rq.book_requests(log))
+    early = _too_early_or_late(book.select("request_id", "ts", "showtime_id"), shows_born, "showtime_id")
+    passing = eligibility(t, book.join(early, "request_id", "left_anti")).where("reason is null")
+    shows = t.showtimes.select(F.col("id").alias("showtime_id"), "movie_id")
+    return passing.select("request_id", "ts", "showtime_id").join(shows, "showtime_id").groupBy("movie_id").agg(
+        F.min(order_key()).alias("booked"), F.min_by("showtime_id", order_key()).alias("showtime_id"))
 
 
 def replay(t: Tables, run_dir: str) -> tuple[DataFrame, Tables]:
-    """Run every stage; return all outcomes (request_id, kind, accepted, reason) and the final tables.
+    """All outcomes (request_id, kind, accepted, reason) and the final tables.
 
-    The log is de-duplicated and classified once and written partitioned by
-    kind; each stage then reads only its own kinds' partitions.
+    The log is made distinct and classified once and written partitioned by kind, so each job reads only its own
+    kinds. Every job's tables and outcomes are written before the next starts.
     """
-    log = write_version(rq.classify(rq.distinct_log(t.api_requests)), run_dir, "log", partition_by=["kind"])
-    full_log = t.api_requests
-
-    def log_of(*kinds: str) -> DataFrame:
-        return log.filter(F.col("kind").isin(*kinds)).select(*LOG_COLUMNS)
-
-    stage_kinds = {"bookings": ("book", "cancel"), "feedback": ("review", "moderate"),
-                   "catalogue": ("movie_update", "feature", "movie_delete")}
-    outcomes: list[DataFrame] = []
-    for kind, job in STAGES:
-        stage_dir = os.path.join(run_dir, kind)
-        t = t.replace(api_requests=log_of(*stage_kinds.get(kind, (kind,))))
-        if kind == "catalogue":
-            per_kind, tables = changes.catalogue_timeline(t)
-            for k, o in per_kind.items():
-                o = write_version(o, stage_dir, f"{k}_outcomes")
-                outcomes.append(o.select("request_id", F.lit(k).alias("kind"), "accepted", "reason"))
-            t = t.replace(**{name: write_version(df, stage_dir, name) for name, df in tables.items()})
-            continue
-        if kind == "feedback":
-            sub, mod, feedback = changes.reviews_with_moderation(t)
-            sub = write_version(sub, stage_dir, "review_outcomes")
-            mod = write_version(mod, stage_dir, "moderate_outcomes")
-            outcomes.append(sub.select("request_id", F.lit("review").alias("kind"), "accepted", "reason"))
-            outcomes.append(mod.select("request_id", F.lit("moderate").alias("kind"), "accepted", "reason"))
-            t = t.replace(feedback=write_version(feedback, stage_dir, "feedback"))
-            continue
-        if job is None:
-            ledger = Ledger(t, os.path.join(stage_dir, "ledger"), id_base(t.bookings))
-            booking_rows = booking_log(t.api_requests)
-            decided = ledger.apply(booking_rows, 0)
-            outcomes.append(decided.select(*OUTCOME_COLUMNS))
-            final = {name: write_version(df, stage_dir, name)
-                     for name, df in ledger.final_tables(booking_rows).items()}
-            t = t.replace(**final)
-            continue
-        result = job(t)
-        written = {name: write_version(df, stage_dir, name) for name, df in result.tables.items()
-                   if name != "generated_seats"}
-        o = write_version(result.outcomes, stage_dir, "outcomes")
-        outcomes.append(o.select("request_id", F.lit(kind).alias("kind"), "accepted", "reason"))
-        t = t.replace(**written)
+    original_log = t.api_requests
+    log = write_version(rq.classify(rq.distinct_log(original_log)), run_dir, "log", partition_by=["kind"])
+    outcomes: list[DataFrame] = [log.where("kind = 'unknown'").select(
+        "request_id", "kind", F.lit(False).alias("accepted"), F.lit("unknown_route").alias("reason"))]
+
+    def save_outcomes(kind: str, rows: DataFrame) -> DataFrame:
+        rows = write_version(rows, run_dir, f"{kind}_outcomes")
+        outcomes.append(rows.select("request_id", F.lit(kind).alias("kind"), "accepted", "reason"))
+        return rows
+
+    def save_tables(step: str, tables: dict[str, DataFrame]) -> Tables:
+        return t.replace(**{name: write_version(df, os.path.join(run_dir, step), name)
+                            for name, df in tables.items() if name != "generated_seats"})
+
+    def create(kind: str, job, id_column: str) -> DataFrame:
+        nonlocal t
+        result = job(t.replace(api_requests=log))
+        rows = save_outcomes(kind, result.outcomes)
+        t = save_tables(kind, result.tables)
+        return write_version(_born(log, rows, id_column), run_dir, f"{kind}_born")
+
+    users_born = create("register", changes.import_customers, "user_id")
+    early = _too_early_or_late(log.select("request_id", "ts", "user_id"), users_born, "user_id")
+    log = _without(log, early, "user_id", F.lit(None).cast("bigint"))
+    profiles = changes.update_profiles(t.replace(api_requests=log))
+    save_outcomes("profile", profiles.outcomes)
+    t = save_tables("profile", profiles.tables)
+
+    movies_born = create("movie_create", changes.import_movies, "movie_id")
+    screens_born = create("screen_create", changes.import_screens, "screen_id")
+
+    def hide(kind: str, field: str, lifetimes: DataFrame) -> DataFrame:
+        """Requests of a kind, naming no row where the one in `field` does not exist yet or any more."""
+        rows = log.where(F.col("kind") == kind)
+        named = rq.TYPED_REQUESTS[kind](rows).select("request_id", "ts", field)
+        return _without(rows, _too_early_or_late(named, lifetimes, field), "body", _naming_no_row(field))
+
+    # The shows there would be if no movie were deleted, to find the first booking of each movie.
+    new_shows = log.where("kind = 'showtime_create'")
+    on_screen = hide("showtime_create", "screen_id", screens_born)
+    log = log.where("kind != 'showtime_create'").unionByName(on_screen)
+    planned = changes.schedule_showtimes(t.replace(api_requests=hide("showtime_create", "movie_id", movies_born)))
+    planned_born = _born(new_shows, planned.outcomes, "showtime_id")
+    booked = write_version(_first_bookings(t.replace(**planned.tables), log, planned_born), run_dir, "first_bookings")
+
+    # Edits, pins and deletions, with a booking for every movie that had one before its first deletion request.
+    changed = ["movie_update", "movie_delete"]
+    named = log.where(F.col("kind").isin(changed)).select("request_id", "ts", F.col("target_id").alias("movie_id"))
+    early = _too_early_or_late(named, movies_born, "movie_id")
+    catalogue = _without(log.where(F.col("kind").isin(changed)), early, "target_id", F.lit(None).cast("bigint"))
+    catalogue = catalogue.unionByName(hide("feature", "movie_id", movies_born))
+    first_deletion = rq.movie_delete_requests(catalogue).groupBy("movie_id").agg(F.min(order_key()).alias("asked"))
+    kept = booked.join(first_deletion, "movie_id").where("booked < asked").select("showtime_id")
+    bookings = t.bookings.select("showtime_id").unionByName(kept)
+    per_kind, tables = changes.catalogue_timeline(t.replace(
+        api_requests=catalogue, bookings=bookings, showtimes=planned.tables["showtimes"]))
+    for kind, rows in per_kind.items():
+        per_kind[kind] = save_outcomes(kind, rows)
+    gone = write_version(_born(log, per_kind["movie_delete"], "movie_id").withColumnRenamed("born", "gone"),
+                         run_dir, "movies_gone")
+    movies = movies_born.join(gone, "movie_id", "full_outer")
+
+    # Shows, bookings and reviews still see deleted movies; requests after the deletion do not name them.
+    scheduled = changes.schedule_showtimes(t.replace(api_requests=hide("showtime_create", "movie_id", movies)))
+    shows_born = _born(new_shows, save_outcomes("showtime_create", scheduled.outcomes), "showtime_id")
+    t = save_tables("showtime_create", scheduled.tables)
+    shows = t.showtimes.select(F.col("id").alias("showtime_id"), "movie_id").join(gone, "movie_id", "left").join(
+        shows_born, "showtime_id", "left").where("born is not null or gone is not null").drop("movie_id")
+    shows = write_version(shows, run_dir, "show_lifetimes")
+    book = log.where("kind = 'book'")
+    named = clean_booking_requests(rq.book_requests(book)).select("request_id", "ts", "showtime_id")
+    book = _without(book, _too_early_or_late(named, shows, "showtime_id"), "body", _naming_no_row("showtime_id"))
+    requests = write_version(book.unionByName(log.where("kind = 'cancel'")), run_dir, "booking_requests")
+    ledger = Ledger(t, os.path.join(run_dir, "ledger"), id_base(t.bookings), by_time=True)
+    outcomes.append(ledger.apply(requests, 0).select("request_id", "kind", "accepted", "reason"))
+    t = save_tables("bookings", ledger.final_tables(requests))
+
+    moderated = log.where("kind = 'moderate'")
+    written = rq.review_requests(log).select((F.col("request_id") + id_base(t.feedback)).alias("target_id"), "movie_id")
+    reviews_gone = t.feedback.select(F.col("id").alias("target_id"), "movie_id").unionByName(written).join(
+        gone, "movie_id").drop("movie_id")
+    late = _too_early_or_late(moderated.select("request_id", "ts", "target_id"), reviews_gone, "target_id")
+    moderated = _without(moderated, late, "target_id", F.lit(None).cast("bigint"))
+    reviewed, decided, feedback = changes.reviews_with_moderation(
+        t.replace(api_requests=hide("review", "movie_id", movies).unionByName(moderated)))
+    save_outcomes("review", reviewed)
+    save_outcomes("moderate", decided)
+
+    tables["showtimes"] = t.showtimes.join(gone, "movie_id", "left_anti").select(t.showtimes.columns)
+    tables["feedback"] = feedback.join(gone, "movie_id", "left_anti").select(feedback.columns)
+    t = save_tables("final", tables)
+
     everything = outcomes[0]
-    for o in outcomes[1:]:
-        everything = everything.unionByName(o)
-    unknown = log.filter(F.col("kind") == "unknown").select(
-        "request_id", "kind", F.lit(False).alias("accepted"), F.lit("unknown_route").alias("reason"))
-    return everything.unionByName(unknown), t.replace(api_requests=full_log)
+    for rows in outcomes[1:]:
+        everything = everything.unionByName(rows)
+    return everything, t.replace(api_requests=original_log)
 
 
 def replay_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:

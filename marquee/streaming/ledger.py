@@ -49,9 +49,14 @@ _FOLD_SCHEMA = ("row_type string, request_id bigint, kind string, accepted boole
 
 
 class Ledger:
-    """Seat holds and booking states, stored as per-batch deltas under `root`."""
+    """Seat holds and booking states, stored as per-batch deltas under `root`.
 
-    def __init__(self, t: Tables, root: str, booking_base: int):
+    Requests of a batch are decided in request_id order, or with `by_time` in
+    (ts, request_id) order, which suits a whole log applied as one batch.
+    """
+
+    def __init__(self, t: Tables, root: str, booking_base: int, by_time: bool = False):
+        self.order = ["ts", "request_id"] if by_time else ["request_id"]
         self.t = t
         self.root = root
         self.spark: SparkSession = t.spark
@@ -162,7 +167,7 @@ class Ledger:
         states = self.booking_states(batch_id, cancel.select(F.col("target_id").alias("booking_id")))
         in_batch = book_rows.filter(F.col("pre_reason").isNull()).select(
             (F.lit(self.booking_base) + F.col("request_id")).alias("target"),
-            F.col("request_id").alias("maker"), F.col("showtime_id").alias("maker_show"))
+            F.struct(*self.order).alias("maker"), F.col("showtime_id").alias("maker_show"))
         customers = t.users.filter(F.col("role_id") == config.ROLE_CUSTOMER).select(
             F.col("id").alias("user_id"), F.lit(True).alias("is_customer"))
         c = (
@@ -172,7 +177,7 @@ class Ledger:
                   "target", "left")
             .join(in_batch, "target", "left")
         )
-        later_maker = F.col("maker").isNotNull() & (F.col("maker") < F.col("request_id"))
+        later_maker = F.col("maker").isNotNull() & (F.col("maker") < F.struct(*self.order))
         show = F.coalesce(F.col("known_show"), F.when(later_maker, F.col("maker_show")))
         cancel_rows = c.select(
             "request_id", F.lit("cancel").alias("kind"), "ts", "user_id", show.alias("showtime_id"),
@@ -210,7 +215,7 @@ class Ledger:
         ordered = (
             state_rows.unionByName(request_rows)
             .repartition(parts, "showtime_id")
-            .sortWithinPartitions("showtime_id", "phase", "request_id")
+            .sortWithinPartitions("showtime_id", "phase", *self.order)
         )
         decided = ordered.mapInPandas(_folder(self.booking_base), _FOLD_SCHEMA)
         decided = self._save(decided, "decided", batch_id)
