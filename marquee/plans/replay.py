@@ -101,8 +101,11 @@ def replay(t: Tables, run_dir: str) -> tuple[DataFrame, Tables]:
         t = save_tables(kind, result.tables)
         return write_version(_born(log, rows, id_column), run_dir, f"{kind}_born")
 
+    def hidden(step: str, named: DataFrame, lifetimes: DataFrame, id_column: str) -> DataFrame:
+        return write_version(_too_early_or_late(named, lifetimes, id_column), run_dir, f"{step}_hidden")
+
     users_born = create("register", changes.import_customers, "user_id")
-    early = _too_early_or_late(log.select("request_id", "ts", "user_id"), users_born, "user_id")
+    early = hidden("users", log.select("request_id", "ts", "user_id"), users_born, "user_id")
     log = _without(log, early, "user_id", F.lit(None).cast("bigint"))
     profiles = changes.update_profiles(t.replace(api_requests=log))
     save_outcomes("profile", profiles.outcomes)
@@ -111,39 +114,44 @@ def replay(t: Tables, run_dir: str) -> tuple[DataFrame, Tables]:
     movies_born = create("movie_create", changes.import_movies, "movie_id")
     screens_born = create("screen_create", changes.import_screens, "screen_id")
 
-    def hide(kind: str, field: str, lifetimes: DataFrame) -> DataFrame:
+    def hide(kind: str, field: str, lifetimes: DataFrame, step: str = "") -> DataFrame:
         """Requests of a kind, naming no row where the one in `field` does not exist yet or any more."""
         rows = log.where(F.col("kind") == kind)
         named = rq.TYPED_REQUESTS[kind](rows).select("request_id", "ts", field)
-        return _without(rows, _too_early_or_late(named, lifetimes, field), "body", _naming_no_row(field))
+        outside = hidden(f"{kind}_{step or field}", named, lifetimes, field)
+        return _without(rows, outside, "body", _naming_no_row(field))
 
     # The shows there would be if no movie were deleted, to find the first booking of each movie.
     new_shows = log.where("kind = 'showtime_create'")
     on_screen = hide("showtime_create", "screen_id", screens_born)
     log = log.where("kind != 'showtime_create'").unionByName(on_screen)
     planned = changes.schedule_showtimes(t.replace(api_requests=hide("showtime_create", "movie_id", movies_born)))
-    planned_born = _born(new_shows, planned.outcomes, "showtime_id")
-    booked = write_version(_first_bookings(t.replace(**planned.tables), log, planned_born), run_dir, "first_bookings")
+    planned_shows = write_version(planned.tables["showtimes"], run_dir, "planned_shows")
+    planned_born = write_version(_born(new_shows, planned.outcomes, "showtime_id"), run_dir, "planned_born")
+    booked = _first_bookings(t.replace(showtimes=planned_shows), log, planned_born)
+    booked = write_version(booked, run_dir, "first_bookings")
 
     # Edits, pins and deletions, with a booking for every movie that had one before its first deletion request.
     changed = ["movie_update", "movie_delete"]
     named = log.where(F.col("kind").isin(changed)).select("request_id", "ts", F.col("target_id").alias("movie_id"))
-    early = _too_early_or_late(named, movies_born, "movie_id")
+    early = hidden("changes", named, movies_born, "movie_id")
     catalogue = _without(log.where(F.col("kind").isin(changed)), early, "target_id", F.lit(None).cast("bigint"))
     catalogue = catalogue.unionByName(hide("feature", "movie_id", movies_born))
     first_deletion = rq.movie_delete_requests(catalogue).groupBy("movie_id").agg(F.min(order_key()).alias("asked"))
     kept = booked.join(first_deletion, "movie_id").where("booked < asked").select("showtime_id")
     bookings = t.bookings.select("showtime_id").unionByName(kept)
+    catalogue = write_version(catalogue, run_dir, "catalogue_requests")
     per_kind, tables = changes.catalogue_timeline(t.replace(
-        api_requests=catalogue, bookings=bookings, showtimes=planned.tables["showtimes"]))
+        api_requests=catalogue, bookings=bookings, showtimes=planned_shows))
     for kind, rows in per_kind.items():
         per_kind[kind] = save_outcomes(kind, rows)
     gone = write_version(_born(log, per_kind["movie_delete"], "movie_id").withColumnRenamed("born", "gone"),
                          run_dir, "movies_gone")
-    movies = movies_born.join(gone, "movie_id", "full_outer")
+    movies = write_version(movies_born.join(gone, "movie_id", "full_outer"), run_dir, "movie_lifetimes")
 
     # Shows, bookings and reviews still see deleted movies; requests after the deletion do not name them.
-    scheduled = changes.schedule_showtimes(t.replace(api_requests=hide("showtime_create", "movie_id", movies)))
+    proposed = hide("showtime_create", "movie_id", movies, "deleted")
+    scheduled = changes.schedule_showtimes(t.replace(api_requests=proposed))
     shows_born = _born(new_shows, save_outcomes("showtime_create", scheduled.outcomes), "showtime_id")
     t = save_tables("showtime_create", scheduled.tables)
     shows = t.showtimes.select(F.col("id").alias("showtime_id"), "movie_id").join(gone, "movie_id", "left").join(
@@ -151,7 +159,7 @@ def replay(t: Tables, run_dir: str) -> tuple[DataFrame, Tables]:
     shows = write_version(shows, run_dir, "show_lifetimes")
     book = log.where("kind = 'book'")
     named = clean_booking_requests(rq.book_requests(book)).select("request_id", "ts", "showtime_id")
-    book = _without(book, _too_early_or_late(named, shows, "showtime_id"), "body", _naming_no_row("showtime_id"))
+    book = _without(book, hidden("book", named, shows, "showtime_id"), "body", _naming_no_row("showtime_id"))
     requests = write_version(book.unionByName(log.where("kind = 'cancel'")), run_dir, "booking_requests")
     ledger = Ledger(t, os.path.join(run_dir, "ledger"), id_base(t.bookings), by_time=True)
     outcomes.append(ledger.apply(requests, 0).select("request_id", "kind", "accepted", "reason"))
@@ -161,7 +169,7 @@ def replay(t: Tables, run_dir: str) -> tuple[DataFrame, Tables]:
     written = rq.review_requests(log).select((F.col("request_id") + id_base(t.feedback)).alias("target_id"), "movie_id")
     reviews_gone = t.feedback.select(F.col("id").alias("target_id"), "movie_id").unionByName(written).join(
         gone, "movie_id").drop("movie_id")
-    late = _too_early_or_late(moderated.select("request_id", "ts", "target_id"), reviews_gone, "target_id")
+    late = hidden("moderate", moderated.select("request_id", "ts", "target_id"), reviews_gone, "target_id")
     moderated = _without(moderated, late, "target_id", F.lit(None).cast("bigint"))
     reviewed, decided, feedback = changes.reviews_with_moderation(
         t.replace(api_requests=hide("review", "movie_id", movies).unionByName(moderated)))
