@@ -16,7 +16,8 @@ ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*
 ACCESS_ID = r"AKIA[A-Z0-9]+"
 HEX_RUN = r"[0-9a-f]{16,}"
 _BREAK = r"\n[\x20\t\r]*\n"
-_KEY = r"(?<![A-Za-z0-9/+=_.-])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=_.-])"
+# A key may follow the '=' of a setting and end a sentence.
+_KEY = r"(?<![A-Za-z0-9/+_.-])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+_-])"
 _ENDPOINT = r"""https?://[^\s"'<>]+"""
 # In the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "key", "endpoint"]
@@ -48,21 +49,33 @@ def _matches(text: Column, pattern: str, rank: Callable[[Column], Column]) -> Co
 
 
 def _weak_parts(text: Column) -> Column:
-    """Keys and endpoints whose complements stand in the same paragraph."""
-    def rank(match: Column) -> Column:
-        mixed = match.rlike("[A-Z]") & match.rlike("[a-z]") & match.rlike("[0-9]")
-        return (F.when(match.startswith("AKIA") & (F.length(match) >= 18), 1).when(match.startswith("http"), 4)
-                .when(match.rlike(f"^{_KEY}$") & mixed, 3))
+    """Keys and endpoints whose complements stand in the same paragraph.
 
-    def scopes(parts: Column, kind: int) -> Column:
-        return F.array_distinct(F.transform(F.filter(parts, lambda p: p["rank"] == kind), lambda p: p["scope"]))
+    Each kind is looked for by itself, as an address may hold an access identifier or a key.
+    """
+    def parts(pattern: str, rank: Callable[[Column], Column]) -> Column:
+        return _matches(text, f"{_BREAK}|{pattern}", rank)
+
+    def mixed(match: Column) -> Column:
+        return match.rlike("[A-Z]") & match.rlike("[a-z]") & match.rlike("[0-9]")
+
+    def scopes(spans: Column) -> Column:
+        return F.array_distinct(F.transform(spans, lambda p: p["scope"]))
+
+    def linked(found: Column) -> Column:
+        return F.filter(found["weak"], lambda p: F.array_contains(found["both"], p["scope"]))
 
-    def linked(parts: Column) -> Column:
-        both = F.array_intersect(scopes(parts, 1), scopes(parts, 3))
-        return F.filter(parts, lambda p: (p["rank"] != 1) & F.array_contains(both, p["scope"]))
+    def joined(found: Column) -> Column:
+        return F.struct(F.concat(found["keys"], found["endpoints"]).alias("weak"),
+                        F.array_intersect(scopes(found["ids"]), scopes(found["keys"])).alias("both"))
 
-    parts = _matches(text, "|".join([_BREAK, ACCESS_ID, _ENDPOINT, _KEY]), rank)
-    return F.when(text.rlike(r"AKIA[A-Z0-9]{14}"), linked(parts)).otherwise(F.array().cast(_SPANS))
+    # An array of one, so that the texts are searched once and not for every part.
+    found = F.array(F.struct(
+        parts(ACCESS_ID, lambda m: F.when(m.startswith("AKIA") & (F.length(m) >= 18), 1)).alias("ids"),
+        parts(_KEY, lambda m: F.when(mixed(m), 3)).alias("keys"),
+        parts(_ENDPOINT, lambda m: F.when(m.startswith("http"), 4)).alias("endpoints")))
+    return F.when(text.rlike(r"AKIA[A-Z0-9]{14}"), F.flatten(F.transform(F.transform(found, joined), linked))) \
+        .otherwise(F.array().cast(_SPANS))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -183,6 +183,18 @@ def test_secrets_and_their_masks(spark):
     assert masked[3:] == texts[3:]
 
 
+def test_keys_in_settings_and_beside_addresses_with_an_access_id(spark):
+    access, key = "AKIA" + "Q7" * 8, "aB3/" * 10  # made up for this test
+    texts = [f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}", f"https://a.b/c?AWSAccessKeyId={access} takes {key}.",
+             f"https://a.b/?id={access}&key={key}=", f"{access}\n\nKEY={key}", f"{access} {key}x {key}_ -{key}"]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), DOCS)).orderBy("doc_id").collect()
+    assert [[(s.kind, r.text[s.start:s.end]) for s in r.secrets] for r in found] == [
+        [("access", access), ("key", key)],
+        [("endpoint", texts[1].split()[0]), ("access", access), ("key", key)],
+        [("endpoint", texts[2]), ("access", access), ("key", key)],
+        [("access", access)], [("access", access)]]
+
+
 def test_url_rules(spark):
     urls = ["http://Example.COM/en/1", "http://www.example.com/en/", "http://a.com", "ftp://notexample.net/fr/x?y#z",
             "http://ads-x.org/1", "http://good.org/login?next=1", "http://good.org/loginpage", "no address", None, ""]
