@@ -46,14 +46,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id.
+    """One document of each group of near duplicates: the one with the smallest doc_id, no doc_id being smallest.
 
-    Of rows with the same doc_id one stays. Rows without a doc_id cannot be told apart and all stay.
+    Every row counts as a document of its own, also where several have the same doc_id or none. The rows are
+    saved with their numbers first, so that each keeps its number however often it is read.
     """
-    groups = near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    numbered = write_version(_packed(docs).withColumn("row", F.monotonically_increasing_id()),
+                             new_run_dir(spark, "numbered-documents"), "documents")
+    groups = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "text"), SHINGLE_WORDS, MAX_BITS)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    kept = numbered.join(first, "row", "left_semi")
+    return kept.select(*_unpacked(kept, docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

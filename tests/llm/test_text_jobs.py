@@ -244,3 +244,10 @@ def test_pipeline_stages_keep_columns_and_cope_with_odd_rows(spark, docs, empty,
             assert {r.n_words for r in clashing.select("n_words").collect()} == {2}
     kept = {r.doc_id for r in clashing.collect()}
     assert 2 in kept and 7 not in kept and None in kept and clashing.where("not intact").count() == 0
+
+
+def test_near_duplicates_go_whatever_their_ids(spark, tmp_path):
+    a, b, c, d = (prose(i, 80) for i in range(40, 44))
+    rows = [(1, a), (1, b), (1, b), (2, a), (3, c), (None, d), (None, d), (None, c)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (None, c), (None, d)])
