@@ -1,11 +1,13 @@
-"""A text quality classifier: averaged subword embeddings and a softmax, trained by gradient descent."""
+"""A text quality classifier: averaged embeddings of words, subwords and word pairs, and a softmax.
+
+It is trained by gradient descent.
+"""
 
 from __future__ import annotations
 
 import math
 import zlib
 from dataclasses import dataclass
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ TRAINING_ROWS = 3000   # labelled documents used for training, at most
 KNOWN_WORDS = 400_000  # words whose scores a worker keeps
 BLANKS = 20            # features without weight added to every text, so that a few words decide little
 REPEAT = zlib.crc32(b"<word repeated>") % BUCKETS
+PAIR = np.uint64(116_049_371)  # tells the first word of a bigram from the second
 
 
 def word_features(word: str) -> list[int]:
@@ -27,9 +30,15 @@ def word_features(word: str) -> list[int]:
     return [zlib.crc32(marked) % BUCKETS] + [zlib.crc32(marked[i:i + 3]) % BUCKETS for i in range(len(marked) - 2)]
 
 
-def repeats(words: list[str]) -> int:
-    """How often a word follows itself; as a word bigram, each of these is the same feature."""
-    return sum(map(eq, words, words[1:]))
+def word_hash(word: str) -> int:
+    return zlib.crc32(f"<{word}>".encode())
+
+
+def pair_features(hashes: np.ndarray) -> np.ndarray:
+    """Buckets of all word bigrams of a text, from its words' hashes, and REPEAT for each word that follows itself."""
+    first, second = hashes[:-1].astype(np.uint64), hashes[1:].astype(np.uint64)
+    pairs = (first * PAIR + second) % np.uint64(BUCKETS)
+    return np.concatenate([pairs.astype(np.int32), np.full(np.count_nonzero(first == second), REPEAT, np.int32)])
 
 
 @dataclass(frozen=True)
@@ -68,17 +77,19 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], dim: int = 8, epoc
 
 
 class _WordScores(dict):
-    """Sum of weights and number of features of each word, worked out once."""
+    """Sum of weights, number of features and hash of each word, worked out once."""
+
+    ROW = np.dtype([("value", np.float64), ("features", np.int64), ("hash", np.uint32)])
 
     def __init__(self, weights: list[float]):
         super().__init__()
-        self.weights = weights
+        self.weights, self.table = weights, np.array(weights)
 
-    def __missing__(self, word: str) -> tuple[float, int]:
+    def __missing__(self, word: str) -> tuple[float, int, int]:
         if len(self) > KNOWN_WORDS:
             self.clear()
         features = word_features(word)
-        self[word] = found = (sum(map(self.weights.__getitem__, features)), len(features))
+        self[word] = found = (sum(map(self.weights.__getitem__, features)), len(features), word_hash(word))
         return found
 
 
@@ -90,14 +101,11 @@ def add_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     known: list[_WordScores] = []
 
     def score(text: str) -> float:
-        total, features, scores = 0.0, 0, known[0]
         words = text.split()
-        for word in words:
-            value, count = scores[word]
-            total += value
-            features += count
-        again = repeats(words)
-        logit = model.bias + (total + again * model.weights[REPEAT]) / (features + again + BLANKS)
+        found = np.fromiter(map(known[0].__getitem__, words), _WordScores.ROW, len(words))
+        pairs = pair_features(found["hash"])
+        total = found["value"].sum() + known[0].table[pairs].sum()
+        logit = model.bias + total / (found["features"].sum() + len(pairs) + BLANKS)
         return 1 / (1 + math.exp(-max(-700.0, min(700.0, logit))))
 
     def scores(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -124,7 +132,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
     def features(batch: pa.RecordBatch) -> list[pa.Array]:
         split = [t.split() for t in texts_of(batch)]
-        found = [np.unique(np.array([f for w in words for f in word_features(w)] + [REPEAT] * repeats(words), np.int32),
+        found = [np.unique(np.concatenate([np.array([f for w in words for f in word_features(w)], np.int32),
+                                           pair_features(np.array([word_hash(w) for w in words], np.uint32))]),
                            return_counts=True) for words in split]
         lengths = np.array([len(f) for f, _ in found])
         return [lists_of(np.concatenate([f[k] for f in found]).astype(np.int32), lengths) for k in (0, 1)]

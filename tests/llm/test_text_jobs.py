@@ -230,6 +230,14 @@ def test_quality_on_held_out_documents(spark, empty):
     assert classify_quality(empty, labels).count() == 0
 
 
+def test_quality_learns_from_the_order_of_words(spark):
+    orders = WORDS[::-1], WORDS
+    rows = [(i, " ".join((orders[i % 2] * 9)[i % 11:i % 11 + 4 * len(WORDS)])) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id bigint, quality int")
+    found = classify_quality(spark.createDataFrame(rows, DOCS), labels).where(held_out(F.col("doc_id"))).collect()
+    assert np.mean([r.predicted == r.doc_id % 2 for r in found]) > 0.95
+
+
 def test_pipeline_stages_keep_columns_and_cope_with_odd_rows(spark, docs, empty, tmp_path):
     clashing = docs.select("*", *(F.lit(i).alias(c) for i, c in enumerate(["score", "secrets", "n_words", "token_ids"])))
     clashing = clashing.union(clashing.where("doc_id in (2, 20)")).union(
