@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import new_run_dir
@@ -29,8 +31,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         .withColumn("_at", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
     )
     ranged = write_version(ranged, new_run_dir(spark, "positions"), "ranged")
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    sizes = sorted(ranged.groupBy("_part").count().collect())
+    before = accumulate((size for _, size in sizes), initial=0)
+    offsets = spark.createDataFrame([(part, b) for (part, _), b in zip(sizes, before)], "_part int, _before bigint")
     placed = ranged.join(F.broadcast(offsets), "_part")
     return placed.withColumn(name, F.col("_before") + F.col("_at") + 1).drop("_part", "_at", "_before")
