@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import add_columns
 from marquee.llm.bpe import Spelling, decode_ids, default_ranks_path, encode_bpe, id_arrays, read_ranks
 from marquee.llm.decontaminate import find_benchmark, hit_words
+from marquee.llm.merkle import fold_proof, prove_rows, row_digest
 from marquee.llm.quality import classify_quality, held_out
 from marquee.llm.repeats import remove_repeats
 from marquee.llm.secrets import find_secrets
@@ -129,3 +130,23 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 35 words or more that stand anywhere else."""
     kept = remove_repeats(_read(spark, tables_dir, "documents", "doc_id", "text"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The proof of every document in a tree of hashes, tried on documents of which some were tampered with.
+
+    About a seventh of the documents pretend to be one character longer than they are; their proofs must fail.
+    """
+    docs = _read(spark, tables_dir, "documents", "doc_id", "source", "lang", "n_chars", "text")
+
+    def leaf(n_chars: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                         F.when(tampered, leaf(F.col("n_chars") + 1)).alias("tampered"))
+    proved = prove_rows(leaves, tree="lang", order="doc_id").withColumn(
+        "folded_root", fold_proof(F.coalesce("tampered", "leaf"), F.col("proof")))
+    siblings = F.transform("proof", lambda s: F.coalesce(s["left"], s["right"], F.lit("")))
+    return proved.select("doc_id", "leaf", "subroot", "root", _joined(siblings, "").alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
