@@ -13,6 +13,7 @@ from marquee.llm.batches import add_columns
 from marquee.llm.bpe import Spelling, decode_ids, default_ranks_path, encode_bpe, id_arrays, read_ranks
 from marquee.llm.decontaminate import find_benchmark, hit_words
 from marquee.llm.merkle import fold_proof, prove_rows, row_digest
+from marquee.llm.prefix_trie import conversation_turns, prefix_trie
 from marquee.llm.quality import classify_quality, held_out
 from marquee.llm.repeats import remove_repeats
 from marquee.llm.secrets import find_secrets
@@ -150,3 +151,25 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     siblings = F.transform("proof", lambda s: F.coalesce(s["left"], s["right"], F.lit("")))
     return proved.select("doc_id", "leaf", "subroot", "root", _joined(siblings, "").alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+BRANCHES = 5    # conversations that begin with the same turns
+BRANCH_AT = 9   # fewer turns than this are taken over
+
+
+def shared_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much text conversations share when several branch off from the same first turns.
+
+    Of every five conversations, the later ones take over up to eight turns from the first before they go on with
+    their own, as in trees of answers to one prompt.
+    """
+    own = conversation_turns(_read(spark, tables_dir, "conversations", "conv_id", "turn", "role", "text"))
+    firsts = own.select(F.col("conv_id").alias("first_id"), F.slice("turns", 1, BRANCH_AT - 1).alias("first_turns"))
+    taken = (F.crc32(F.col("conv_id").cast("string")) % BRANCH_AT).cast("int")
+    both = own.join(firsts, F.col("conv_id") - F.col("conv_id") % BRANCHES == F.col("first_id"), "left")
+    branched = both.select("conv_id", F.concat(
+        F.coalesce(F.slice("first_turns", 1, taken), F.slice("turns", 1, 0)),
+        F.slice("turns", taken + 1, F.greatest(F.size("turns"), F.lit(1)))).alias("turns"))
+    nodes = prefix_trie(branched).withColumnRenamed("saved", "saved_tokens")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                        "ends_sha256")
