@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import add_columns
 from marquee.llm.bpe import Spelling, decode_ids, default_ranks_path, encode_bpe, id_arrays, read_ranks
 from marquee.llm.decontaminate import find_benchmark, hit_words
+from marquee.llm.language_model import add_text_scores, learn_language_model
 from marquee.llm.merkle import fold_proof, prove_rows, row_digest
 from marquee.llm.prefix_trie import conversation_turns, prefix_trie
 from marquee.llm.quality import classify_quality, held_out
@@ -173,3 +174,13 @@ def shared_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes = prefix_trie(branched).withColumnRenamed("saved", "saved_tokens")
     return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
                         "ends_sha256")
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a language model finds every document, learnt from all but a seventh of them."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text").withColumn("held_out", held)
+    model = learn_language_model(docs.where("not held_out"))
+    return add_text_scores(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score")
