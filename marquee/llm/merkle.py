@@ -25,6 +25,7 @@ from marquee.session import new_run_dir
 from marquee.sources.sinks import write_version
 
 BLOCK_LEVELS = 10  # a block has 2 ** BLOCK_LEVELS leaves
+FEW_TREES = 10_000  # up to so many trees, what is known of each is sent to all rows instead of the other way round
 STEPS = "array<struct<left string, right string>>"
 
 
@@ -150,7 +151,11 @@ def prove_rows(rows: DataFrame, tree: str, order: str, digest: str = "leaf") ->
     trees = placed.groupBy("name").agg(F.min("position").alias("tree"), F.count("*").alias("size"))
     trees = write_version(with_global_position(trees, [F.asc("tree")], "rank"), run, "trees")
     most, n_trees = trees.agg(F.max("size"), F.count("*")).first()
-    leaves = placed.join(trees, placed["name"].eqNullSafe(trees["name"])).select(
+
+    def of_trees(known: DataFrame) -> DataFrame:
+        return F.broadcast(known) if n_trees <= FEW_TREES else known
+
+    leaves = placed.join(of_trees(trees), placed["name"].eqNullSafe(trees["name"])).select(
         "row", "tree", (F.col("position") - F.col("tree")).alias("place"), "size", "digest")
     proved = write_version(_prove(leaves, most or 0, run, "rows"), run, "proofs")
     subroots = proved.groupBy("tree").agg(F.first("root").alias("digest")).join(trees, "tree").select(
@@ -158,5 +163,5 @@ def prove_rows(rows: DataFrame, tree: str, order: str, digest: str = "leaf") ->
         F.lit(n_trees).cast("bigint").alias("size"), "digest")
     top = _prove(subroots, n_trees, run, "trees").select(
         F.col("row.tree").alias("tree"), F.col("root").alias("top"), F.col("proof").alias("rest"))
-    return proved.join(top, "tree").select("row.*", F.col("root").alias("subroot"), F.col("top").alias("root"),
+    return proved.join(of_trees(top), "tree").select("row.*", F.col("root").alias("subroot"), F.col("top").alias("root"),
                                            F.concat("proof", "rest").alias("proof"))
