@@ -9,18 +9,18 @@ requester per seat wins" is wrong.
 The one-at-a-time rule is evaluated in parallel rounds, with no per-show
 collection and no sequential loop over requests:
 
-* A request naming a seat that is already sold can never be admitted
-  (stored sales are never released here): it is rejected first, by a join.
+* A request naming a seat that is already sold, and not given back before the
+  request comes, can never be admitted: it is rejected first, by a join.
 * In each round, every undecided request that is the earliest undecided
   request for *every* one of its seats is accepted. Nothing earlier can
   still take those seats: earlier requests are either rejected (they hold
   nothing) or accepted (and then this one would already have been rejected).
 * Every undecided request sharing a seat with a newly accepted one is then
-  rejected: the accepted one is earlier, since it headed all its seats.
+  rejected, unless that one gives its seats back first. When a booking would be
+  cancelled is known before it is decided, since no cancellation depends on seats.
 
 Each round accepts at least the earliest undecided request of every show, so
-the rounds end after as many as a screen has seats; in practice almost all
-requests are settled in the first two. The per-seat "earliest" is a hash
+the rounds end; in practice almost all requests are settled in the first two. The per-seat "earliest" is a hash
 aggregate with a map-side partial step, so a hot show or seat is pre-combined
 before the shuffle. A round's undecided set is written to the shared folder,
 which bounds the lineage.
@@ -41,48 +41,52 @@ from marquee.sources import requests as rq
 from marquee.sources.tables import Tables, table_schema
 
 
-def _pairs(requests: DataFrame) -> DataFrame:
-    """One row per (request, seat) with the request's ordering key."""
-    return requests.select(
-        "request_id", "showtime_id", order_key().alias("ord"), F.explode("seat_ids").alias("seat_id"))
-
-
-def admit_seats(requests: DataFrame, sold: DataFrame, work_dir: str) -> DataFrame:
+def admit_seats(requests: DataFrame, sold: DataFrame, work_dir: str, order: Column | None = None) -> DataFrame:
     """Decide seat admission for eligible requests.
 
     requests: request_id, ts, showtime_id, seat_ids (distinct, non-empty).
     sold: showtime_id, seat_id pairs already sold.
+    Both may have free_at: the order key of the cancellation that gives the
+    seats back, null if none does. `order` is (ts, request_id) if not given.
     Returns request_id, showtime_id, accepted.
     """
-    base = requests.select("request_id", "ts", "showtime_id", "seat_ids")
-    blocked = _pairs(base).join(sold.select("showtime_id", "seat_id").dropDuplicates(), ["showtime_id", "seat_id"],
-                                "left_semi").select("request_id").distinct()
+    def free_at(df: DataFrame) -> Column:
+        return (F.col("free_at") if "free_at" in df.columns else F.lit(None).cast(key)).alias("free_at")
+
+    seat = ["showtime_id", "seat_id"]
+    keyed = requests.withColumn("ord", order_key() if order is None else order)
+    key = keyed.schema["ord"].dataType
+    pairs = keyed.select("request_id", "showtime_id", "ord", free_at(requests), F.explode("seat_ids").alias("seat_id"))
+    base = requests.select("request_id", "showtime_id")
+
+    def overlapping(later: DataFrame, holders: DataFrame) -> DataFrame:
+        """request_id of the requests for a seat that someone holds when they come."""
+        holders = holders.select(*seat, F.col("free_at").alias("until"))
+        return later.join(holders, seat).where("until is null or ord < until").select("request_id").distinct()
+
+    blocked = overlapping(pairs, sold.select(*seat, free_at(sold)).distinct())
     step = _save(blocked.withColumn("accepted", F.lit(False)), work_dir, "steps/round=0")
-    live = _save(_pairs(base.join(step, "request_id", "left_anti")), work_dir, "open-0")
+    live = _save(pairs.join(step, "request_id", "left_anti"), work_dir, "open-0")
 
     round_no = 0
     while not live.isEmpty():
         round_no += 1
-        head = live.groupBy("showtime_id", "seat_id").agg(F.min("ord").alias("head"))
+        head = live.groupBy(*seat).agg(F.min("ord").alias("head"))
         ready = (
-            live.join(head, ["showtime_id", "seat_id"])
+            live.join(head, seat)
             .groupBy("request_id")
             .agg(F.min((F.col("ord") == F.col("head")).cast("int")).alias("all_head"))
             .filter(F.col("all_head") == 1)
             .select("request_id")
         )
-        won = live.join(ready, "request_id", "left_semi").select("showtime_id", "seat_id")
-        lost = (
-            live.join(ready, "request_id", "left_anti")
-            .join(won, ["showtime_id", "seat_id"], "left_semi")
-            .select("request_id").distinct()
-        )
+        won = live.join(ready, "request_id", "left_semi")
+        lost = overlapping(live.join(ready, "request_id", "left_anti"), won)
         step = ready.withColumn("accepted", F.lit(True)).unionByName(lost.withColumn("accepted", F.lit(False)))
         step = _save(step, work_dir, f"steps/round={round_no}")
         live = _save(live.join(step, "request_id", "left_anti"), work_dir, f"open-{round_no}")
 
     decided = requests.sparkSession.read.schema(step.schema).parquet(os.path.join(work_dir, "steps"))
-    return base.select("request_id", "showtime_id").join(decided.select("request_id", "accepted"), "request_id")
+    return base.join(decided.select("request_id", "accepted"), "request_id")
 
 
 def admission(t: Tables, work_dir: str) -> DataFrame:
@@ -225,14 +229,17 @@ def cancel_bookings(t: Tables) -> ChangeResult:
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     outcomes = r.select("request_id", "booking_id", "accepted", "reason")
     done = r.filter("accepted").select("booking_id", F.col("ts").alias("cancel_ts"))
-    bookings = t.bookings.join(done.withColumnRenamed("booking_id", "id"), "id", "left").select(
-        "id", "user_id", "showtime_id", "reference", "total_amount",
-        F.when(F.col("cancel_ts").isNotNull(), F.lit("cancelled")).otherwise(F.col("status")).alias("status"),
-        "created_at", F.coalesce("cancel_ts", "cancelled_at").alias("cancelled_at"))
-    items = t.booking_items.join(done, "booking_id", "left_anti")
-    payments = t.payments.join(done, "booking_id", "left").withColumn(
-        "status", F.when(F.col("cancel_ts").isNotNull(), F.lit("refunded")).otherwise(F.col("status"))
-    ).drop("cancel_ts")
-    return ChangeResult(outcomes, {
-        "bookings": _table(bookings, "bookings"), "booking_items": items, "payments": _table(payments, "payments"),
-    })
+    return ChangeResult(outcomes, cancelled_tables(
+        {"bookings": t.bookings, "booking_items": t.booking_items, "payments": t.payments}, done))
+
+
+def cancelled_tables(tables: dict[str, DataFrame], done: DataFrame) -> dict[str, DataFrame]:
+    """bookings, booking_items and payments after the cancellations in `done` (booking_id, cancel_ts)."""
+    cancelled = F.col("cancel_ts").isNotNull()
+    bookings = tables["bookings"].join(done.withColumnRenamed("booking_id", "id"), "id", "left").withColumn(
+        "status", F.when(cancelled, F.lit("cancelled")).otherwise(F.col("status"))).withColumn(
+        "cancelled_at", F.coalesce("cancel_ts", "cancelled_at"))
+    payments = tables["payments"].join(done, "booking_id", "left").withColumn(
+        "status", F.when(cancelled, F.lit("refunded")).otherwise(F.col("status")))
+    return {"bookings": _table(bookings, "bookings"), "payments": _table(payments, "payments"),
+            "booking_items": tables["booking_items"].join(done, "booking_id", "left_anti")}

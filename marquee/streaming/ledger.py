@@ -5,75 +5,62 @@ against the state every earlier decision left: a booking is admitted when
 none of its seats is held, a cancellation frees its booking's seats for
 later requests, and no decision is ever revised.
 
-Shows are independent, so one batch of requests is decided per show: a
-cancellation goes to the show of the booking it names (stored, admitted in
-an earlier batch, or admitted earlier in the same batch). Checks that need
-no seat state (caller role, form rules, show availability, seat validity,
-ownership of a stored booking) are joins done before the per-show step.
-
-The per-show step is a pandas function over the batch's requests
-of that show and the show's live seat holds (at most 780 seats). Requests
-stream through it, so a whole log can be one batch.
-
-State lives in files under a ledger folder, as per-batch deltas:
-`holds/batch=N` (seats taken, or released by booking), `bookings/batch=N`
-(bookings created or cancelled) and `outcomes/batch=N`. A batch rewrites
-only its own folders, so re-running a batch after a failure is idempotent,
-and the state before batch N is the stored tables plus all deltas of
-earlier batches.
+No request is worked on one by one, though. A cancellation needs an existing
+booking of the caller and enough time before the show, but never a free seat. So
+each booking's first valid cancellation is known before any seat is dealt out,
+also for bookings that are still to be decided. Seat admission then runs in
+rounds over the queue of every seat, in which a cancelled booking holds its
+seats only until its cancellation (see `marquee.operators.bookings`).
+
+State lives in files under a ledger folder, as deltas of each batch: `holds`
+(seats taken, and bookings that gave theirs back) by show date, and `bookings`
+(created or cancelled) by blocks of ids. A batch reads only the dates and blocks
+that it touches. Deltas of MERGED batches are merged into one piece, as many
+such pieces into a larger one, and so on, so that the pieces to read stay few.
+A batch writes only its own folders, and re-running it after a failure writes
+the same again; the state before batch N is the stored tables plus all deltas
+of earlier batches.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from marquee import config
 from marquee.functions.money import show_start
-from marquee.operators.bookings import post_bookings
-from marquee.operators.validation import clean_booking_requests, eligibility
+from marquee.operators.bookings import admit_seats, cancelled_tables, post_bookings, posted_tables
+from marquee.operators.validation import clean_booking_requests, customer_ids, eligibility, first_reason
+from marquee.session import new_run_dir
 from marquee.sources import requests as rq
 from marquee.sources.sinks import read_batches
 from marquee.sources.tables import Tables
 
-# Stored bookings are seeded in partitions of 2^20 consecutive ids.
-ID_BLOCK_BITS = 20
+ID_BLOCK_BITS = 20  # bookings are stored in partitions of 2^20 consecutive ids
+MERGED = 8          # pieces of deltas that are merged into one
 
-OUTCOME_SCHEMA = ("request_id bigint, kind string, accepted boolean, reason string, booking_id bigint")
-_FOLD_SCHEMA = ("row_type string, request_id bigint, kind string, accepted boolean, reason string, "
-                "booking_id bigint, showtime_id bigint, seat_id bigint, user_id bigint")
+OUTCOME_SCHEMA = "request_id bigint, kind string, accepted boolean, reason string, booking_id bigint"
+HOLDS = "showtime_id bigint, booking_id bigint, seat_id bigint, show_date date"  # without a seat: all given back
+BOOKINGS = "booking_id bigint, showtime_id bigint, user_id bigint, live boolean, seq bigint, id_block bigint"
+_STATE = {"holds": (HOLDS, "show_date"), "bookings": (BOOKINGS, "id_block")}
 
 
 class Ledger:
-    """Seat holds and booking states, stored as per-batch deltas under `root`.
+    """Seat holds and booking states, stored as deltas under `root`.
 
     Requests of a batch are decided in request_id order, or with `by_time` in
     (ts, request_id) order, which suits a whole log applied as one batch.
     """
 
     def __init__(self, t: Tables, root: str, booking_base: int, by_time: bool = False):
-        self.order = ["ts", "request_id"] if by_time else ["request_id"]
+        self.order = F.struct(*(["ts", "request_id"] if by_time else ["request_id"]))
         self.t = t
         self.root = root
         self.spark: SparkSession = t.spark
         self.booking_base = booking_base
 
-    def _path(self, kind: str, batch_id: int | None = None) -> str:
-        base = os.path.join(self.root, kind)
-        return base if batch_id is None else os.path.join(base, f"batch={batch_id}")
-
-    def _deltas(self, kind: str, schema: str, before: int) -> DataFrame:
-        try:
-            df = self.spark.read.schema(schema + ", batch int").parquet(self._path(kind))
-        except AnalysisException:
-            # No batch has written this kind of delta yet.
-            return self.spark.createDataFrame([], schema)
-        return df.filter(F.col("batch") < before).drop("batch")
-
     def _committed(self, path: str) -> bool:
         """True when a write to `path` finished: its _SUCCESS marker exists (any Hadoop file system)."""
         jvm = self.spark.sparkContext._jvm
@@ -81,276 +68,186 @@ class Ledger:
         fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(marker))
 
-    _BOOKING_DELTA = "booking_id bigint, showtime_id bigint, user_id bigint, live boolean, seq bigint"
-
-    def _latest(self, df: DataFrame) -> DataFrame:
-        return df.groupBy("booking_id").agg(
-            F.max_by(F.struct("showtime_id", "user_id", "live"), "seq").alias("s")
-        ).select("booking_id", "s.showtime_id", "s.user_id", "s.live")
-
-    def _booking_seed(self) -> DataFrame:
-        """Stored bookings as ledger state, partitioned by blocks of 2^20 ids; written once per folder."""
-        path = os.path.join(self.root, "seed_bookings")
-        schema = self._BOOKING_DELTA + ", id_block bigint"
-        if not self._committed(path):
-            seed = self.t.bookings.select(
+    # ------------------------------------------------------------ state
+
+    def _piece(self, kind: str, level: int, start: int) -> str:
+        """Where the deltas of MERGED ** level batches from `start` on are stored."""
+        return os.path.join(self.root, kind, f"level={level}", f"from={start}")
+
+    def _write_state(self, df: DataFrame, kind: str, path: str) -> None:
+        df.write.mode("overwrite").partitionBy(_STATE[kind][1]).parquet(path)
+
+    def _read_state(self, kind: str, paths: list[str]) -> DataFrame:
+        found = self.spark.createDataFrame([], _STATE[kind][0])
+        for path in filter(self._committed, paths):
+            found = found.unionByName(self.spark.read.schema(_STATE[kind][0]).parquet(path))
+        return found
+
+    def _state(self, kind: str, before: int) -> DataFrame:
+        """The stored tables and all deltas of batches before this one, in as few pieces as there are."""
+        seed = os.path.join(self.root, f"seed_{kind}")
+        if not self._committed(seed):
+            self._write_state(self._stored(kind), kind, seed)
+        paths, start, level = [seed], 0, 0
+        while MERGED ** (level + 1) <= before:
+            level += 1
+        for size in range(level, -1, -1):
+            while start + MERGED ** size <= before:
+                paths.append(self._piece(kind, size, start))
+                start += MERGED ** size
+        return self._read_state(kind, paths)
+
+    def _stored(self, kind: str) -> DataFrame:
+        if kind == "bookings":
+            return self.t.bookings.select(
                 F.col("id").alias("booking_id"), "showtime_id", "user_id",
-                (F.col("status") == "confirmed").alias("live"), F.lit(0).cast("bigint").alias("seq"),
-                F.shiftright(F.col("id"), ID_BLOCK_BITS).alias("id_block"))
-            seed.write.mode("overwrite").partitionBy("id_block").parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+                (F.col("status") == "confirmed").alias("live"), F.lit(-1).cast("bigint").alias("seq"),
+                F.shiftright("id", ID_BLOCK_BITS).alias("id_block"))
+        dates = self.t.showtimes.select(F.col("id").alias("showtime_id"), "show_date").dropDuplicates(["showtime_id"])
+        return self.t.booking_items.select("showtime_id", "booking_id", "seat_id").join(dates, "showtime_id", "left")
+
+    def merge_deltas(self, batch_id: int) -> None:
+        """Merge the pieces that are complete with this batch; call it for every batch, empty ones too."""
+        level = 1
+        while (batch_id + 1) % MERGED ** level == 0:
+            part = MERGED ** (level - 1)
+            start = batch_id + 1 - MERGED * part
+            for kind in _STATE:
+                pieces = [self._piece(kind, level - 1, start + i * part) for i in range(MERGED)]
+                merged = self._read_state(kind, pieces)
+                self._write_state(merged.repartition(_STATE[kind][1]), kind, self._piece(kind, level, start))
+            level += 1
 
     def booking_states(self, before: int, ids: DataFrame) -> DataFrame:
-        """booking_id, showtime_id, user_id, live for the bookings in `ids` (a booking_id column).
+        """booking_id, showtime_id, owner, live for the bookings in `ids` (a booking_id column).
 
-        Stored bookings are read only from the id blocks the named bookings
-        fall in (the block list reaching the driver is bounded by the id
-        range, not by rows), and the deltas of earlier batches are narrowed to
-        the named bookings before the latest state per booking is taken.
+        Only the id blocks that they fall in are read; the list of blocks that
+        reaches the driver is bounded by the id range, not by rows.
         """
         blocks = [r.b for r in ids.select(F.shiftright("booking_id", ID_BLOCK_BITS).alias("b")).distinct().collect()
                   if r.b is not None]
-        stored = self._booking_seed().filter(F.col("id_block").isin(blocks)).drop("id_block").join(
-            ids, "booking_id", "left_semi")
-        deltas = self._deltas("bookings", self._BOOKING_DELTA, before).join(ids, "booking_id", "left_semi")
-        return self._latest(stored.unionByName(deltas))
-
-    def _seed(self) -> DataFrame:
-        """Stored sales as the ledger's starting holds, partitioned by show date.
-
-        Written once per ledger folder (a restart reuses it). A batch reads only
-        the date partitions of the shows it touches, instead of scanning every
-        stored sale on every batch.
-        """
-        path = os.path.join(self.root, "seed_holds")
-        schema = "showtime_id bigint, booking_id bigint, seat_id bigint, show_date date"
-        if not self._committed(path):
-            dates = self.t.showtimes.select(F.col("id").alias("showtime_id"), "show_date").dropDuplicates(
-                ["showtime_id"])
-            seed = self.t.booking_items.select("showtime_id", "booking_id", "seat_id").join(
-                dates, "showtime_id", "left")
-            seed.write.mode("overwrite").partitionBy("show_date").parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+        named = self._state("bookings", before).where(F.col("id_block").isin(blocks)).join(ids, "booking_id", "left_semi")
+        latest = named.groupBy("booking_id").agg(F.max_by(F.struct("showtime_id", "user_id", "live"), "seq").alias("s"))
+        return latest.select("booking_id", "s.showtime_id", F.col("s.user_id").alias("owner"), "s.live")
 
     def live_holds(self, shows: DataFrame, before: int) -> DataFrame:
         """showtime_id, booking_id, seat_id held for the given shows (showtime_id, show_date).
 
-        Stored sales hold their seats unless a cancellation accepted in an
-        earlier batch released them; seats admitted by earlier batches hold
-        likewise. Stored sales are read from the date partitions of the
-        touched shows only (a batch books a handful of calendar days, so the
-        date list fetched to the driver is short), and only the stream's own
-        booking deltas are scanned for releases.
+        Only the dates of these shows are read; a batch books a limited range of
+        calendar days, so the list of dates fetched to the driver is short.
         """
         dates = [r.show_date for r in shows.select("show_date").distinct().collect() if r.show_date is not None]
-        stored = self._seed().filter(F.col("show_date").isin(dates)).select(
-            "showtime_id", "booking_id", "seat_id").join(shows.select("showtime_id"), "showtime_id", "left_semi")
-        shows = shows.select("showtime_id")
-        added = self._deltas("holds", "showtime_id bigint, booking_id bigint, seat_id bigint", before).join(
-            shows, "showtime_id", "left_semi")
-        released = self._latest(self._deltas("bookings", self._BOOKING_DELTA, before).join(
-            shows, "showtime_id", "left_semi")).filter(~F.col("live")).select("booking_id")
-        return stored.unionByName(added).join(released, "booking_id", "left_anti")
+        rows = self._state("holds", before).where(F.col("show_date").isin(dates)).join(
+            shows.select("showtime_id"), "showtime_id", "left_semi")
+        given_back = rows.where("seat_id is null").select("booking_id")
+        held = rows.where("seat_id is not null").select("showtime_id", "booking_id", "seat_id")
+        return held.join(given_back, "booking_id", "left_anti")
+
+    # ------------------------------------------------------------ deciding
 
     def apply(self, requests: DataFrame, batch_id: int) -> DataFrame:
         """Decide one batch of distinct book and cancel log rows; write its deltas; return outcomes."""
-        t = self.t
-        book = requests.filter(F.col("kind") == "book")
-        cancel = requests.filter(F.col("kind") == "cancel")
-        # Stateless checks for bookings.
-        cleaned = clean_booking_requests(rq.book_fields(rq.with_body(book, "book")))
-        e = eligibility(t, cleaned)
-        book_rows = e.select(
-            "request_id", F.lit("book").alias("kind"), "ts", "user_id", "showtime_id", "seat_ids",
-            F.lit(None).cast("bigint").alias("target"), F.col("reason").alias("pre_reason"))
-        # Cancellations: find the show of the named booking.
-        states = self.booking_states(batch_id, cancel.select(F.col("target_id").alias("booking_id")))
-        in_batch = book_rows.filter(F.col("pre_reason").isNull()).select(
-            (F.lit(self.booking_base) + F.col("request_id")).alias("target"),
-            F.struct(*self.order).alias("maker"), F.col("showtime_id").alias("maker_show"))
-        customers = t.users.filter(F.col("role_id") == config.ROLE_CUSTOMER).select(
-            F.col("id").alias("user_id"), F.lit(True).alias("is_customer"))
-        c = (
-            cancel.select("request_id", "ts", "user_id", F.col("target_id").alias("target"))
-            .join(customers, "user_id", "left")
-            .join(states.select(F.col("booking_id").alias("target"), F.col("showtime_id").alias("known_show")),
-                  "target", "left")
-            .join(in_batch, "target", "left")
-        )
-        later_maker = F.col("maker").isNotNull() & (F.col("maker") < F.struct(*self.order))
-        show = F.coalesce(F.col("known_show"), F.when(later_maker, F.col("maker_show")))
-        cancel_rows = c.select(
-            "request_id", F.lit("cancel").alias("kind"), "ts", "user_id", show.alias("showtime_id"),
-            F.lit(None).cast("array<bigint>").alias("seat_ids"), "target",
-            F.when(F.col("is_customer").isNull(), F.lit("not_customer"))
-            .when(show.isNull(), F.lit("not_cancellable")).alias("pre_reason"))
-        rows = self._save(book_rows.unionByName(cancel_rows), "prepared", batch_id)
-        stateless = rows.filter(F.col("pre_reason").isNotNull()).select(
-            "request_id", "kind", F.lit(False).alias("accepted"), F.col("pre_reason").alias("reason"),
-            F.when(F.col("kind") == "cancel", F.col("target")).alias("booking_id"))
-        open_rows = rows.filter(F.col("pre_reason").isNull())
-        starts = t.showtimes.select(F.col("id").alias("showtime_id"), show_start().alias("starts_at"), "show_date")
-        open_rows = open_rows.join(starts, "showtime_id", "left")
-        touched = open_rows.select("showtime_id", "show_date").distinct()
-        holds = self.live_holds(touched, batch_id).select(
-            "showtime_id", "booking_id", "seat_id", F.lit(None).cast("bigint").alias("owner"),
-            F.lit(None).cast("boolean").alias("live"))
-        info = states.join(open_rows.filter(F.col("kind") == "cancel").select(F.col("target").alias("booking_id")),
-                           "booking_id", "left_semi").select(
-            "showtime_id", "booking_id", F.lit(None).cast("bigint").alias("seat_id"),
-            F.col("user_id").alias("owner"), "live")
-        # One stream of rows per show: its live state first (phase 0), then its
-        # requests in request_id order (phase 1).
-        state_rows = holds.unionByName(info).select(
-            "showtime_id", F.lit(0).alias("phase"), F.lit(None).cast("bigint").alias("request_id"),
-            F.lit(None).cast("string").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("ts"),
-            F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("array<bigint>").alias("seat_ids"),
-            F.col("booking_id").alias("target"), F.lit(None).cast("timestamp_ntz").alias("starts_at"),
-            "seat_id", "owner", "live")
-        request_rows = open_rows.select(
-            "showtime_id", F.lit(1).alias("phase"), "request_id", "kind", "ts", "user_id", "seat_ids", "target",
-            "starts_at", F.lit(None).cast("bigint").alias("seat_id"), F.lit(None).cast("bigint").alias("owner"),
-            F.lit(None).cast("boolean").alias("live"))
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = (
-            state_rows.unionByName(request_rows)
-            .repartition(parts, "showtime_id")
-            .sortWithinPartitions("showtime_id", "phase", *self.order)
-        )
-        decided = ordered.mapInPandas(_folder(self.booking_base), _FOLD_SCHEMA)
-        decided = self._save(decided, "decided", batch_id)
-        outcomes = decided.filter(F.col("row_type") == "outcome").select(
-            "request_id", "kind", "accepted", "reason", "booking_id").unionByName(stateless)
+        t, work = self.t, new_run_dir(self.spark, "ledger-batch")
+        shows = t.showtimes.select(F.col("id").alias("showtime_id"), "show_date", show_start().alias("starts_at"))
+
+        # Everything about bookings but their seats.
+        cleaned = clean_booking_requests(rq.book_fields(rq.with_body(requests.where("kind = 'book'"), "book")))
+        book = eligibility(t, cleaned).select(
+            "request_id", "ts", self.order.alias("at"), "user_id", "showtime_id", "seat_ids", "reason",
+            (F.lit(self.booking_base) + F.col("request_id")).alias("booking_id"))
+        book = self._save(book, os.path.join(work, "book"))
+        asked = book.where("reason is null")
+
+        # Everything about cancellations but whether a booking asked for in this batch is admitted.
+        cancel = requests.where("kind = 'cancel'").select(
+            "request_id", "ts", self.order.alias("at"), "user_id", F.col("target_id").alias("booking_id"))
+        known = self.booking_states(batch_id, cancel.select("booking_id")).withColumn(
+            "made", F.lit(None).cast(book.schema["at"].dataType))
+        new = asked.select("booking_id", "showtime_id", F.col("user_id").alias("owner"),
+                           F.lit(None).cast("boolean").alias("live"), F.col("at").alias("made"))
+        named = cancel.join(customer_ids(t).withColumn("customer", F.lit(True)), "user_id", "left").join(
+            known.unionByName(new), "booking_id", "left").join(shows, "showtime_id", "left")
+        owned = (F.col("owner") == F.col("user_id")) & (F.col("made").isNull() | (F.col("made") < F.col("at")))
+        in_time = F.col("starts_at") > F.col("ts") + F.expr(f"INTERVAL {config.CANCEL_CUTOFF_HOURS} HOURS")
+        cancel = self._save(named.select(
+            "request_id", "at", "booking_id", "showtime_id", "show_date", "owner", "live",
+            first_reason((F.col("customer").isNull(), "not_customer"),
+                         (~F.coalesce(owned & F.coalesce("live", F.lit(True)), F.lit(False)), "not_cancellable"),
+                         ).alias("reason"), F.coalesce(in_time, F.lit(False)).alias("in_time")),
+            os.path.join(work, "cancel"))
+        given_back = cancel.where("reason is null and in_time").groupBy("booking_id").agg(F.min("at").alias("free_at"))
+        given_back = self._save(given_back, os.path.join(work, "given-back"))
+
+        touched = asked.select("showtime_id").distinct().join(shows.drop("starts_at"), "showtime_id")
+        sold = self.live_holds(touched, batch_id).join(given_back, "booking_id", "left")
+        decided = admit_seats(asked.join(given_back, "booking_id", "left"), sold, os.path.join(work, "seats"), self.order)
+        book = self._save(book.join(decided.select("request_id", "accepted"), "request_id", "left").join(
+            given_back, "booking_id", "left"), os.path.join(work, "decided"))
+        admitted = book.where("accepted")
+
+        made = admitted.select("booking_id", F.lit(True).alias("admitted"))
+        live = F.coalesce("live", "admitted", F.lit(False))
+        cancel = cancel.join(given_back, "booking_id", "left").join(made, "booking_id", "left").withColumn(
+            "reason", F.coalesce("reason", first_reason(
+                (~live | F.coalesce(F.col("free_at") < F.col("at"), F.lit(False)), "not_cancellable"),
+                (~F.col("in_time"), "too_late"))))
+        cancel = self._save(cancel, os.path.join(work, "cancelled"))
+        outcomes = book.select(
+            "request_id", F.lit("book").alias("kind"), F.coalesce("accepted", F.lit(False)).alias("accepted"),
+            F.coalesce("reason", F.when(~F.col("accepted"), F.lit("seat_taken"))).alias("reason"),
+            F.when(F.col("accepted"), F.col("booking_id")).alias("booking_id")
+        ).unionByName(cancel.select(
+            "request_id", F.lit("cancel").alias("kind"), F.col("reason").isNull().alias("accepted"), "reason", "booking_id"))
         self._overwrite(outcomes, "outcomes", batch_id)
-        self._overwrite(decided.filter(F.col("row_type") == "hold").select("showtime_id", "booking_id", "seat_id"),
-                        "holds", batch_id)
-        changes = decided.filter(F.col("row_type").isin("hold", "free")).select(
-            "booking_id", "showtime_id", "user_id", (F.col("row_type") == "hold").alias("live"),
-            (F.lit(batch_id).cast("bigint") * (1 << 40) + F.col("request_id")).alias("seq")
-        ).dropDuplicates(["booking_id", "live"])
-        self._overwrite(changes, "bookings", batch_id)
-        seat_delta = decided.filter(F.col("row_type").isin("hold", "release")).groupBy("showtime_id").agg(
-            F.sum(F.when(F.col("row_type") == "hold", 1).otherwise(-1)).cast("bigint").alias("delta"))
-        self._overwrite(seat_delta, "occupancy", batch_id)
+        self._write_deltas(admitted.join(shows, "showtime_id"), cancel.where("reason is null"), batch_id)
         return self.spark.read.parquet(self._path("outcomes", batch_id))
 
+    def _write_deltas(self, admitted: DataFrame, cancelled: DataFrame, batch_id: int) -> None:
+        """What the batch changed: a booking that was made and cancelled in it is cancelled and holds nothing."""
+        kept = admitted.where("free_at is null").select(
+            "showtime_id", "booking_id", F.explode("seat_ids").alias("seat_id"), "show_date")
+        before = cancelled.where("live")  # bookings of earlier batches
+        freed = before.select("showtime_id", "booking_id", F.lit(None).cast("bigint").alias("seat_id"), "show_date")
+        self._write_state(kept.unionByName(freed), "holds", self._piece("holds", 0, batch_id))
+        changed = admitted.select("booking_id", "showtime_id", "user_id", F.col("free_at").isNull().alias("live")).unionByName(
+            before.select("booking_id", "showtime_id", F.col("owner").alias("user_id"), F.lit(False).alias("live")))
+        self._write_state(changed.withColumn("seq", F.lit(batch_id).cast("bigint")).withColumn(
+            "id_block", F.shiftright("booking_id", ID_BLOCK_BITS)), "bookings", self._piece("bookings", 0, batch_id))
+        shows = before.select("showtime_id", "show_date").distinct()
+        released = self.live_holds(shows, batch_id).join(before.select("booking_id"), "booking_id", "left_semi")
+        seats = kept.select("showtime_id", F.lit(1).alias("n")).unionAll(released.select("showtime_id", F.lit(-1)))
+        self._overwrite(seats.groupBy("showtime_id").agg(F.sum("n").alias("delta")), "occupancy", batch_id)
+        self.merge_deltas(batch_id)
+
+    def _path(self, kind: str, batch_id: int | None = None) -> str:
+        base = os.path.join(self.root, kind)
+        return base if batch_id is None else os.path.join(base, f"batch={batch_id}")
+
     def _overwrite(self, df: DataFrame, kind: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self._path(kind, batch_id))
 
-    def _save(self, df: DataFrame, kind: str, batch_id: int) -> DataFrame:
-        self._overwrite(df, kind, batch_id)
-        return self.spark.read.parquet(self._path(kind, batch_id))
+    def _save(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    # ------------------------------------------------------------ results
 
     def occupancy_deltas(self) -> DataFrame:
         """showtime_id, delta: net seats taken by admitted bookings minus seats released."""
-        return self._deltas("occupancy", "showtime_id bigint, delta bigint", 1 << 30)
+        return read_batches(self.spark, "showtime_id bigint, delta bigint, batch int", self._path("occupancy")).drop("batch")
 
     def outcomes(self) -> DataFrame:
         return read_batches(self.spark, OUTCOME_SCHEMA + ", batch int", self._path("outcomes")).drop("batch")
 
     def final_tables(self, log: DataFrame) -> dict[str, DataFrame]:
         """Stored tables with every admitted booking posted and every accepted cancellation applied."""
-        t = self.t
-        out = self.outcomes()
-        accepted_books = out.filter((F.col("kind") == "book") & F.col("accepted")).select("request_id")
-        book = log.filter(F.col("kind") == "book").join(accepted_books, "request_id", "left_semi")
+        accepted = self.outcomes().where("accepted").select("request_id", "kind", "booking_id")
+        book = log.where("kind = 'book'").join(accepted.where("kind = 'book'").select("request_id"), "request_id", "left_semi")
         admitted = clean_booking_requests(rq.book_fields(rq.with_body(book, "book")))
-        posted = self._save(post_bookings(t, admitted), "posted", 1 << 30)
-        cancelled = out.filter((F.col("kind") == "cancel") & F.col("accepted")).select("request_id", "booking_id")
-        cancel_ts = log.select("request_id", F.col("ts").alias("cancel_ts")).join(cancelled, "request_id").select(
-            "booking_id", "cancel_ts")
-        per_booking = posted.groupBy("booking_id").agg(
-            F.first("user_id").alias("user_id"), F.first("showtime_id").alias("showtime_id"),
-            F.first("reference").alias("reference"), F.first("total_amount").alias("total_amount"),
-            F.first("created_at").alias("created_at"), F.first("payment_method").alias("method"),
-            F.first("transaction_reference").alias("transaction_reference"))
-        new_bookings = per_booking.select(
-            F.col("booking_id").alias("id"), "user_id", "showtime_id", "reference", "total_amount",
-            F.lit("confirmed").alias("status"), "created_at", F.lit(None).cast("timestamp_ntz").alias("cancelled_at"))
-        bookings = t.bookings.unionByName(new_bookings).join(
-            cancel_ts.withColumnRenamed("booking_id", "id"), "id", "left").select(
-            "id", "user_id", "showtime_id", "reference", "total_amount",
-            F.when(F.col("cancel_ts").isNotNull(), F.lit("cancelled")).otherwise(F.col("status")).alias("status"),
-            "created_at", F.coalesce("cancel_ts", "cancelled_at").alias("cancelled_at"))
-        items = t.booking_items.unionByName(posted.select(
-            F.col("item_id").alias("id"), "booking_id", "showtime_id", "seat_id", "unit_price")).join(
-            cancel_ts, "booking_id", "left_anti")
-        payments = t.payments.unionByName(per_booking.select(
-            "booking_id", F.col("total_amount").alias("amount"), "method", F.lit("paid").alias("status"),
-            "transaction_reference", F.col("created_at").alias("paid_at"))).join(cancel_ts, "booking_id", "left") \
-            .withColumn("status", F.when(F.col("cancel_ts").isNotNull(), F.lit("refunded")).otherwise(F.col("status"))) \
-            .drop("cancel_ts")
-        return {"bookings": bookings, "booking_items": items, "payments": payments}
-
-
-_FOLD_SCHEMA_COLUMNS = [c.strip().split(" ")[0] for c in _FOLD_SCHEMA.split(",")]
-
-
-def _folder(base: int):
-    """The per-partition fold: rows arrive grouped by show, state first, then requests in order.
-
-    Only the current show's state is held (at most one screen's seats and the
-    bookings its requests name); it is dropped when the next show starts, so
-    a show with a very long request list streams through in constant memory.
-    """
-    cutoff = pd.Timedelta(hours=config.CANCEL_CUTOFF_HOURS)
-
-    def fold(batches):
-        show = None
-        seat_owner: dict[int, int] = {}
-        owner: dict[int, int | None] = {}
-        live: dict[int, bool] = {}
-        seats_of: dict[int, list[int]] = {}
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                if r.showtime_id != show:
-                    show = r.showtime_id
-                    seat_owner, owner, live, seats_of = {}, {}, {}, {}
-                show_id = int(show)
-                if r.phase == 0:
-                    b = int(r.target)
-                    if pd.notna(r.seat_id):
-                        seat_owner[int(r.seat_id)] = b
-                        seats_of.setdefault(b, []).append(int(r.seat_id))
-                        live.setdefault(b, True)
-                    else:
-                        owner[b] = int(r.owner) if pd.notna(r.owner) else None
-                        live[b] = bool(r.live)
-                    continue
-                rid = int(r.request_id)
-                uid = int(r.user_id) if pd.notna(r.user_id) else None
-                if r.kind == "book":
-                    seats = [int(x) for x in r.seat_ids]
-                    if any(x in seat_owner for x in seats):
-                        out.append(("outcome", rid, "book", False, "seat_taken", None, show_id, None, uid))
-                        continue
-                    bid = base + rid
-                    for x in seats:
-                        seat_owner[x] = bid
-                        out.append(("hold", rid, "book", True, None, bid, show_id, x, uid))
-                    seats_of[bid] = seats
-                    owner[bid], live[bid] = uid, True
-                    out.append(("outcome", rid, "book", True, None, bid, show_id, None, uid))
-                    continue
-                b = int(r.target)
-                if not live.get(b, False) or owner.get(b) is None or owner.get(b) != uid:
-                    out.append(("outcome", rid, "cancel", False, "not_cancellable", b, show_id, None, uid))
-                    continue
-                if pd.isna(r.starts_at) or not (r.starts_at > r.ts + cutoff):
-                    out.append(("outcome", rid, "cancel", False, "too_late", b, show_id, None, uid))
-                    continue
-                for x in seats_of.pop(b, []):
-                    if seat_owner.get(x) == b:
-                        del seat_owner[x]
-                        out.append(("release", rid, "cancel", True, None, b, show_id, x, owner.get(b)))
-                live[b] = False
-                out.append(("free", rid, "cancel", True, None, b, show_id, None, owner.get(b)))
-                out.append(("outcome", rid, "cancel", True, None, b, show_id, None, uid))
-            if out:
-                yield pd.DataFrame(out, columns=_FOLD_SCHEMA_COLUMNS)
-
-    return fold
+        posted = self._save(post_bookings(self.t, admitted), os.path.join(new_run_dir(self.spark, "ledger-tables"), "posted"))
+        done = log.select("request_id", F.col("ts").alias("cancel_ts")).join(
+            accepted.where("kind = 'cancel'"), "request_id").select("booking_id", "cancel_ts")
+        return cancelled_tables(posted_tables(self.t, posted), done)
 
 
 def booking_log(api_requests: DataFrame) -> DataFrame:

@@ -78,12 +78,14 @@ def sequential_ledger(t: Tables):
     return out
 
 
-def test_ledger_equals_one_by_one_replay_in_any_batches(spark, sf001_dir, tmp_path):
+def test_ledger_equals_one_by_one_replay_in_any_batches(spark, sf001_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("marquee.streaming.ledger.MERGED", 2)
     t = Tables.load(spark, sf001_dir)
     want = sequential_ledger(t)
     log = booking_log(t.api_requests)
-    middle = log.approxQuantile("request_id", [0.5], 0.01)[0]
-    for parts in ([log], [log.where(F.col("request_id") <= middle), log.where(F.col("request_id") > middle)]):
+    cuts = [0, *log.approxQuantile("request_id", [0.2, 0.4, 0.6, 0.8], 0.01), 1 << 62]
+    several = [log.where(F.col("request_id").between(a + 1, b)) for a, b in zip(cuts, cuts[1:])]
+    for parts in ([log], several):
         ledger = Ledger(t, str(tmp_path / f"ledger-{len(parts)}"), id_base(t.bookings))
         for batch_id, part in enumerate(parts):
             ledger.apply(part, batch_id)
