@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 # carriage return, NUL and vertical tab.
 TRIM_CHARS = " \t\n\r\x00\x0b"
 
-# How the JSON parser writes a large or tiny number into a text field, whatever its form in the body.
-_EXPONENT_NUMBER = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
 _LEADING_INT = r"^[+-]?[0-9]+"
 _LEADING_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 
@@ -42,29 +40,32 @@ def blank_or_zero(c: Column | str) -> Column:
     return t.isNull() | (t == F.lit("")) | (t == F.lit("0"))
 
 
+def number_text(value: Column) -> Column:
+    """A JSON value as text, with numbers written out: 1e3 gives "1000.000000", the text "1e3" stays as it is.
+
+    A number too large to be written out gives one that no column can hold.
+    """
+    with_exponent = F.schema_of_variant(value) == "DOUBLE"
+    written = F.try_variant_get(value, "$", "decimal(38,6)").cast("string")
+    return F.when(with_exponent, F.coalesce(written, F.lit("9" * 39))).otherwise(F.try_variant_get(value, "$", "string"))
+
+
 def lenient_int(raw: Column | str, default: int | None = 0) -> Column:
     """Integer value of a loosely typed request field, as bigint.
 
-    A JSON number truncates toward zero (3.9 gives 3, 1e3 gives 1000). Text
-    gives its leading integer with an optional sign ("12abc" gives 12, "1e3"
-    gives 1); text without one gives `default`. A missing field also gives
-    `default`. The field must come from a parsed body, where a number with an
-    exponent has already been written out ("1000.0").
+    A JSON number (see `number_text`) truncates toward zero: 3.9 gives 3, 1e3
+    gives 1000. Text gives its leading integer with an optional sign ("12abc"
+    gives 12, "1e3" gives 1); text without one, a missing field and an integer
+    out of range give `default`.
     """
-    r = col_of(raw)
-    number = F.when(r.rlike(_EXPONENT_NUMBER), r.try_cast("double").try_cast("bigint"))
-    leading = F.regexp_extract(r, _LEADING_INT, 0).try_cast("bigint")
-    value = F.coalesce(number, leading)
+    value = F.regexp_extract(col_of(raw), _LEADING_INT, 0).try_cast("bigint")
     return value if default is None else F.coalesce(value, F.lit(default).cast("bigint"))
 
 
 def lenient_decimal(raw: Column | str, scale_type: str = "decimal(12,2)") -> Column:
-    """Decimal value of a loosely typed field: its leading decimal number, else 0."""
-    r = col_of(raw)
-    number = F.when(r.rlike(_EXPONENT_NUMBER), r.try_cast("decimal(38,10)"))
-    lead = F.regexp_extract(r, _LEADING_DECIMAL, 0)
-    leading = F.when(lead != F.lit(""), lead.try_cast("decimal(38,10)"))
-    value = F.coalesce(number, leading, F.lit(0).cast("decimal(38,10)"))
+    """Decimal value of a loosely typed field: its leading decimal number, else 0; null if it doesn't fit the type."""
+    lead = F.regexp_extract(col_of(raw), _LEADING_DECIMAL, 0)
+    value = F.when(lead != "", lead.try_cast("decimal(38,10)")).otherwise(F.lit(0).cast("decimal(38,10)"))
     return value.try_cast(scale_type)
 
 

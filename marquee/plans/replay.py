@@ -81,7 +81,8 @@ def replay(t: Tables, run_dir: str) -> tuple[DataFrame, Tables]:
     kinds. Every job's tables and outcomes are written before the next starts.
     """
     original_log = t.api_requests
-    log = write_version(rq.classify(rq.distinct_log(original_log)), run_dir, "log", partition_by=["kind"])
+    distinct = rq.without_passwords(rq.classify(rq.distinct_log(original_log)))
+    log = write_version(distinct, run_dir, "log", partition_by=["kind"])
     outcomes: list[DataFrame] = [log.where("kind = 'unknown'").select(
         "request_id", "kind", F.lit(False).alias("accepted"), F.lit("unknown_route").alias("reason"))]
 

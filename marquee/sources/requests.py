@@ -4,9 +4,9 @@ The log holds every write request in arrival order: `request_id`, `ts`,
 the signed-in `user_id`, HTTP `method` and `route`, and a JSON `body`.
 Client retries are exact copies of an earlier row and count once.
 
-Bodies are parsed with a declared schema per kind, never inferred. Scalar
-fields are declared as text so that a number sent as `850`, `"850"` or
-`"850abc"` survives parsing; `marquee.functions.text` then coerces it. A
+Bodies are parsed with a declared schema per kind, never inferred. A number may
+come as `850`, `"850"` or `"850abc"`: number fields are written out as text, JSON
+numbers without an exponent, and `marquee.functions.text` then coerces them. A
 body that is null, blank, cut off or not a JSON object is kept as an empty
 request (`body_ok` false), which later fails validation instead of
 vanishing.
@@ -16,9 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
-from marquee.functions.text import clean_text, lenient_decimal, lenient_int
+from marquee.functions.text import clean_text, lenient_decimal, lenient_int, number_text
 
 # Request kinds: (kind, HTTP methods, route pattern). A route id is the
 # first capture group.
@@ -39,23 +39,23 @@ ROUTES: list[tuple[str, tuple[str, ...], str]] = [
 
 KINDS: list[str] = [k for k, _, _ in ROUTES]
 
-# Declared body schema of every kind. Scalars are text until coerced; the
-# seat list and the payment object are kept as JSON text and parsed on their
+# Declared body schema of every kind. Numbers keep their JSON type until they are
+# written out, so that text is never taken for a number; the seat list and the payment object are kept as JSON text and parsed on their
 # own, so a malformed seat list cannot blank out the rest of the body.
 BODY_DDL: dict[str, str] = {
-    "book": "showtime_id string, seat_ids string, payment string",
+    "book": "showtime_id variant, seat_ids string, payment string",
     "cancel": "",
-    "review": "movie_id string, rating string, comment string",
+    "review": "movie_id variant, rating variant, comment string",
     "register": "first_name string, last_name string, email string, phone string, password string",
     "profile": "first_name string, last_name string, phone string",
     "moderate": "status string",
-    "movie_create": "title string, description string, duration_minutes string, language string, "
+    "movie_create": "title string, description string, duration_minutes variant, language string, "
     "age_rating string, release_date string, status string, poster_url string, backdrop_url string, "
     "trailer_url string",
-    "feature": "movie_id string",
-    "screen_create": "name string, screen_type string, row_count string, seats_per_row string",
-    "showtime_create": "movie_id string, screen_id string, show_date string, start_time string, "
-    "base_price string",
+    "feature": "movie_id variant",
+    "screen_create": "name string, screen_type string, row_count variant, seats_per_row variant",
+    "showtime_create": "movie_id variant, screen_id variant, show_date string, start_time string, "
+    "base_price variant",
 }
 BODY_DDL["movie_update"] = BODY_DDL["movie_create"]
 BODY_DDL["movie_delete"] = ""
@@ -96,7 +96,10 @@ def classify(log: DataFrame) -> DataFrame:
     # Read as the only element of a list, since the parser ignores what follows a complete object.
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string,string>>", strict)
-    body_ok = (F.size(listed) == 1) & F.get(listed, 0).isNotNull()
+    # A body may close that list itself and go on. Then it doesn't fit into an object as well.
+    nested = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), "map<string,string>", strict)
+    closes_list = F.col("body").rlike(r"\}\s*\]")
+    body_ok = (F.size(listed) == 1) & F.get(listed, 0).isNotNull() & (~closes_list | nested.isNotNull())
     return (
         log.withColumn("kind", _kind_expr())
         .withColumn("target_id", _target_expr())
@@ -104,6 +107,13 @@ def classify(log: DataFrame) -> DataFrame:
     )
 
 
+def without_passwords(log: DataFrame) -> DataFrame:
+    """A classified log that may be stored: sign-up bodies lose their password, and unreadable ones go whole."""
+    fields = F.from_json(F.when(F.col("body_ok"), F.col("body")), "map<string,variant>")
+    kept = F.to_json(F.map_filter(fields, lambda name, value: F.lower(name) != "password"))
+    return log.withColumn("body", F.when(F.col("kind") == "register", kept).otherwise(F.col("body")))
+
+
 def read_requests(api_requests: DataFrame) -> DataFrame:
     """Typed envelope of every distinct request: kind, route id and body health."""
     return classify(distinct_log(api_requests)).select(
@@ -127,8 +137,10 @@ def with_body(rows: DataFrame, kind: str) -> DataFrame:
     schema = body_schema(kind)
     if len(schema.fields) == 0:
         return rows
-    parsed = F.from_json(F.when(F.col("body_ok"), F.col("body")), schema)
-    return rows.withColumn("b", parsed)
+    parsed = rows.withColumn("b", F.from_json(F.when(F.col("body_ok"), F.col("body")), schema))
+    fields = [(number_text(_field(f.name)) if f.dataType == VariantType() else _field(f.name)).alias(f.name)
+              for f in schema.fields]
+    return parsed.withColumn("b", F.struct(*fields))
 
 
 def _field(name: str) -> Column:
@@ -151,7 +163,8 @@ def book_fields(r: DataFrame) -> DataFrame:
         "request_id", "ts", "user_id", "body_ok",
         _field("showtime_id").alias("showtime_raw"),
         # From the body itself: among the fields of `b`, a list cannot be told from text that looks like one.
-        F.from_json(F.when(F.col("body_ok"), F.col("body")), "seat_ids array<string>")["seat_ids"].alias("seat_ids_raw"),
+        F.transform(F.from_json(F.when(F.col("body_ok"), F.col("body")), "seat_ids array<variant>")["seat_ids"],
+                    number_text).alias("seat_ids_raw"),
         payment.getField("method").alias("method_raw"),
         payment.getField("cardholder_name").alias("cardholder_name"),
         payment.getField("card_last_four").alias("card_last_four"),

@@ -1,6 +1,7 @@
 """Seat admission equals deciding requests one at a time, per show, in (ts, request_id) order."""
 
 import datetime as dt
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -69,3 +70,27 @@ def test_any_request_mix_matches_one_at_a_time(spark, tmp_path_factory, reqs, so
     work = tmp_path_factory.mktemp("rounds")
     got = {r.request_id: r.accepted for r in bk.admit_seats(df, sold_df, str(work)).collect()}
     assert got == one_at_a_time(rows, sold)
+
+
+def test_seats_given_back_go_to_later_requests(spark, tmp_path):
+    """Random requests, each with a moment (or none) at which its booking is cancelled, decided one by one."""
+    rng = random.Random(11)
+    requests, sold, want = [], [], {}
+    for show in range(60):
+        held = {}  # seat: when it is free again
+        for seat in rng.sample(range(1, 6), 2):
+            free = rng.choice([None, show * 100 + rng.randint(1, 40)])
+            sold.append((show, seat, free and (free,)))
+            held[seat] = free or 1 << 60
+        for at in range(show * 100, show * 100 + 40):
+            seats = rng.sample(range(1, 6), rng.randint(1, 3))
+            free = rng.choice([None, at + rng.randint(1, 15)])
+            requests.append((at, show, seats, free and (free,)))
+            want[at] = all(held.get(s, -1) <= at for s in seats)
+            if want[at]:
+                held.update(dict.fromkeys(seats, free or 1 << 60))
+    key = "free_at struct<request_id: bigint>"
+    requests = spark.createDataFrame(requests, f"request_id bigint, showtime_id bigint, seat_ids array<bigint>, {key}")
+    sold = spark.createDataFrame(sold, f"showtime_id bigint, seat_id bigint, {key}")
+    got = bk.admit_seats(requests, sold, str(tmp_path / "work"), F.struct("request_id"))
+    assert {r.request_id: r.accepted for r in got.collect()} == want
