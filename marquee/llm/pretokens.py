@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import regex
@@ -64,34 +64,44 @@ class WordEncoder:
     """Encodes texts by looking up each pre-token; only those not seen before are encoded.
 
     `encode_words` gives the ids of each word of a list. The table of known words lives as long as its
-    worker process; it is emptied once it holds `limit` words, which bounds memory and changes no result.
+    worker process. It keeps the first `limit` words that come, which hold nearly all frequent ones; any others
+    are forgotten after the texts that have them. That bounds memory and changes no result.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], limit: int = 250_000):
         self.encode_words, self.limit = encode_words, limit
-        self._forget()
-
-    def _forget(self) -> None:
         self.number: dict[str, int] = {}
         self._flat, self._starts = _Growing(np.int32), _Growing(np.int64)
         self._starts.add(np.zeros(1, np.int64))
+        self._passing: list[str] = []
+
+    def _forget_passing(self) -> None:
+        for word in self._passing:
+            del self.number[word]
+        self._starts.size = len(self.number) + 1
+        self._flat.size = int(self._starts.values[len(self.number)])
+        self._passing = []
 
     def _learn(self, words: list[str]) -> None:
         ids = self.encode_words(words)
+        self._passing += words[max(0, self.limit - len(self.number)):]
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self._starts.add(self._flat.size + np.cumsum(lengths))
-        self._flat.add(np.fromiter((i for word in ids for i in word), np.int32, int(lengths.sum())))
+        self._flat.add(np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())))
 
     def _numbers(self, texts: list[list[str]]) -> np.ndarray:
         """The number of each word of some split texts, new words included."""
-        if len(self.number) > self.limit:
-            self._forget()
-        known = self.number
-        new = set().union(*texts).difference(known)
-        if new:
-            self._learn(list(new))
-        return np.fromiter(map(self.number.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
+        if self._passing:
+            self._forget_passing()
+        words = list(chain.from_iterable(texts))
+        numbers = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(numbers < 0).tolist()
+        if missing:
+            new = [words[i] for i in missing]
+            self._learn(list(dict.fromkeys(new)))
+            numbers[missing] = [self.number[word] for word in new]
+        return numbers
 
     def count(self, words: list[str]) -> np.ndarray:
         """How many ids each word has."""

@@ -110,12 +110,23 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _byte_alphabet() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> WordEncoder:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    # The words are split already, so the library's model alone merges them; its whole pipeline takes twice the time.
+    model, alphabet = Tokenizer.from_file(path).model, _byte_alphabet()
+
+    def encode(words: list[str]) -> list[list[int]]:
+        spelled = (word.encode().decode("latin-1").translate(alphabet) for word in words)
+        return [[token.id for token in model.tokenize(word)] for word in spelled]
+
+    return WordEncoder(encode)
 
 
 def _in_blocks(batches: Iterable[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
