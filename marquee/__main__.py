@@ -1,9 +1,11 @@
 """Run one job from the command line.
 
-    python -m marquee JOB TABLES_DIR [--output DIR] [--show N] [--master URL]
+    python -m marquee JOB TABLES_DIR [--set NAME=VALUE ...] [--output DIR] [--show N] [--master URL]
 
 JOB is any job of `marquee.plans.jobs` or `marquee.streaming.jobs` (for
 example `showtime_occupancy`, `process_booking_requests`, `booking_stream`).
+--set gives a job another search text, status, day or moment than the usual,
+as in `--set q=harbour --set status=upcoming` or `--set as_of=2027-01-12T18:00`.
 With --output the result is written as Parquet to a folder that must not
 exist yet; otherwise the first N rows are printed.
 """
@@ -11,6 +13,7 @@ exist yet; otherwise the first N rows are printed.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from marquee.plans import jobs
@@ -23,22 +26,30 @@ def available_jobs() -> dict:
     for module in (jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if not name.startswith("_") and fn.__module__ == module.__name__ and params == ["spark", "tables_dir"]:
+            if not name.startswith("_") and fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"]:
                 found[name] = fn
     return found
 
 
+def parameter(text: str) -> tuple[str, str | dt.date]:
+    """NAME=VALUE as a name and a typed value."""
+    name, _, value = text.partition("=")
+    kinds = {"as_of": dt.datetime.fromisoformat, "day": dt.date.fromisoformat}
+    return name, kinds.get(name, str)(value)
+
+
 def main(argv: list[str] | None = None) -> None:
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="python -m marquee", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("tables_dir")
+    parser.add_argument("--set", action="append", default=[], type=parameter, metavar="NAME=VALUE")
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    result = known[args.job](spark, args.tables_dir)
+    result = known[args.job](spark, args.tables_dir, **dict(args.set))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -4,6 +4,9 @@ Read jobs return a lazy DataFrame. Change jobs write the new table versions
 they produce into a fresh folder under the session's shared folder (see
 `marquee.session.new_run_dir`), never over their input, and return their
 outcome rows read back from that folder.
+
+Jobs with `parameters` pass them to the operator of the same name: a search
+text `q`, a `status`, the `day` or moment `as_of` to report on.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import (
-    audience, audit, bookings, catalog, changes, customers, exports, history, moderation_model, pricing, refunds,
+    accounts, audience, audit, bookings, catalog, changes, customers, exports, history, moderation_model, pricing, refunds,
     reports, reviews, schedule, seating, sketches, validation,
 )
 from marquee.session import new_run_dir
@@ -56,9 +59,9 @@ def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-def showtime_occupancy(spark, tables_dir):
+def showtime_occupancy(spark, tables_dir, **parameters):
     """How full each of today's scheduled shows is: sold seats, capacity and whole-number percentage."""
-    return reports.showtime_occupancy(_t(spark, tables_dir))
+    return reports.showtime_occupancy(_t(spark, tables_dir), **parameters)
 
 
 def occupancy_history(spark, tables_dir):
@@ -66,9 +69,9 @@ def occupancy_history(spark, tables_dir):
     return reports.occupancy_history(_t(spark, tables_dir))
 
 
-def dashboard_summary(spark, tables_dir):
+def dashboard_summary(spark, tables_dir, **parameters):
     """One dashboard row: movies, customers, confirmed bookings, pending reviews, today's revenue."""
-    return reports.dashboard_summary(_t(spark, tables_dir))
+    return reports.dashboard_summary(_t(spark, tables_dir), **parameters)
 
 
 def customer_spend(spark, tables_dir):
@@ -86,9 +89,9 @@ def movie_sales_summary(spark, tables_dir):
     return reports.movie_sales_summary(_t(spark, tables_dir))
 
 
-def slot_occupancy_profile(spark, tables_dir):
+def slot_occupancy_profile(spark, tables_dir, **parameters):
     """Typical fill by weekday, time slot and screen type over shows already started."""
-    return reports.slot_occupancy_profile(_t(spark, tables_dir))
+    return reports.slot_occupancy_profile(_t(spark, tables_dir), **parameters)
 
 
 # ---------------------------------------------------------------- catalogue and schedule
@@ -98,14 +101,14 @@ def movie_genre_list(spark, tables_dir):
     return catalog.movie_genre_list(_t(spark, tables_dir))
 
 
-def movie_search(spark, tables_dir):
+def movie_search(spark, tables_dir, **parameters):
     """Title pattern and status search with genre labels, newest release first."""
-    return catalog.movie_search(_t(spark, tables_dir))
+    return catalog.movie_search(_t(spark, tables_dir), **parameters)
 
 
-def movie_multi_field_search(spark, tables_dir):
+def movie_multi_field_search(spark, tables_dir, **parameters):
     """Admin filter: movies whose title, language, status or rating contains the text."""
-    return catalog.movie_multi_field_search(_t(spark, tables_dir))
+    return catalog.movie_multi_field_search(_t(spark, tables_dir), **parameters)
 
 
 def catalog_feed(spark, tables_dir):
@@ -113,19 +116,19 @@ def catalog_feed(spark, tables_dir):
     return catalog.catalog_feed(_t(spark, tables_dir))
 
 
-def featured_movie(spark, tables_dir):
+def featured_movie(spark, tables_dir, **parameters):
     """The home-page spotlight: the pinned now-showing movie, else the newest one."""
-    return catalog.featured_movie(_t(spark, tables_dir))
+    return catalog.featured_movie(_t(spark, tables_dir), **parameters)
 
 
-def next_showtime(spark, tables_dir):
+def next_showtime(spark, tables_dir, **parameters):
     """Each movie's first upcoming show with its card label."""
-    return catalog.next_showtime(_t(spark, tables_dir))
+    return catalog.next_showtime(_t(spark, tables_dir), **parameters)
 
 
-def movie_details(spark, tables_dir):
+def movie_details(spark, tables_dir, **parameters):
     """One nested document per movie with genres, upcoming shows and approved reviews."""
-    return catalog.movie_details(_t(spark, tables_dir))
+    return catalog.movie_details(_t(spark, tables_dir), **parameters)
 
 
 def movie_rating_summary(spark, tables_dir):
@@ -133,14 +136,14 @@ def movie_rating_summary(spark, tables_dir):
     return catalog.movie_rating_summary(_t(spark, tables_dir))
 
 
-def upcoming_showtimes(spark, tables_dir):
+def upcoming_showtimes(spark, tables_dir, **parameters):
     """Scheduled shows from now on, with screen name and type, per movie in order."""
-    return schedule.upcoming_showtimes_sorted(_t(spark, tables_dir))
+    return schedule.upcoming_showtimes_sorted(_t(spark, tables_dir), **parameters)
 
 
-def show_calendar(spark, tables_dir):
+def show_calendar(spark, tables_dir, **parameters):
     """Date tabs per movie: sessions per upcoming date with month, day and caption."""
-    return schedule.show_calendar(_t(spark, tables_dir))
+    return schedule.show_calendar(_t(spark, tables_dir), **parameters)
 
 
 def active_screens(spark, tables_dir):
@@ -283,9 +286,9 @@ def review_moderation_model(spark, tables_dir):
     return moderation_model.review_moderation_model(_t(spark, tables_dir))
 
 
-def refund_liability(spark, tables_dir):
+def refund_liability(spark, tables_dir, **parameters):
     """Money refunded and still refundable per show date, to size the cash held for cancellations."""
-    return refunds.refund_liability(_t(spark, tables_dir))
+    return refunds.refund_liability(_t(spark, tables_dir), **parameters)
 
 
 def cancellation_patterns(spark, tables_dir):
@@ -293,9 +296,9 @@ def cancellation_patterns(spark, tables_dir):
     return refunds.cancellation_patterns(_t(spark, tables_dir))
 
 
-def group_seating(spark, tables_dir):
+def group_seating(spark, tables_dir, **parameters):
     """Where a group can still sit together in every bookable show."""
-    return seating.group_seating(_t(spark, tables_dir))
+    return seating.group_seating(_t(spark, tables_dir), **parameters)
 
 
 def customer_retention(spark, tables_dir):
@@ -308,14 +311,14 @@ def account_activity_sessions(spark, tables_dir):
     return audience.account_activity_sessions(_t(spark, tables_dir))
 
 
-def movie_recommendations(spark, tables_dir):
+def movie_recommendations(spark, tables_dir, **parameters):
     """Ten films now on sale that each customer is most likely to book next."""
-    return audience.movie_recommendations(_t(spark, tables_dir))
+    return audience.movie_recommendations(_t(spark, tables_dir), **parameters)
 
 
-def attendance_forecast(spark, tables_dir):
+def attendance_forecast(spark, tables_dir, **parameters):
     """Seats each coming show will have sold when it starts, to plan staff and spot empty shows."""
-    return audience.attendance_forecast(_t(spark, tables_dir))
+    return audience.attendance_forecast(_t(spark, tables_dir), **parameters)
 
 
 # ---------------------------------------------------------------- changes
@@ -494,3 +497,18 @@ def movie_details_export(spark, tables_dir):
     docs = write_version(exports.movie_details_documents(_t(spark, tables_dir)), run, "documents")
     write_json_lines(docs, run, "movies.jsonl", column="document")
     return docs
+
+
+def screen_turnaround(spark, tables_dir):
+    """Time left to clear each screen between shows, and shows that begin before the film on screen ends."""
+    return schedule.screen_turnaround(_t(spark, tables_dir))
+
+
+def repeat_sign_ups(spark, tables_dir):
+    """Accepted sign-ups by people who may have an account already."""
+    return accounts.repeat_sign_ups(_t(spark, tables_dir))
+
+
+def erase_closed_accounts(spark, tables_dir):
+    """Tables without the personal data of closed accounts; returns what was cleared for each."""
+    return _persist(spark, "erase_closed_accounts", accounts.erase_closed_accounts(_t(spark, tables_dir)))

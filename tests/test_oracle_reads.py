@@ -24,6 +24,7 @@ CASES = [
     (schedule.upcoming_showtimes, schedule.UPCOMING_SHOWTIMES_SQL),
     (schedule.show_calendar, schedule.SHOW_CALENDAR_SQL),
     (schedule.active_screens, schedule.ACTIVE_SCREENS_SQL),
+    (schedule.screen_turnaround, schedule.SCREEN_TURNAROUND_SQL),
     (reviews.approved_reviews, reviews.APPROVED_REVIEWS_SQL),
     (reviews.moderation_queue, reviews.MODERATION_QUEUE_SQL),
     (seating.seat_map, seating.SEAT_MAP_SQL),
