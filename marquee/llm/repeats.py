@@ -188,7 +188,7 @@ def _search_pieces(pieces: DataFrame, window: int) -> DataFrame:
 
 
 def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
-    """The same for crowded anchors: every window of a piece is counted under its own hash."""
+    """The same for crowded anchors: every window of a piece is counted under the anchor and its own hash."""
     def windows(batch: pa.RecordBatch) -> list[pa.Array]:
         texts = [w.split() for w in batch.column("words").to_pylist()]
         return [pa.array([[hash_of(b" ".join(t[s:s + window])) for s in range(len(t) - window + 1)] for t in texts],
@@ -197,8 +197,8 @@ def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
     spread = pieces.repartition("piece")  # an anchor's pieces can lie close together
     cut = add_columns(spread, "windows array<bigint>", windows).select(
         "anchor", "piece", "times", F.posexplode("windows").alias("from", "window"))
-    often = cut.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window")
-    return cut.join(often, "window").select("anchor", "piece", "from", (F.col("from") + window).alias("upto"))
+    often = cut.groupBy("anchor", "window").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
+    return cut.join(often, ["anchor", "window"]).select("anchor", "piece", "from", (F.col("from") + window).alias("upto"))
 
 
 def repeated_stretches(spark: SparkSession, docs: DataFrame, window: int) -> DataFrame:
@@ -229,12 +229,14 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     space and compared as they are. `kept` joins the remaining words by single spaces. Null and empty texts,
     and those shorter than a window, lose nothing. A repeated row is a copy like any other.
     """
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    spans = repeated_stretches(docs.sparkSession, keyed.select("key", "text"), window)
+    key, found = _unused(docs, "key"), _unused(docs, "spans")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    spans = repeated_stretches(docs.sparkSession, keyed.select(F.col(key).alias("key"), "text"), window)
+    spans = spans.withColumnsRenamed({"key": key, "spans": found})
 
     def keep(batch: pa.RecordBatch) -> list[pa.Array]:
         counts, removed, kept = [], [], []
-        for text, spans in zip(texts_of(batch), batch.column("spans").to_pylist()):
+        for text, spans in zip(texts_of(batch), batch.column(found).to_pylist()):
             words, at, rest = words_of(text), 0, []
             for a, b in merge_spans((s["start"], s["end"]) for s in spans or ()):
                 rest += words[at:a]
@@ -245,5 +247,12 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
             kept.append(b" ".join(rest).decode())
         return [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
 
-    return add_columns(keyed.join(spans, "key", "left"), "n_words bigint, n_removed bigint, kept string", keep).drop(
-        "key", "spans")
+    return add_columns(keyed.join(spans, key, "left"), "n_words bigint, n_removed bigint, kept string", keep).drop(
+        key, found)
+
+
+def _unused(df: DataFrame, name: str) -> str:
+    """`name`, made longer until `df` has no column of that name."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name

@@ -22,12 +22,15 @@ _ENDPOINT = r"""https?://[^\s"'<>]+"""
 # In the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "key", "endpoint"]
 _SPANS = "array<struct<start:int,rank:int,end:int,scope:int>>"
+BLOCK = 256  # items of a list that are added up together
 
 
 def _matches(text: Column, pattern: str, rank: Callable[[Column], Column]) -> Column:
     """All matches from left to right as (start, rank, end, scope); `rank` is null for those to leave out.
 
-    The text between matches gives their positions; scope counts the paragraph breaks matched before.
+    The text between matches gives their positions; scope counts the paragraph breaks matched before. Positions
+    are first counted from the start of a block of matches and then moved, as a list is copied for each item
+    added to it: so the time grows with the number of matches and not with its square.
     """
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
@@ -43,9 +46,27 @@ def _matches(text: Column, pattern: str, rank: Callable[[Column], Column]) -> Co
                         F.when(p["rank"].isNull(), state["spans"])
                         .otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
 
-    none = F.array().cast(_SPANS)
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("scope"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(sized, start, add, lambda s: s["spans"])).otherwise(none)
+    def move(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda p: F.struct(
+            (p["start"] + state["at"]).alias("start"), p["rank"].alias("rank"), (p["end"] + state["at"]).alias("end"),
+            (p["scope"] + state["scope"]).alias("scope")))
+        return F.struct((state["at"] + block["at"]).alias("at"), (state["scope"] + block["scope"]).alias("scope"),
+                        F.concat(state["spans"], F.array(moved)).alias("spans"))
+
+    def start(spans: str) -> Column:
+        return F.struct(F.lit(0).alias("at"), F.lit(0).alias("scope"), F.array().cast(spans).alias("spans"))
+
+    blocks = F.transform(_blocks(sized), lambda block: F.aggregate(block, start(_SPANS), add))
+    found = F.aggregate(blocks, start(f"array<{_SPANS}>"), move, lambda s: F.flatten(s["spans"]))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+
+
+def _blocks(items: Column) -> Column:
+    """The items of a list in lists of up to BLOCK."""
+    known = F.array(items)  # so that the items are worked out once and not for every block
+    return F.flatten(F.transform(known, lambda a: F.transform(
+        F.sequence(F.lit(0), F.floor((F.greatest(F.size(a), F.lit(1)) - 1) / BLOCK).cast("int")),
+        lambda i: F.slice(a, i * BLOCK + 1, BLOCK))))
 
 
 def _weak_parts(text: Column) -> Column:
@@ -104,14 +125,25 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(found: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Replace every stretch of text covered by `secrets` with `mask`; null texts stay null."""
-    def merge(merged: Column, s: Column) -> Column:
-        last = F.element_at(merged, -1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
-        return F.when(s["start"] < last["end"], F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(longer))) \
-            .otherwise(F.concat(merged, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end")))))
-
-    first = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end")))
-    covered = F.aggregate("secrets", first, merge)
-    after = F.transform(covered, lambda s, i: F.substring(
-        F.col("text"), s["end"] + 1, F.coalesce(F.get(covered, i + 1)["start"], F.length("text")) - s["end"]))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, F.array_join(after, mask)).otherwise(F.col("text")))
+    def step(state: Column, s: Column) -> Column:
+        gap = F.struct(state["at"].alias("start"), s["start"].alias("end"))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] < state["at"], state["kept"])
+                        .otherwise(F.concat(state["kept"], F.array(gap))).alias("kept"))
+
+    def walk(state: Column, block: Column) -> Column:
+        new = F.array(F.aggregate(block, F.struct(state["at"].alias("at"), F.array().cast(gaps).alias("kept")), step))
+        return F.get(F.transform(new, lambda n: F.struct(
+            n["at"].alias("at"), F.concat(state["kept"], F.array(n["kept"])).alias("kept"))), F.lit(0))
+
+    def cut(block: Column) -> Column:
+        first = F.get(block, F.lit(0))["start"]
+        stretch = F.substring(F.col("text"), first + 1, F.get(block, F.size(block) - 1)["end"] - first)
+        return F.flatten(F.transform(F.array(stretch), lambda t: F.transform(
+            block, lambda k: F.substring(t, k["start"] - first + 1, k["end"] - k["start"]))))
+
+    gaps = "array<struct<start:int,end:int>>"
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{gaps}>").alias("kept"))
+    kept = F.aggregate(_blocks(F.col("secrets")), start, walk, lambda s: F.concat(s["kept"], F.array(F.array(
+        F.struct(s["at"].alias("start"), F.length("text").alias("end"))))))
+    masked = F.array_join(F.flatten(F.transform(kept, cut)), mask)
+    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")))

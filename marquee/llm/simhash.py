@@ -217,9 +217,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     run = new_run_dir(docs.sparkSession, "simhash")
     prints = write_version(add_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"),
                            run, "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min(F.col("doc_id").cast("bigint")).alias("id"))
-    distinct = write_version(distinct.where("id is not null"), run, "distinct")
-    found = connected_components(link_fingerprints(distinct, max_bits))
-    components = distinct.join(found, distinct.id == found.node, "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
+    components = group_fingerprints(prints, max_bits)
     return prints.join(components, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def group_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
+    """`fingerprint` and `component_id` (see `near_duplicates`) for each distinct fingerprint of `prints`.
+
+    Fingerprints are linked by themselves, so rows without a doc_id join others as well as any.
+    """
+    run = new_run_dir(prints.sparkSession, "simhash-groups")
+    distinct = write_version(prints.groupBy("fingerprint").agg(F.min(F.col("doc_id").cast("bigint")).alias("id")),
+                             run, "distinct")
+    found = connected_components(link_fingerprints(distinct.select("fingerprint", F.col("fingerprint").alias("id")), max_bits))
+    grouped = distinct.join(found, distinct.fingerprint == found.node, "left").select(
+        "fingerprint", "id", F.coalesce("component", "fingerprint").alias("component"))
+    least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
+    return grouped.join(least, "component").select("fingerprint", "component_id")

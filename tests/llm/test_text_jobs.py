@@ -18,7 +18,7 @@ from marquee.llm.bpe import decode_bpe, default_ranks_path, encode_bpe, read_ran
 from marquee.llm.decontaminate import find_benchmark
 from marquee.llm.pretokens import SPLIT_PATTERN, split_pretokens
 from marquee.llm.quality import classify_quality, held_out
-from marquee.llm.secrets import find_secrets, mask_secrets
+from marquee.llm.secrets import ACCESS_ID, ASSIGNMENT, HEX_RUN, KINDS, find_secrets, mask_secrets
 from marquee.llm.token_edits import Edit, TokenTree
 from marquee.llm.token_files import FrequencyTable, decode_block, encode_block, read_token_files, write_token_files
 from marquee.llm.url_rules import SiteRule, judge_urls
@@ -68,6 +68,12 @@ def test_near_duplicates_equal_comparing_all_pairs(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_rows_without_an_id_join_others(spark):
+    prints = [(5, 0), (None, 0b11), (3, 0b1111), (4, 0b1111), (None, -1), (9, 255 << 30)]
+    groups = simhash.group_fingerprints(spark.createDataFrame(prints, "doc_id bigint, fingerprint bigint"))
+    assert dict(groups.collect()) == {0: 3, 0b11: 3, 0b1111: 3, -1: None, 255 << 30: 9}
+
+
 @pytest.mark.parametrize("wide", [8192, 10])
 def test_links_of_crowded_fingerprints(spark, monkeypatch, wide):
     monkeypatch.setattr(simhash, "WIDE_BUCKET", wide)
@@ -152,6 +158,13 @@ def test_repeats_equal_counting_every_window(docs, rows, empty, monkeypatch, cro
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_keep_columns_of_any_name(spark):
+    twice = prose(11, 40)
+    docs = spark.createDataFrame([(1, twice, "a", "b"), (2, twice, "c", "d")], "doc_id bigint, text string, key string, Spans string")
+    found = repeats.remove_repeats(docs).orderBy("doc_id").collect()
+    assert [(r.key, r.Spans, r.n_removed, r.kept) for r in found] == [("a", "b", 40, ""), ("c", "d", 40, "")]
+
+
 def test_benchmark_hits_equal_looking_everywhere(spark, docs, rows):
     items = [(1, prose(7, 80).split("fox")[0] + prose(4, 25)), (2, "ONE"), (3, None), (4, "..."), (None, prose(8, 12)),
              (2, "one"), (10, prose(9, 15))]
@@ -183,6 +196,27 @@ def test_secrets_and_their_masks(spark):
     assert masked[3:] == texts[3:]
 
 
+def test_long_texts_with_many_secrets_equal_plain_patterns(spark):
+    random = np.random.default_rng(8)
+    parts = ["password=abcdefghij12", "x", "été", "token: 0123456789abcdef01", "0123456789abcdef" * 2, "AKIA" + "Z9" * 8,
+             "secret=short", "\n\n"]  # made up for this test
+    texts = [" ".join(random.choice(parts, size)) for size in (1, 7, 255, 256, 257, 3000)]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    masked = dict(mask_secrets(found).select("doc_id", "text").collect())
+    for r in found.collect():
+        text = texts[r.doc_id]
+        want = [(m.start(), 0, m.end()) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 12]
+        want += [(m.start(), 1, m.end()) for m in re.finditer(ACCESS_ID, text) if len(m[0]) >= 18]
+        want += [(m.start(), 2, m.end()) for m in re.finditer(HEX_RUN, text)]
+        assert [(s.start, KINDS.index(s.kind), s.end) for s in r.secrets] == sorted(want)
+        out, at = "", 0
+        for start, _, end in sorted(want):
+            if start >= at:
+                out += text[at:start] + "[SECRET]"
+            at = max(at, end)
+        assert masked[r.doc_id] == out + text[at:]
+
+
 def test_keys_in_settings_and_beside_addresses_with_an_access_id(spark):
     access, key = "AKIA" + "Q7" * 8, "aB3/" * 10  # made up for this test
     texts = [f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}", f"https://a.b/c?AWSAccessKeyId={access} takes {key}.",
