@@ -154,3 +154,48 @@ def attendance_forecast(t: Tables, as_of: dt.datetime = config.SNAPSHOT_AS_OF) -
         "showtime_id", "in_holdout", "known_seats",
         F.greatest(F.col("known_seats"), F.least(F.col("total_seats"), F.round(expected, 6))).cast("double")
         .alias("forecast"))
+
+
+def also_booked(t: Tables) -> DataFrame:
+    """For each film, the ten now showing that its customers also booked most beyond chance.
+
+    `surplus` is the number of common customers less those expected if both films drew theirs independently.
+    It is ranked as a whole number, multiplied by all customers, so that equal ones tie exactly. A customer counts
+    once for a film, so even the busiest account has no more rows than there are films.
+    """
+    shows = t.showtimes.select(F.col("id").alias("showtime_id"), "movie_id")
+    seen = t.bookings.where("status = 'confirmed' and user_id is not null").join(shows, "showtime_id").where(
+        "movie_id is not null").select("user_id", "movie_id").distinct()
+    fans = seen.groupBy("movie_id").agg(F.count("*").cast("decimal(19,0)").alias("fans"))
+    everyone = seen.agg(F.count_distinct("user_id").cast("decimal(19,0)").alias("everyone"))
+    showing = t.movies.where("status = 'now_showing'").select(F.col("id").alias("movie_id"))
+    others = seen.join(showing, "movie_id", "left_semi").withColumnRenamed("movie_id", "also_movie_id")
+    common = seen.join(others, "user_id").where("movie_id <> also_movie_id").groupBy("movie_id", "also_movie_id").agg(
+        F.count("*").alias("common"))
+    chance = F.col("fans") * F.col("also_fans")
+    scored = common.join(fans, "movie_id").join(
+        fans.select(F.col("movie_id").alias("also_movie_id"), F.col("fans").alias("also_fans")), "also_movie_id").join(
+        F.broadcast(everyone)).withColumn("excess", F.col("common").cast("decimal(19,0)") * F.col("everyone") - chance)
+    ranked = Window.partitionBy("movie_id").orderBy(F.desc("excess"), "also_movie_id")
+    return scored.where("excess > 0").withColumn("position", F.row_number().over(ranked)).where(
+        F.col("position") <= SUGGESTIONS).select("movie_id", "position", "also_movie_id", "common", (
+            F.col("excess").cast("double") / F.col("everyone").cast("double")).alias("surplus"))
+
+
+ALSO_BOOKED_SQL = """
+WITH seen AS (
+  SELECT DISTINCT b.user_id, s.movie_id FROM bookings b JOIN showtimes s ON s.id = b.showtime_id
+  WHERE b.status = 'confirmed' AND b.user_id IS NOT NULL AND s.movie_id IS NOT NULL),
+fans AS (SELECT movie_id, COUNT(*) AS n FROM seen GROUP BY movie_id),
+common AS (
+  SELECT a.movie_id, b.movie_id AS also_movie_id, COUNT(*) AS common
+  FROM seen a JOIN seen b ON b.user_id = a.user_id AND b.movie_id <> a.movie_id GROUP BY ALL),
+scored AS (
+  SELECT c.*, everyone, common * everyone - a.n * b.n AS excess
+  FROM common c JOIN fans a ON a.movie_id = c.movie_id JOIN fans b ON b.movie_id = c.also_movie_id
+  CROSS JOIN (SELECT COUNT(DISTINCT user_id) AS everyone FROM seen)
+  WHERE c.also_movie_id IN (SELECT id FROM movies WHERE status = 'now_showing'))
+SELECT movie_id, ROW_NUMBER() OVER (PARTITION BY movie_id ORDER BY excess DESC, also_movie_id) AS position,
+       also_movie_id, common, excess / everyone AS surplus
+FROM scored WHERE excess > 0 QUALIFY position <= 10
+"""

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import (
-    accounts, audience, audit, bookings, catalog, changes, customers, exports, history, moderation_model, pricing, refunds,
-    reports, reviews, schedule, seating, sketches, validation,
+    accounts, audience, audit, bookings, catalog, changes, customers, exports, history, moderation_model, pricing, programme,
+    refunds, reports, reviews, schedule, seating, sketches, validation,
 )
 from marquee.session import new_run_dir
 from marquee.sources import requests as rq
@@ -512,3 +512,13 @@ def repeat_sign_ups(spark, tables_dir):
 def erase_closed_accounts(spark, tables_dir):
     """Tables without the personal data of closed accounts; returns what was cleared for each."""
     return _persist(spark, "erase_closed_accounts", accounts.erase_closed_accounts(_t(spark, tables_dir)))
+
+
+def also_booked(spark, tables_dir):
+    """For each film, the films now showing that its customers also booked more often than chance."""
+    return audience.also_booked(_t(spark, tables_dir))
+
+
+def plan_programme(spark, tables_dir, **parameters):
+    """A film for every free slot of the coming weeks, so that the most seats are likely to sell."""
+    return programme.plan_programme(_t(spark, tables_dir), **parameters)

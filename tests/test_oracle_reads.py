@@ -33,6 +33,7 @@ CASES = [
     (refunds.refund_liability, refunds.REFUND_LIABILITY_SQL),
     (refunds.cancellation_patterns, refunds.CANCELLATION_PATTERNS_SQL),
     (audience.customer_retention, audience.CUSTOMER_RETENTION_SQL),
+    (audience.also_booked, audience.ALSO_BOOKED_SQL),
     (pricing.booking_totals, pricing.BOOKING_TOTALS_SQL),
     (customers.booking_history, customers.BOOKING_HISTORY_SQL),
     (audit.reconcile_ledger, audit.RECONCILE_LEDGER_SQL),
