@@ -14,9 +14,11 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 _exact = regex.compile(SPLIT_PATTERN)
-# The same splits for texts of ASCII and accented Latin letters, where Python's faster `re` classes agree
-# with \p{L}, \p{N} and white space. Any other character sends the text to the exact pattern.
-_latin = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+# The same splits for texts of ASCII and accented Latin letters, with the likeliest kind first and the letters
+# listed, which is faster. Any other character sends the text to the exact pattern.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ſ"
+_latin = re.compile(
+    rf" [{_LETTERS}]+|[{_LETTERS}]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\s0-9{_LETTERS}]+|\s+(?!\S)|\s+")
 _beyond_latin = re.compile("[^\x00-\x1b\x20-\x7eÀ-ſ]")
 
 CHUNK_CHARS = 1_000_000

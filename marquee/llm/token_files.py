@@ -123,7 +123,8 @@ def _encoder(path: str) -> WordEncoder:
     model, alphabet = Tokenizer.from_file(path).model, _byte_alphabet()
 
     def encode(words: list[str]) -> list[list[int]]:
-        spelled = (word.encode().decode("latin-1").translate(alphabet) for word in words)
+        # Byte 255 stands nowhere in UTF-8, so it can separate the words while all are spelled at once.
+        spelled = b"\xff".join(map(str.encode, words)).decode("latin-1").translate(alphabet).split(alphabet[255])
         return [[token.id for token in model.tokenize(word)] for word in spelled]
 
     return WordEncoder(encode)
