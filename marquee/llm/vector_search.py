@@ -2,21 +2,28 @@
 
 A ball's centre and radius bound the inner product of a query with anything inside. Each query visits balls
 from the highest bound down, and stops once the bound is below its k-th best score so far. That score is
-shared: it starts from a sample that all shards know, and goes on from one shard of a task to the next.
+shared: it starts from a sample that all shards know, and goes on from one shard of a group to the next.
+
+Queries and vectors are both dealt into groups of bounded size, and every group of queries meets every group of
+vectors in a task of its own, so nothing but the sample passes through the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD = 16_384         # vectors in one tree
+from marquee.llm.batches import add_columns
+from marquee.session import new_run_dir
+from marquee.sources.sinks import write_version
+
+SHARD = 4096           # vectors in one tree
 LEAF = 128             # vectors in a ball that is not divided
-QUERY_BLOCK = 16_384   # queries sent to all shards at once
+GROUP = 16_384         # vectors, or queries, that one task holds
 SAMPLE = 1024          # vectors that give the first k-th scores
 _NONE = -np.iinfo(np.int64).max  # no score yet; unlike the smallest integer, it can be negated
 
@@ -112,13 +119,13 @@ def _usable(embeddings: DataFrame, scale: int) -> DataFrame:
                             & F.forall("embedding", finite)).select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
 
-def _matrices(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors, for each number of dimensions apart."""
+def _matrices(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, vectors and their places in `rows`, for each number of dimensions apart."""
     ids, lists = rows.column("vec_id").to_numpy(), rows.column("vector").to_pylist()
     sizes = np.array([len(v) for v in lists], np.int64)
     for size in np.unique(sizes):
         chosen = np.flatnonzero(sizes == size)
-        yield ids[chosen], np.array([lists[i] for i in chosen], np.float64)
+        yield ids[chosen], np.array([lists[i] for i in chosen], np.float64), chosen
 
 
 def top_inner_products(embeddings: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
@@ -128,57 +135,59 @@ def top_inner_products(embeddings: DataFrame, is_query: Column, k: int = 5, scal
     `vec_id` and `score`; equal scores are ranked by vec_id, and fewer than `k` rows come where there are
     fewer vectors. Vectors are compared with those of the same number of dimensions. Null or empty vectors,
     and those with a null or non-finite component, take no part, nor do rows without an id. Repeated ids
-    count as one vector each, but none of them is an answer to its own id.
+    count as one vector each, but none of them is an answer to its own id; a repeated query id asks once, with
+    the smallest of its vectors.
 
-    Queries go to the shards in blocks of bounded size, each of which meets every vector.
+    Each group of queries and each group of vectors is sent once for every group of the other kind.
     """
-    spark, vectors = embeddings.sparkSession, _usable(embeddings, scale)
-    queries = _usable(embeddings.where(is_query), scale)
-    blocks = queries.count() // QUERY_BLOCK + 1
-    sample = {m.shape[1]: (i, m) for i, m in _matrices(vectors.limit(SAMPLE).toArrow())}
-    parts = []
-    for block in range(blocks):
-        asked = []
-        mine = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).dropDuplicates(["vec_id"])
-        for ids, matrix in _matrices(mine.toArrow()):
-            first = TopScores(ids, k, np.full(len(ids), _NONE))
-            if matrix.shape[1] in sample:
-                known, others = sample[matrix.shape[1]]
-                first.offer(np.arange(len(ids)), inner_products(matrix, others), known)
-            asked.append((ids, matrix, first.least))
-        parts.append(vectors.mapInArrow(_searcher(spark.sparkContext.broadcast(asked), k),
-                                        "query_id bigint, vec_id bigint, score bigint"))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
+    run = new_run_dir(embeddings.sparkSession, "vectors")
+    vectors = write_version(_usable(embeddings, scale), run, "vectors")
+    queries = _usable(embeddings.where(is_query), scale).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    queries = write_version(add_columns(queries, "least bigint", _first_scores(vectors.limit(SAMPLE), k)), run, "queries")
+
+    vector_groups, query_groups = vectors.count() // GROUP + 1, queries.count() // GROUP + 1
+    asked = _dealt(queries, "query_group", query_groups, "vector_group", vector_groups)
+    answers = _dealt(vectors, "vector_group", vector_groups, "query_group", query_groups)
+    keys = ["query_group", "vector_group"]
+    found = asked.groupBy(*keys).cogroup(answers.groupBy(*keys)).applyInArrow(
+        lambda q, v: _search_group(q, v, k), "query_id bigint, vec_id bigint, score bigint")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 
-def _searcher(asked, k: int):
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tops = {m.shape[1]: (m, TopScores(ids, k, least)) for ids, m, least in asked.value}
-        for shard in _shards(batches):
-            for ids, matrix in _matrices(shard):
-                if matrix.shape[1] in tops:
-                    queries, top = tops[matrix.shape[1]]
-                    search_shard(BallTree(ids, matrix), queries, top)
-        for _, top in tops.values():
-            who, place = np.nonzero((top.scores > _NONE) & (top.scores >= top.least[:, None]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(top.query_ids[who]), pa.array(top.ids[who, place]), pa.array(top.scores[who, place])],
-                ["query_id", "vec_id", "score"])
-
-    return search
-
-
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        rest.append(batch)
-        if sum(b.num_rows for b in rest) >= SHARD:
-            yield pa.Table.from_batches(rest)
-            rest = []
-    if rest:
-        yield pa.Table.from_batches(rest)
+def _dealt(rows: DataFrame, own: str, groups: int, other: str, others: int) -> DataFrame:
+    """Rows dealt evenly into `groups`, whatever their ids, and repeated for each group of the other kind."""
+    return rows.withColumn(own, F.monotonically_increasing_id() % groups).withColumn(
+        other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint"))))
+
+
+def _first_scores(sample: DataFrame, k: int) -> Callable[[pa.RecordBatch], list[pa.Array]]:
+    """Gives each query the k-th best score among some vectors, below which no answer can lie."""
+    known = {m.shape[1]: (ids, m) for ids, m, _ in _matrices(sample.toArrow())}
+
+    def least(batch: pa.RecordBatch) -> list[pa.Array]:
+        found = np.full(batch.num_rows, _NONE)
+        for ids, matrix, rows in _matrices(batch):
+            if matrix.shape[1] in known:
+                top, (others, vectors) = TopScores(ids, k, found[rows]), known[matrix.shape[1]]
+                top.offer(np.arange(len(ids)), inner_products(matrix, vectors), others)
+                found[rows] = top.least
+        return [pa.array(found)]
+
+    return least
+
+
+def _search_group(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
+    """The best answers to some queries among some vectors, searched shard by shard."""
+    least, parts = queries.column("least").to_numpy(), []
+    tops = {m.shape[1]: (m, TopScores(ids, k, least[rows])) for ids, m, rows in _matrices(queries)}
+    for at in range(0, vectors.num_rows, SHARD):
+        for ids, matrix, _ in _matrices(vectors.slice(at, SHARD)):
+            if matrix.shape[1] in tops:
+                search_shard(BallTree(ids, matrix), *tops[matrix.shape[1]])
+    for _, top in tops.values():
+        who, place = np.nonzero((top.scores > _NONE) & (top.scores >= top.least[:, None]))
+        parts.append((top.query_ids[who], top.ids[who, place], top.scores[who, place]))
+    columns = [np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*parts)] or [np.zeros(0, np.int64)] * 3
+    return pa.table(dict(zip(["query_id", "vec_id", "score"], columns)))

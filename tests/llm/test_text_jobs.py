@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import repeats, simhash
+from marquee.llm import repeats, simhash, vector_search
 from marquee.llm.bpe import decode_bpe, default_ranks_path, encode_bpe, read_ranks, word_encoder
 from marquee.llm.decontaminate import find_benchmark
 from marquee.llm.pretokens import SPLIT_PATTERN, split_pretokens
@@ -240,7 +240,10 @@ def test_url_rules(spark):
                      (None, "block"), (None, "block"), *[(None, "allow")] * 4]
 
 
-def test_nearest_vectors_are_exact(spark):
+@pytest.mark.parametrize("group", [vector_search.GROUP, 90])
+def test_nearest_vectors_are_exact(spark, monkeypatch, group):
+    monkeypatch.setattr(vector_search, "GROUP", group)
+    monkeypatch.setattr(vector_search, "SAMPLE", group)
     random = np.random.default_rng(8)
     vectors = [(i, v.tolist()) for i, v in enumerate(np.round(random.normal(size=(600, 4)), 1))]
     odd = [(1000, None), (1001, [1.0, None, 0.0, 0.0]), (1002, [float("nan")] * 4), (1003, []), (1050, [1.0, 2.0])]
@@ -252,6 +255,14 @@ def test_nearest_vectors_are_exact(spark):
         assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == q) == [
             (n, i, -s) for n, (s, i) in enumerate(best, 1)]
     assert {r.query_id for r in found} == set(range(0, 600, 50))
+    assert top_inner_products(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_repeated_vectors_and_queries(spark):
+    rows = [(0, [1.0, 0.0]), (0, [2.0, 0.0]), (7, [1.0, 1.0]), (7, [1.0, 1.0]), (3, [1.0, 5.0]), (None, [9.0, 9.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = top_inner_products(table, F.col("vec_id") == 0, k=2, scale=1).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 3, 1), (0, 2, 7, 1)]
 
 
 def test_quality_on_held_out_documents(spark, empty):
