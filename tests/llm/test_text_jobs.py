@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
@@ -103,6 +104,13 @@ def test_tokens_equal_the_tokenizer_library(docs, rows, empty):
     assert encode_bpe(empty).count() == 0
 
 
+def test_latin_texts_split_as_by_the_exact_pattern():
+    random, letters = np.random.default_rng(12), list("ab'stmdrevl  \n\t12_-×÷éſÀ.!\x0b\x1b~`")
+    for size in random.integers(0, 15, 20_000):
+        text = "".join(random.choice(letters, size))
+        assert split_pretokens(text) == regex.findall(SPLIT_PATTERN, text)
+
+
 def test_token_counts_follow_edits():
     encoder, random = word_encoder(default_ranks_path()), np.random.default_rng(6)
     letters = list("ab'sl  \n\té12²_-")
