@@ -3,8 +3,9 @@
 Comparing every document with an automaton of the whole corpus would grow as its square. Instead the corpus
 is cut so that equal windows always meet: each window of words belongs to its anchor, the run of a few words
 in it with the smallest hash. Neighbouring windows mostly share an anchor and travel as one piece. Pieces
-that occur once under an anchor of their own are done; the distinct pieces of every other anchor go through
-one small automaton, which tells how often each window in them occurs.
+that occur once under an anchor of their own are done. The distinct pieces of every other anchor are dealt into
+shards of a bounded size, and each shard goes through one small automaton, which tells how often each window in
+it occurs. Windows that occur in several shards of an anchor are found by comparing what the automata hold.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from marquee.session import new_run_dir
 from marquee.sources.sinks import write_version
 
 ANCHOR_WORDS = 8
-CROWDED = 256  # distinct pieces of one anchor; beyond, each window is counted by itself
+SHARD = 256  # distinct pieces that share an automaton, about
 _ODD = np.uint64(0x9E3779B97F4A7C15)  # the odd 64-bit number next to 2 ** 64 / golden ratio, to mix hashes
 _PIECE = "anchor bigint, piece bigint, start int, end int"
+_KEY = ["hash_64", "hash_32"]  # two hashes that tell a document from all others, also among many billions
 
 
 def words_of(text: str) -> list[bytes]:
@@ -106,49 +108,60 @@ class SuffixAutomaton:
             if self.link[state] > 0:
                 self.count[self.link[state]] += self.count[state]
 
-    def repeated(self, words: Iterable, window: int) -> list[int]:
-        """Starts of the windows of a text taken in before that occur at least twice."""
-        state, found = 0, []
+    def windows(self, words: Iterable, window: int) -> Iterator[tuple[int, int]]:
+        """(start, state) of each window of a text taken in before; equal windows have the same state."""
+        state = 0
         for end, word in enumerate(words, 1):
             state = self.next[state][word]
             while self.length[self.link[state]] >= window:
                 state = self.link[state]
-            if end >= window and self.count[state] > 1:
-                found.append(end - window)
-        return found
+            if end >= window:
+                yield end - window, state
 
 
-def _search_anchor(rows: list[tuple[int, int, bytes]], window: int) -> Iterator[tuple[int, int, int]]:
-    """(piece, start, end) of every repeated stretch in the distinct pieces (hash, times, text) of an anchor."""
+def _search_shard(rows: list[tuple[int, int, bytes]], window: int, alone: bool) -> Iterator[tuple]:
+    """(piece, start, end, null) of every repeated stretch in the distinct pieces (hash, times, text) of a shard.
+
+    Unless the shard is `alone` under its anchor, also (piece, start, end, hash) of each different window in it.
+    """
     automaton, pieces = SuffixAutomaton(), [(piece, times, text.split()) for piece, times, text in rows]
     for _, times, words in pieces:
         automaton.add(words, times)
     automaton.finish()
+    seen = set()
     for piece, _, words in pieces:
-        for a, b in merge_spans((s, s + window) for s in automaton.repeated(words, window)):
-            yield piece, a, b
+        repeated = []
+        for start, state in automaton.windows(words, window):
+            if automaton.count[state] > 1:
+                repeated.append((start, start + window))
+            if not alone and state not in seen:
+                seen.add(state)
+                yield piece, start, start + window, hash_of(b" ".join(words[start:start + window]))
+        for a, b in merge_spans(repeated):
+            yield piece, a, b, None
 
 
 def _cut_pieces(docs: DataFrame, window: int) -> DataFrame:
-    """A row for each piece of each document, with the document's id and a hash of its text."""
+    """A row for each piece of each document, with the document's key."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                found = [(key, *row) for key, text in zip(part.column("key").to_pylist(), texts_of(part))
+                keys = zip(*(part.column(k).to_pylist() for k in _KEY))
+                found = [(*key, *row) for key, text in zip(keys, texts_of(part))
                          for row in pieces_of(words_of(text), window)]
                 if found:
-                    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+                    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
                     columns = [pa.array(c, k) for c, k in zip(zip(*found), kinds)]
-                    yield pa.RecordBatch.from_arrays(columns, ["key", "anchor", "piece", "start", "end"])
+                    yield pa.RecordBatch.from_arrays(columns, [*_KEY, "anchor", "piece", "start", "end"])
 
-    return docs.mapInArrow(cut, f"key bigint, {_PIECE}")
+    return docs.mapInArrow(cut, f"hash_64 bigint, hash_32 int, {_PIECE}")
 
 
 def _read_pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`wanted` (key, anchor, piece, times, pieces, start, end) with the words of each piece as `words`."""
+    """`wanted` (document key, anchor, piece, times, pieces, start, end) with the words of each piece as `words`."""
     names = ["anchor", "piece", "times", "pieces"]
-    rows = wanted.groupBy("key").agg(F.collect_list(F.struct(*names, "start", "end")).alias("rows"))
+    rows = wanted.groupBy(_KEY).agg(F.collect_list(F.struct(*names, "start", "end")).alias("rows"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,67 +171,61 @@ def _read_pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 columns.append(pa.array([b" ".join(words[r["start"]:r["end"]]) for r in rows], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, [*names, "words"])
 
-    return docs.join(rows, "key").select("text", "rows").mapInArrow(
+    return docs.join(rows, _KEY).select("text", "rows").mapInArrow(
         read, "anchor bigint, piece bigint, times bigint, pieces bigint, words binary")
 
 
 def _search_pieces(pieces: DataFrame, window: int) -> DataFrame:
-    """The repeated stretches of pieces whose anchor has a bounded number of them."""
+    """The rows of `_search_shard` for all shards, with their anchor."""
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, rows = None, []
+        shard, rows = None, []
 
         def result() -> pa.RecordBatch:
-            found = list(_search_anchor(rows, window))
-            columns = [pa.array([anchor] * len(found), pa.int64())]
-            columns += [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32()))]
-            return pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "from", "upto"])
+            found = list(_search_shard(rows, window, alone=shard[1] == 1))
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+            columns = [pa.array([shard[0]] * len(found), pa.int64())]
+            columns += [pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)]
+            return pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "from", "upto", "window"])
 
         for batch in batches:
-            for a, *row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "piece", "times", "words"))):
-                if a != anchor and rows:
+            columns = (batch.column(c).to_pylist() for c in ("anchor", "shards", "shard", "piece", "times", "words"))
+            for *at, piece, times, words in zip(*columns):
+                if at != shard and rows:
                     yield result()
                     rows = []
-                anchor = a
-                rows.append(row)
+                shard = at
+                if not rows or rows[-1][0] != piece:  # a repeated row brings its pieces again
+                    rows.append((piece, times, words))
         if rows:
             yield result()
 
-    together = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    return together.mapInArrow(search, "anchor bigint, piece bigint, from int, upto int")
-
-
-def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
-    """The same for crowded anchors: every window of a piece is counted under the anchor and its own hash."""
-    def windows(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = [w.split() for w in batch.column("words").to_pylist()]
-        return [pa.array([[hash_of(b" ".join(t[s:s + window])) for s in range(len(t) - window + 1)] for t in texts],
-                         pa.list_(pa.int64()))]
-
-    spread = pieces.repartition("piece")  # an anchor's pieces can lie close together
-    cut = add_columns(spread, "windows array<bigint>", windows).select(
-        "anchor", "piece", "times", F.posexplode("windows").alias("from", "window"))
-    often = cut.groupBy("anchor", "window").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
-    return cut.join(often, ["anchor", "window"]).select("anchor", "piece", "from", (F.col("from") + window).alias("upto"))
+    shards = F.ceil(F.col("pieces") / SHARD)
+    dealt = pieces.withColumn("shards", shards).withColumn("shard", F.pmod("piece", "shards"))
+    together = dealt.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "piece")
+    return together.mapInArrow(search, "anchor bigint, piece bigint, from int, upto int, window bigint")
 
 
 def repeated_stretches(spark: SparkSession, docs: DataFrame, window: int) -> DataFrame:
-    """`key` and `spans` (start, end in words) of all documents with a window that occurs elsewhere too."""
+    """The key and `spans` (start, end in words) of all documents with a window that occurs elsewhere too."""
     run = new_run_dir(spark, "repeats")
     cut = write_version(_cut_pieces(docs, window), run, "pieces")
     distinct = cut.groupBy("anchor", "piece").agg(
-        F.count("*").alias("times"), F.min(F.struct("key", "start", "end")).alias("place"))
+        F.count("*").alias("times"), F.min(F.struct(*_KEY, "start", "end")).alias("place"))
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("pieces"))
+    stretch = ["anchor", "piece", "from", "upto"]
     shared = distinct.where("times > 1").select(
         "anchor", "piece", F.lit(0).alias("from"), (F.col("place.end") - F.col("place.start")).alias("upto"))
     several = distinct.join(anchors.where("pieces > 1"), "anchor").select("place.*", "anchor", "piece", "times", "pieces")
-    texts = write_version(_read_pieces(docs, several), run, "texts")
-    few = F.col("pieces") <= CROWDED
-    found = shared.union(_search_pieces(texts.where(few), window)).union(_count_windows(texts.where(~few), window))
+    searched = write_version(_search_pieces(_read_pieces(docs, several), window), run, "searched")
+    windows = searched.where("window is not null")
+    in_shards = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1")
+    found = shared.union(searched.where("window is null").select(stretch)).union(
+        windows.join(in_shards, ["anchor", "window"]).select(stretch))
     found = found.groupBy("anchor", "piece").agg(F.collect_set(F.struct("from", "upto")).alias("found"))
     found = write_version(found, run, "found")  # as a table, so that the join can divide a piece with many copies
-    spans = cut.join(found, ["anchor", "piece"]).select("key", F.explode(F.transform("found", lambda f: F.struct(
+    spans = cut.join(found, ["anchor", "piece"]).select(*_KEY, F.explode(F.transform("found", lambda f: F.struct(
         (F.col("start") + f["from"]).alias("start"), (F.col("start") + f["upto"]).alias("end")))).alias("span"))
-    return spans.groupBy("key").agg(F.collect_list("span").alias("spans"))
+    return spans.groupBy(_KEY).agg(F.collect_set("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -229,10 +236,12 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     space and compared as they are. `kept` joins the remaining words by single spaces. Null and empty texts,
     and those shorter than a window, lose nothing. A repeated row is a copy like any other.
     """
-    key, found = _unused(docs, "key"), _unused(docs, "spans")
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    spans = repeated_stretches(docs.sparkSession, keyed.select(F.col(key).alias("key"), "text"), window)
-    spans = spans.withColumnsRenamed({"key": key, "spans": found})
+    names = {name: _unused(docs, name) for name in (*_KEY, "spans")}
+    *key, found = names.values()
+    hashes = dict(zip(_KEY, (F.xxhash64("doc_id", "text"), F.hash("doc_id", "text"))))
+    spans = repeated_stretches(docs.sparkSession, docs.select("text", *(h.alias(k) for k, h in hashes.items())), window)
+    spans = spans.withColumnsRenamed(names)
+    keyed = docs.withColumns({names[k]: h for k, h in hashes.items()})
 
     def keep(batch: pa.RecordBatch) -> list[pa.Array]:
         counts, removed, kept = [], [], []
@@ -248,7 +257,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         return [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
 
     return add_columns(keyed.join(spans, key, "left"), "n_words bigint, n_removed bigint, kept string", keep).drop(
-        key, found)
+        *names.values())
 
 
 def _unused(df: DataFrame, name: str) -> str:

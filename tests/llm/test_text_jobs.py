@@ -153,9 +153,13 @@ def test_token_files_keep_order_and_starts(spark, docs, rows, empty, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
-@pytest.mark.parametrize("crowded", [256, 0])
-def test_repeats_equal_counting_every_window(docs, rows, empty, monkeypatch, crowded):
-    monkeypatch.setattr(repeats, "CROWDED", crowded)
+@pytest.mark.parametrize("shard", [256, 2])
+def test_repeats_equal_counting_every_window(spark, rows, empty, monkeypatch, shard):
+    monkeypatch.setattr(repeats, "SHARD", shard)
+    passage = prose(21, 50)
+    rows = rows + [(100 + i, f"{prose(30 + i, 20)} {passage} {prose(60 + i, 20)}") for i in range(12)]
+    docs = spark.createDataFrame(rows + rows[-1:], DOCS)  # the last row comes twice
+    rows = rows + [(None, rows[-1][1])]
     words = {i: (t or "").encode().split() for i, t in rows}
     seen = Counter(tuple(w[s:s + 35]) for w in words.values() for s in range(len(w) - 34))
     for r in repeats.remove_repeats(docs).collect():
