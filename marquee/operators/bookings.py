@@ -29,6 +29,7 @@ which bounds the lineage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -196,7 +197,7 @@ def process_booking_requests(t: Tables, work_dir: str) -> ChangeResult:
 
 # ---------------------------------------------------------------- cancellations
 
-def cancel_bookings(t: Tables) -> ChangeResult:
+def cancel_bookings(t: Tables, save: Callable[[DataFrame], DataFrame] = lambda decided: decided) -> ChangeResult:
     """Apply cancellation requests in order.
 
     Reasons: not_customer; not_cancellable (no confirmed booking with that
@@ -204,7 +205,9 @@ def cancel_bookings(t: Tables) -> ChangeResult:
     too_late (the show starts no more than two hours after the request).
     Per booking, the earliest request that passes every rule is accepted;
     later requests for it are not_cancellable, earlier failing ones keep
-    their own reason. This is a per-booking aggregate and a join.
+    their own reason. This is a per-booking aggregate and a join. All table
+    versions follow from the decisions; `save` can store these, so that they
+    are worked out once.
     """
     req = rq.cancel_requests(t.api_requests)
     customers = t.users.filter(F.col("role_id") == config.ROLE_CUSTOMER).select(
@@ -227,9 +230,9 @@ def cancel_bookings(t: Tables) -> ChangeResult:
         (~in_time, "too_late"),
     )
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    outcomes = r.select("request_id", "booking_id", "accepted", "reason")
-    done = r.filter("accepted").select("booking_id", F.col("ts").alias("cancel_ts"))
-    return ChangeResult(outcomes, cancelled_tables(
+    decided = save(r.select("request_id", "booking_id", "accepted", "reason", "ts"))
+    done = decided.filter("accepted").select("booking_id", F.col("ts").alias("cancel_ts"))
+    return ChangeResult(decided.drop("ts"), cancelled_tables(
         {"bookings": t.bookings, "booking_items": t.booking_items, "payments": t.payments}, done))
 
 

@@ -14,6 +14,7 @@ id: request ids are unique, so new ids are unique and stable on a re-run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -125,8 +126,11 @@ def _drop_featured_when(app_settings: DataFrame, flag: DataFrame) -> DataFrame:
     return _as_table(marked.filter(keep), "app_settings")
 
 
-def delete_movies(t: Tables) -> ChangeResult:
-    """Delete movies without bookings, cascading to shows, reviews, genre links and the pin."""
+def delete_movies(t: Tables, save: Callable[[DataFrame], DataFrame] = lambda decided: decided) -> ChangeResult:
+    """Delete movies without bookings, cascading to shows, reviews, genre links and the pin.
+
+    All table versions follow from the decisions; `save` can store these, so that they are worked out once.
+    """
     req = rq.movie_delete_requests(t.api_requests)
     existing = t.movies.select(F.col("id").alias("movie_id"), F.lit(True).alias("exists"))
     booked = (
@@ -144,8 +148,8 @@ def delete_movies(t: Tables) -> ChangeResult:
         (order_key() != F.col("first_ord"), "not_found"),
     )
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    outcomes = r.select("request_id", "movie_id", "accepted", "reason")
-    gone = r.filter("accepted").select("movie_id").distinct()
+    outcomes = save(r.select("request_id", "movie_id", "accepted", "reason"))
+    gone = outcomes.filter("accepted").select("movie_id").distinct()
     gone_id = gone.withColumnRenamed("movie_id", "id")
     movies = t.movies.join(gone_id, "id", "left_anti")
     showtimes = t.showtimes.join(gone, "movie_id", "left_anti")

@@ -113,7 +113,12 @@ LEFT JOIN (SELECT booking_id, string_agg(label, ', ' ORDER BY row_label, seat_nu
 def booking_ticket(t: Tables, keys: DataFrame) -> DataFrame:
     """Ticket lookup for (booking_id, user_id) pairs; another user's booking is not found."""
     k = keys.filter(F.col("user_id").isNotNull()).select("booking_id", "user_id").dropDuplicates()
-    h = booking_history(t).select("booking_id", "user_id", "reference", "status", "total_amount", "seats") \
+    asked = k.select("booking_id")
+    only_asked = t.replace(
+        bookings=t.bookings.join(asked.withColumnRenamed("booking_id", "id"), "id", "left_semi"),
+        booking_items=t.booking_items.join(asked, "booking_id", "left_semi"),
+        payments=t.payments.join(asked, "booking_id", "left_semi"))
+    h = booking_history(only_asked).select("booking_id", "user_id", "reference", "status", "total_amount", "seats") \
         .withColumn("found", F.lit(True))
     return k.join(h, ["booking_id", "user_id"], "left").select(
         "booking_id", "user_id", F.coalesce("found", F.lit(False)).alias("found"),

@@ -12,6 +12,7 @@ text `q`, a `status`, the `day` or moment `as_of` to report on.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ def _t(spark: SparkSession, tables_dir: str) -> tb.Tables:
     return tb.Tables.load(spark, tables_dir)
 
 
+def _decide_once(spark: SparkSession, job: str, change: Callable[..., changes.ChangeResult], t: tb.Tables) -> DataFrame:
+    """Like `_persist` for a change that can save its decisions before the table versions are made from them."""
+    run = new_run_dir(spark, job)
+    result = change(t, save=lambda decided: write_version(decided, run, "outcomes"))
+    for name, df in result.tables.items():
+        write_version(df, run, name)
+    return result.outcomes
+
+
 def _persist(spark: SparkSession, job: str, result: changes.ChangeResult) -> DataFrame:
     """Write a change's table versions and outcomes to a new folder; return the outcomes."""
     run = new_run_dir(spark, job)
@@ -352,7 +362,7 @@ def update_movies(spark, tables_dir):
 
 def delete_movies(spark, tables_dir):
     """Delete movies without bookings, cascading to shows, reviews, genre links and the pin."""
-    return _persist(spark, "delete_movies", changes.delete_movies(_t(spark, tables_dir)))
+    return _decide_once(spark, "delete_movies", changes.delete_movies, _t(spark, tables_dir))
 
 
 def set_featured_movie(spark, tables_dir):
@@ -399,7 +409,7 @@ def moderate_reviews(spark, tables_dir):
 
 def cancel_bookings(spark, tables_dir):
     """Apply cancellations in order: release seats, refund payments, mark bookings cancelled."""
-    return _persist(spark, "cancel_bookings", bookings.cancel_bookings(_t(spark, tables_dir)))
+    return _decide_once(spark, "cancel_bookings", bookings.cancel_bookings, _t(spark, tables_dir))
 
 
 def admit_bookings(spark, tables_dir):
@@ -467,7 +477,8 @@ def write_tables(spark, tables_dir):
     }
     report = None
     for name, df in parts.items():
-        written = write_version(df, run, name, partition_by=["part_date"])
+        by_date = df.hint("rebalance", F.col("part_date"))  # few files per date; a very busy date gets several
+        written = write_version(by_date, run, name, partition_by=["part_date"])
         counts = written.groupBy("part_date").agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("table_name"), F.col("part_date").cast("date").alias("part_date"), "row_count")
         report = counts if report is None else report.unionByName(counts)

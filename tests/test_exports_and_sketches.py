@@ -67,14 +67,17 @@ def test_movie_documents_parse_back(tables001):
         assert [v["feedback_id"] for v in doc["reviews"]] == [v.feedback_id for v in row.reviews]
 
 
-def test_write_tables_partitions_every_row_once(spark, sf0001_dir):
+def test_write_tables_partitions_every_row_once(spark, sf0001_dir, tmp_path, monkeypatch):
     from marquee.plans import jobs
 
+    monkeypatch.setattr(jobs, "new_run_dir", lambda spark, job: str(tmp_path))
     report = jobs.write_tables(spark, sf0001_dir)
     t = Tables.load(spark, sf0001_dir)
     sums = {r.table_name: r.n for r in report.groupBy("table_name").agg(F.sum("row_count").alias("n")).collect()}
     assert sums == {"bookings": t.bookings.count(), "payments": t.payments.count(),
                     "booking_items": t.booking_items.count()}
+    dates = list(tmp_path.glob("*.parquet/part_date=*"))
+    assert len(dates) == report.count() and all(len(list(date.glob("*.parquet"))) == 1 for date in dates)
 
 
 def test_approx_distinct_bookers_within_five_percent(tables001):
