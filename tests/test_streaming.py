@@ -5,6 +5,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.changes import id_base
@@ -172,6 +173,19 @@ def test_requests_later_than_any_lateness_are_kept(spark, tmp_path):
     assert sorted(r.request_id for r in found.collect()) == [0, 1, 10, 11, 20, 21, 30, 31]
 
 
+@pytest.mark.parametrize("job", ["request_volume_stream"])
+def test_many_small_files_make_one_batch(spark, sf0001_dir, tmp_path, monkeypatch, job):
+    log = tmp_path / "log"
+    log.mkdir()
+    split_log(sf0001_dir, str(log), 5)
+    batches, run = [], sj._run
+    monkeypatch.setattr(sj, "_source", lambda tables_dir: str(log))
+    monkeypatch.setattr(sj, "_run", lambda stream, checkpoint, handler: run(
+        stream, checkpoint, lambda batch, batch_id: batches.append((batch_id, batch.count() > 0))))
+    getattr(sj, job)(spark, sf0001_dir)
+    assert batches == [(0, True)]
+
+
 def test_streams_over_an_empty_log_give_no_rows(spark, tmp_path):
     spark.createDataFrame([], table_schema("api_requests")).write.parquet(str(tmp_path / "log"))
     assert sj.run_request_ingest(spark, str(tmp_path / "log"), str(tmp_path / "out")).count() == 0
