@@ -18,6 +18,7 @@ HOLDOUT_MODULUS = 5        # ids divisible by this are kept from learning
 HOLDOUT_HOURS = 48         # held-out shows are forecast this long before they start
 HORIZON_DAYS = 30          # sales earlier than this before a show are learnt together
 SUGGESTIONS = 10
+BUSY_ACCOUNTS = 4          # accounts with the most films, whose pairs of films are not listed
 
 
 def customer_retention(t: Tables) -> DataFrame:
@@ -160,22 +161,38 @@ def also_booked(t: Tables) -> DataFrame:
     """For each film, the ten now showing that its customers also booked most beyond chance.
 
     `surplus` is the number of common customers less those expected if both films drew theirs independently.
-    It is ranked as a whole number, multiplied by all customers, so that equal ones tie exactly. A customer counts
-    once for a film, so even the busiest account has no more rows than there are films.
+    It is ranked as a whole number, multiplied by all customers, so that equal ones tie exactly.
+
+    An account that books for others, such as a box office, has nearly every film and so makes nearly every pair. The
+    few busiest accounts are therefore not paired film by film: each film has a bit for each of them. Among films
+    with the same bits that share no other customer with a given film, those with fewer customers come first, so
+    only the first of them can be among its ten.
     """
     shows = t.showtimes.select(F.col("id").alias("showtime_id"), "movie_id")
     seen = t.bookings.where("status = 'confirmed' and user_id is not null").join(shows, "showtime_id").where(
         "movie_id is not null").select("user_id", "movie_id").distinct()
-    fans = seen.groupBy("movie_id").agg(F.count("*").cast("decimal(19,0)").alias("fans"))
+    busiest = [r.user_id for r in seen.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").take(BUSY_ACCOUNTS)]
+    bit = F.lit(0)
+    for i, account in enumerate(busiest):
+        bit = F.when(F.col("user_id") == account, 1 << i).otherwise(bit)
+    films = seen.groupBy("movie_id").agg(F.count("*").cast("decimal(19,0)").alias("fans"), F.sum(bit).alias("busy"))
     everyone = seen.agg(F.count_distinct("user_id").cast("decimal(19,0)").alias("everyone"))
     showing = t.movies.where("status = 'now_showing'").select(F.col("id").alias("movie_id"))
-    others = seen.join(showing, "movie_id", "left_semi").withColumnRenamed("movie_id", "also_movie_id")
-    common = seen.join(others, "user_id").where("movie_id <> also_movie_id").groupBy("movie_id", "also_movie_id").agg(
-        F.count("*").alias("common"))
-    chance = F.col("fans") * F.col("also_fans")
-    scored = common.join(fans, "movie_id").join(
-        fans.select(F.col("movie_id").alias("also_movie_id"), F.col("fans").alias("also_fans")), "also_movie_id").join(
-        F.broadcast(everyone)).withColumn("excess", F.col("common").cast("decimal(19,0)") * F.col("everyone") - chance)
+    also_films = films.join(showing, "movie_id", "left_semi").toDF("also_movie_id", "also_fans", "also_busy")
+
+    others = seen.where(~F.col("user_id").isin(busiest))
+    pairs = others.join(others.join(showing, "movie_id", "left_semi").withColumnRenamed(
+        "movie_id", "also_movie_id"), "user_id")
+    alike = Window.partitionBy("also_busy").orderBy("also_fans", "also_movie_id")
+    first = also_films.where("also_busy > 0").withColumn("place", F.row_number().over(alike)).where(
+        F.col("place") <= SUGGESTIONS + 1)  # one of them may be the film itself
+    by_bits = films.join(F.broadcast(first), F.col("busy").bitwiseAND(F.col("also_busy")) > 0).select(
+        "movie_id", "also_movie_id", F.lit(0).alias("n"))
+    common = pairs.select("movie_id", "also_movie_id", F.lit(1).alias("n")).unionAll(by_bits).where(
+        "movie_id <> also_movie_id").groupBy("movie_id", "also_movie_id").agg(F.sum("n").alias("n"))
+    scored = common.join(films, "movie_id").join(also_films, "also_movie_id").join(F.broadcast(everyone)).withColumn(
+        "common", F.col("n") + F.bit_count(F.col("busy").bitwiseAND(F.col("also_busy")))).withColumn(
+        "excess", F.col("common").cast("decimal(19,0)") * F.col("everyone") - F.col("fans") * F.col("also_fans"))
     ranked = Window.partitionBy("movie_id").orderBy(F.desc("excess"), "also_movie_id")
     return scored.where("excess > 0").withColumn("position", F.row_number().over(ranked)).where(
         F.col("position") <= SUGGESTIONS).select("movie_id", "position", "also_movie_id", "common", (

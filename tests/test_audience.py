@@ -1,7 +1,9 @@
 """Sessions, suggestions, forecasts, called-off shows and movie versions against plain models and their laws."""
 
 import datetime as dt
+import os
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from marquee.operators import audience, history, refunds
 from marquee.sources.tables import Tables
 from tests.builders import TS, d, movie, request, screen, seats_for, show, tables, user
+from tests.conftest import data_root
+from tests.oracle import duckdb_rows
 
 
 def test_sessions_equal_a_walk_through_each_account(spark):
@@ -126,3 +130,21 @@ def test_movie_history_ends_with_the_deletion(spark):
     assert [(r.version, r.request_id, r.title) for r in rows] == [(0, None, "Movie 1"), (1, 1, "New"), (2, 2, "New")]
     assert "title" in rows[1].changed and rows[2].changed == []
     assert rows[2].valid_to == TS + dt.timedelta(seconds=4)
+
+
+@pytest.mark.parametrize("busy", [0, 1, 4])
+def test_also_booked_is_the_same_whoever_counts_as_busy(spark, tmp_path, monkeypatch, busy):
+    monkeypatch.setattr(audience, "BUSY_ACCOUNTS", busy)
+    films = range(1, 61)
+    booked = [(uid, film) for uid in range(1, 7) for film in films if film % uid == 0]
+    booked += [(uid, film) for uid in range(7, 60) for film in (uid, uid % 7 + 1)]
+    t = tables(spark, movies=[movie(i) for i in films], showtimes=[show(i, movie_id=i) for i in films],
+               bookings=[{"id": i, "user_id": uid, "showtime_id": film, "status": "confirmed"}
+                         for i, (uid, film) in enumerate(booked)])
+    for name in ("movies", "showtimes", "bookings"):
+        t[name].coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    sql = audience.ALSO_BOOKED_SQL
+    for name in ("movies", "showtimes", "bookings"):
+        sql = re.sub(rf"\b{name}\b", f"read_parquet('{tmp_path}/{name}.parquet/*.parquet')", sql)
+    _, want = duckdb_rows(os.path.join(data_root(), "sf0.001"), sql)
+    assert want and sorted(tuple(r)[:4] for r in audience.also_booked(t).collect()) == sorted(r[:4] for r in want)
