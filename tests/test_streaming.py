@@ -173,7 +173,8 @@ def test_requests_later_than_any_lateness_are_kept(spark, tmp_path):
     assert sorted(r.request_id for r in found.collect()) == [0, 1, 10, 11, 20, 21, 30, 31]
 
 
-@pytest.mark.parametrize("job", ["request_volume_stream", "dashboard_by_hour", "live_occupancy_stream", "request_ingest_stream"])
+@pytest.mark.parametrize("job", ["request_volume_stream", "booking_stream", "dashboard_by_hour", "live_occupancy_stream",
+                                 "request_ingest_stream"])
 def test_many_small_files_make_one_batch(spark, sf0001_dir, tmp_path, monkeypatch, job):
     log = tmp_path / "log"
     log.mkdir()
