@@ -52,6 +52,14 @@ def repeat_sign_ups(t: Tables) -> DataFrame:
         "request_id", "near_customers", "same_name", F.col("best.latest.id").alias("user_id"))
 
 
+def _key_or_own(key: Column) -> Column:
+    """The key as text, or for a request without one a text that no key equals.
+
+    Most requests name no email. If their key stayed null, one task of the join would get them all.
+    """
+    return F.coalesce(key.cast("string"), F.concat(F.lit(" request "), F.col("request_id").cast("string")))
+
+
 def erase_closed_accounts(t: Tables) -> ChangeResult:
     """New versions of users, feedback and api_requests without the personal data of closed customer accounts.
 
@@ -67,22 +75,27 @@ def erase_closed_accounts(t: Tables) -> ChangeResult:
         normalised_email("email"), no_email).alias("emails"))
     owners = accounts.select("user_id", F.lit(True).alias("closed"))
 
-    feedback = t.feedback.join(owners, "user_id", "left")
-    reviews = feedback.where("closed and not comment <=> ''").groupBy("user_id").agg(F.count("*").alias("reviews"))
-    feedback = feedback.withColumn("comment", F.when(F.col("closed"), F.lit("")).otherwise(F.col("comment")))
+    reviews = t.feedback.where("not comment <=> ''").groupBy("user_id").agg(F.count("*").alias("reviews"))
+    feedback = t.feedback.join(owners, "user_id", "left").withColumn(
+        "comment", F.when(F.col("closed"), F.lit("")).otherwise(F.col("comment")))
 
     sign_up = F.col("kind") == "register"
     email = normalised_email(F.from_json(F.when(sign_up & F.col("body_ok"), F.col("body")), "email string")["email"])
     log = rq.classify(t.api_requests).withColumn("sign_up_email", F.when(~is_blank(email), email))
     emails = accounts.select(F.col("user_id").alias("owner"), F.explode("emails").alias("sign_up_email")).where(
         ~is_blank("sign_up_email")).distinct()
-    known = emails.select("sign_up_email").distinct().withColumn("known", F.lit(True))
-    log = log.join(owners, "user_id", "left").join(known, "sign_up_email", "left")
+    # Counted per sender and email first, so that busy accounts are few rows when they meet the closed ones.
     cleared = log.where("body is not null")
-    sent = cleared.where("closed").groupBy("user_id").agg(F.count("*").alias("n"))
-    named = cleared.where("known").join(emails, "sign_up_email").where("not owner <=> user_id").groupBy(
-        F.col("owner").alias("user_id")).agg(F.count("*").alias("n"))
+    sent = cleared.groupBy("user_id").agg(F.count("*").alias("n"))
+    named = cleared.where("sign_up_email is not null").groupBy("sign_up_email", "user_id").agg(
+        F.count("*").alias("n")).join(emails, "sign_up_email").where("not owner <=> user_id").select(
+        F.col("owner").alias("user_id"), "n")
     requests = sent.unionByName(named).groupBy("user_id").agg(F.sum("n").alias("requests"))
+
+    senders = owners.select(F.col("user_id").cast("string").alias("sender"), "closed")
+    known = emails.select(F.col("sign_up_email").alias("named")).distinct().withColumn("known", F.lit(True))
+    log = log.withColumn("sender", _key_or_own(F.col("user_id"))).withColumn("named", _key_or_own(F.col("sign_up_email")))
+    log = log.join(senders, "sender", "left").join(known, "named", "left")
     gone = F.coalesce("closed", "known", F.lit(False)) | (sign_up & ~F.col("body_ok"))
     log = log.withColumn("body", F.when(~gone, F.col("body")))
 

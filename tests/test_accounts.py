@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from marquee.operators.accounts import erase_closed_accounts, repeat_sign_ups
 from marquee.sources.tables import Tables, table_schema
 
@@ -53,3 +55,18 @@ def test_closed_accounts_leave_no_personal_data(spark):
     again = erase_closed_accounts(t.replace(**result.tables))
     assert {tuple(r) for r in again.outcomes.collect()} == {(1, 0, 0), (4, 0, 0)}
     assert all(sorted(map(str, df.collect())) == sorted(map(str, after[name])) for name, df in again.tables.items())
+
+
+def test_requests_without_an_email_do_not_meet_in_one_task(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        t = tables(spark, [(1, 2, "Ann", "Gone", "ann@x", False)], [(i, None, "feedback", "{}") for i in range(200)])
+        log = erase_closed_accounts(t).tables["api_requests"]
+        rows = [n for _, n in log.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(rows) == 200 and max(rows) < 100
