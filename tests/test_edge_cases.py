@@ -1,6 +1,7 @@
 """Edge cases on small hand-built tables: rounding, ordering, fallbacks and rule precedence."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from marquee.operators import catalog, changes, customers, pricing, reports, reviews, schedule, validation
@@ -569,3 +570,25 @@ def test_pin_is_removed_when_its_movie_leaves_now_showing_later(spark):
     deleting = tables(spark, movies=[movie(6)], api_requests=[request(1, "DELETE", "admin/movies/6")],
                       app_settings=[{"setting_key": "featured_movie_id", "setting_value": "6", "updated_at": TS}])
     assert changes.catalogue_timeline(deleting)[1]["app_settings"].count() == 0
+
+
+def test_seats_are_not_shuffled_to_find_the_sold_ones(spark, capsys):
+    from marquee.operators import seating
+
+    t = tables(spark, screens=[screen(1)], seats=seats_for(1), movies=[movie(1)], showtimes=[show(2), show(1)],
+               booking_items=[{"id": 1, "booking_id": 1, "showtime_id": 1, "seat_id": 1003, "unit_price": d(1)}])
+    for sold in (seating.group_seating(t),):
+        sold.explain()
+        plan = capsys.readouterr().out
+        assert "hashpartitioning(showtime_id" in plan and "Window" not in plan
+        assert not re.search(r"hashpartitioning\([^)]*(seat_id|seat_number)", plan)
+
+
+def test_seats_with_the_same_number_count_once_in_a_block(spark):
+    from marquee.operators import seating
+
+    twice = [{**seat, "id": seat["id"] + 500} for seat in seats_for(1, rows=1, per_row=5) if seat["seat_number"] in (2, 5)]
+    sold = [{"id": 1, "booking_id": 1, "showtime_id": 1, "seat_id": 1004, "unit_price": d(1)}]
+    t = tables(spark, screens=[screen(1)], seats=seats_for(1, rows=1, per_row=5) + twice, movies=[movie(1)],
+               showtimes=[show(1)], booking_items=sold)
+    assert [tuple(r) for r in seating.group_seating(t).collect()] == [(1, 4, 1, 3, "A", 1)]
