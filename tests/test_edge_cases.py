@@ -577,7 +577,7 @@ def test_seats_are_not_shuffled_to_find_the_sold_ones(spark, capsys):
 
     t = tables(spark, screens=[screen(1)], seats=seats_for(1), movies=[movie(1)], showtimes=[show(2), show(1)],
                booking_items=[{"id": 1, "booking_id": 1, "showtime_id": 1, "seat_id": 1003, "unit_price": d(1)}])
-    for sold in (seating.group_seating(t),):
+    for sold in (seating.seat_rows(t), seating.group_seating(t)):
         sold.explain()
         plan = capsys.readouterr().out
         assert "hashpartitioning(showtime_id" in plan and "Window" not in plan
