@@ -577,11 +577,13 @@ def test_seats_are_not_shuffled_to_find_the_sold_ones(spark, capsys):
 
     t = tables(spark, screens=[screen(1)], seats=seats_for(1), movies=[movie(1)], showtimes=[show(2), show(1)],
                booking_items=[{"id": 1, "booking_id": 1, "showtime_id": 1, "seat_id": 1003, "unit_price": d(1)}])
-    for sold in (seating.seat_rows(t), seating.group_seating(t)):
+    for sold in (seating.seat_map(t), seating.seat_rows(t), seating.group_seating(t)):
         sold.explain()
         plan = capsys.readouterr().out
         assert "hashpartitioning(showtime_id" in plan and "Window" not in plan
         assert not re.search(r"hashpartitioning\([^)]*(seat_id|seat_number)", plan)
+    listed = [(r.showtime_id, r.row_label, r.seat_number, r.is_booked) for r in seating.seat_map_sorted(t).collect()]
+    assert listed == sorted(listed) and len(listed) == 20 and [r for r in listed if r[3]] == [(1, "A", 3, True)]
 
 
 def test_seats_with_the_same_number_count_once_in_a_block(spark):
