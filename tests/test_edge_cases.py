@@ -594,3 +594,27 @@ def test_seats_with_the_same_number_count_once_in_a_block(spark):
     t = tables(spark, screens=[screen(1)], seats=seats_for(1, rows=1, per_row=5) + twice, movies=[movie(1)],
                showtimes=[show(1)], booking_items=sold)
     assert [tuple(r) for r in seating.group_seating(t).collect()] == [(1, 4, 1, 3, "A", 1)]
+
+
+def test_demand_reads_the_request_log_once(spark, capsys, tmp_path):
+    from marquee.operators import seating
+
+    log = [request(i, "POST", "bookings", book_body(show_id, seats), user_id=who) for i, (show_id, seats, who) in enumerate(
+        [(1, [1001, 1002], 5), (1, [1002, 1003], 5), (1, [1004], None), (2, [1001], 6), (9, [1001], 6)])]
+    t = tables(spark, seats=seats_for(1), showtimes=[show(1), show(2)], api_requests=log + log[:1], booking_items=[
+        {"id": i, "booking_id": 1, "showtime_id": 1, "seat_id": seat, "unit_price": d(1)} for i, seat in enumerate([1001, 1001, 7])])
+    t.api_requests.write.parquet(f"{tmp_path}/log")
+    t = t.replace(api_requests=spark.read.parquet(f"{tmp_path}/log"))
+    demand = seating.show_demand(t, validation.clean_booking_requests(rq.book_requests(t.api_requests)))
+    assert {tuple(r) for r in demand.collect()} == {(1, 3, 1, 5, 4, 9, 4 / 9), (2, 1, 1, 1, 1, 10, 0.1)}
+    demand.explain("simple")
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_the_log_is_sorted_only_after_the_shuffle(spark, capsys):
+    log = tables(spark, api_requests=[request(1, "POST", "bookings"), request(1, "POST", "bookings")]).api_requests
+    once = rq.distinct_log(log)
+    assert once.count() == 1
+    once.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
