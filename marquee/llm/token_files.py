@@ -130,7 +130,12 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(encode)
 
 
-def _in_blocks(batches: Iterable[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def plain_type(vocabulary: int) -> str:
+    """The smallest type for plain ids. A task holds many blocks of them at once, in Spark and in Python."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
+def _in_blocks(batches: Iterable[pa.RecordBatch], path: str, end_id: int, kind: str) -> Iterator[pa.RecordBatch]:
     """The documents of a sorted partition as blocks of plain ids."""
     part, block, size = TaskContext.get().partitionId(), 0, 0
     docs: list[int | None] = []
@@ -138,7 +143,7 @@ def _in_blocks(batches: Iterable[pa.RecordBatch], path: str, end_id: int) -> Ite
     parts: list[np.ndarray] = []
 
     def row() -> pa.RecordBatch:
-        ids = np.concatenate(parts).astype("<u4").tobytes()
+        ids = np.concatenate(parts).tobytes()
         return pa.RecordBatch.from_arrays(
             [pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([docs], pa.list_(pa.int64())),
              pa.array([lengths], pa.list_(pa.int32())), pa.array([ids])],
@@ -149,7 +154,7 @@ def _in_blocks(batches: Iterable[pa.RecordBatch], path: str, end_id: int) -> Ite
             some = batch.slice(at, 256)
             ids, counts = _encoder(path).encode(texts_of(some))
             ends = np.cumsum(counts)
-            ids = np.insert(ids, ends, end_id)
+            ids = np.insert(ids.astype(kind), ends, end_id)
             for doc, end, count in zip(some.column("doc_id").to_pylist(), ends + np.arange(1, len(ends) + 1), counts):
                 docs.append(doc)
                 lengths.append(int(count) + 1)
@@ -172,21 +177,23 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer_pat
     ranges of doc_id; the plain ids are kept beside the dataset until the frequencies are known.
     """
     spark, tokenizer = docs.sparkSession, tokenizer_path or default_tokenizer_path()
+    vocabulary = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
+    kind = plain_type(vocabulary)
     ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange("doc_id")
     ordered = ordered.sortWithinPartitions("doc_id", F.xxhash64("text"))
-    plain = ordered.mapInArrow(lambda batches: _in_blocks(batches, tokenizer, end_id), _BLOCKS)
+    plain = ordered.mapInArrow(lambda batches: _in_blocks(batches, tokenizer, end_id, kind), _BLOCKS)
     plain.write.option("compression", "zstd").parquet(f"{path}/plain")
     plain = spark.read.schema(_BLOCKS).parquet(f"{path}/plain")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # the texts are encoded; a worker that goes on need not keep their words
         counts = np.zeros(vocabulary, np.int64)
         for batch in batches:
             for payload in batch.column("payload"):
-                counts += np.bincount(np.frombuffer(payload.as_buffer(), "<u4"), minlength=vocabulary)
+                counts += np.bincount(np.frombuffer(payload.as_buffer(), kind), minlength=vocabulary)
         ids = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
 
-    vocabulary = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
     found = plain.select("payload").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     counts = np.zeros(vocabulary, np.int64)
     for id_, n in found.collect():  # a row for each id of the vocabulary at most
@@ -197,11 +204,12 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer_pat
     shared = spark.sparkContext.broadcast(table.frequencies.astype(np.int64))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()
         table = FrequencyTable(shared.value)
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                ids = np.frombuffer(row.column("payload")[0].as_buffer(), "<u4")
+                ids = np.frombuffer(row.column("payload")[0].as_buffer(), kind)
                 yield row.set_column(4, "payload", pa.array([encode_block(ids, table)]))
 
     plain.mapInArrow(encode, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")

@@ -149,6 +149,8 @@ def test_token_files_keep_order_and_starts(spark, docs, rows, empty, tmp_path):
     assert [r.doc_id for r in found] == [i for i, _ in rows]
     assert [r.start for r in found] == np.cumsum([0, *(len(r.token_ids) for r in found)])[:-1].tolist()
     assert all(r.token_ids[-1] == 2 for r in found) and found[20].token_ids == [2]
+    plain = spark.read.parquet(str(tmp_path / "some" / "plain")).selectExpr("sum(length(payload))").first()[0]
+    assert plain == 2 * sum(len(row.token_ids) for row in found)  # two bytes hold any id of this vocabulary
     write_token_files(empty, str(tmp_path / "none"))
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
