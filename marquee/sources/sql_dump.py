@@ -19,8 +19,7 @@ from marquee.sources.tables import Tables, table_schema
 _TEXT = r"'[^'\\]*+(?:\\.[^'\\]*+)*+'"
 _VALUE = rf"(?:{_TEXT}|[^'(),;\s]++)"
 _ROW = rf"\({_VALUE}(?:,{_VALUE})*+\)"
-_START = r"INSERT INTO `([^`]+)` VALUES "
-_STATEMENT = rf"(?s)^{_START}{_ROW}(?:,{_ROW})*+;$"
+_START = r"^INSERT INTO `([^`]+)` VALUES "
 # What else a dump holds: comments, settings, locks and table definitions.
 _OTHER = r"^(?:--|/\*|SET |LOCK |UNLOCK |DROP |CREATE |USE |START |COMMIT|  |\)|$)"
 
@@ -33,20 +32,25 @@ def _unescaped(quoted: Column) -> Column:
         return F.replace(part, F.lit("\\"), F.lit(""))
 
     inside = F.substring(quoted, F.lit(2), F.length(quoted) - 2)
-    return F.array_join(F.transform(F.split(inside, r"\\\\"), plain), "\\")
+    escaped = F.array_join(F.transform(F.split(inside, r"\\\\"), plain), "\\")
+    return F.when(F.contains(inside, F.lit("\\")), escaped).otherwise(inside)
 
 
 def dump_rows(spark: SparkSession, path: str) -> DataFrame:
     """`table_name` and `fields` (text, or null) of every row in the dump files under `path`.
 
-    Stops with an error at a statement that is cut off or can't be read.
+    Stops with an error at a statement that is cut off or can't be read: the rows found in it, written one after
+    another, must give it back.
     """
-    lines = spark.read.text(path, lineSep="\n").where(~F.col("value").rlike(_OTHER))
-    whole = F.when(F.col("value").rlike(_STATEMENT), F.col("value")).otherwise(F.raise_error(
-        F.concat(F.lit("not a whole INSERT statement: "), F.substring("value", 1, 80))))
-    statements = lines.select(whole.alias("value"))
-    rows = statements.select(F.regexp_extract("value", "^" + _START, 1).alias("table_name"), F.explode(
-        F.regexp_extract_all(F.regexp_replace("value", "^" + _START, ""), F.lit(f"(?s){_ROW}"), 0)).alias("row"))
+    lines = spark.read.text(path, lineSep="\n").where(
+        F.col("value").startswith("INSERT INTO ") | ~F.col("value").rlike(_OTHER))
+    found = lines.select(
+        "value", F.regexp_extract("value", _START, 1).alias("table_name"),
+        F.regexp_extract_all("value", F.lit(f"(?s){_ROW}"), 0).alias("rows"))
+    again = F.concat(F.lit("INSERT INTO `"), "table_name", F.lit("` VALUES "), F.array_join("rows", ","), F.lit(";"))
+    whole = F.when((F.col("table_name") != "") & (F.size("rows") > 0) & (F.col("value") == again), F.col("rows")).otherwise(
+        F.raise_error(F.concat(F.lit("not a whole INSERT statement: "), F.substring("value", 1, 80))))
+    rows = found.select("table_name", F.explode(whole).alias("row"))
     values = F.regexp_extract_all(F.substring("row", 2, (1 << 31) - 1), F.lit(f"(?s){_VALUE}"), 0)
     return rows.select("table_name", F.transform(values, lambda v: F.when(
         v.startswith("'"), _unescaped(v)).when(v != "NULL", v)).alias("fields"))

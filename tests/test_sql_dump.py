@@ -28,6 +28,18 @@ def test_text_comes_back_exactly(spark, tmp_path):
     assert profile["movie_genres", "genre_name"] == (0, 0, 0, 0) and profile["movie_genres", "movie_id"][3] is None
 
 
+def test_statements_are_searched_for_rows_only(spark, tmp_path):
+    plan = dump_rows(spark, write(tmp_path / "dump", HEAD + ROWS))._jdf.queryExecution().optimizedPlan().toString()
+    # One search finds the rows and another the values in them; none goes over whole statements besides.
+    assert plan.count("regexp_extract_all") == 2 and "regexp_replace" not in plan
+
+
+@pytest.mark.parametrize("bad", ["('a','b','c');", "INSERT INTO `app_settings` VALUES ;", ROWS + "x", ROWS.replace("),(", ") (")])
+def test_a_statement_with_anything_else_in_it_fails(spark, tmp_path, bad):
+    with pytest.raises(PySparkException):
+        dump_rows(spark, write(tmp_path / "dump", HEAD + bad + "\n")).collect()
+
+
 @pytest.mark.parametrize("cut", [-1, -2, -9, 60])
 def test_a_statement_that_is_cut_off_fails(spark, tmp_path, cut):
     with pytest.raises(PySparkException):
