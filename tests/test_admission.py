@@ -46,6 +46,18 @@ def test_admitted_requests_never_share_a_seat(tables001, tmp_path):
     assert pairs.join(sold, ["showtime_id", "seat_id"]).count() == 0
 
 
+def test_bodies_are_read_before_the_checks(tables001, tmp_path, monkeypatch):
+    plans = []
+
+    def checked(t, baskets):
+        plans.append(baskets._jdf.queryExecution().optimizedPlan().toString())
+        return eligibility(t, baskets)
+
+    monkeypatch.setattr(bk, "eligibility", checked)
+    bk.admission(tables001, str(tmp_path))
+    assert len(plans) == 1 and "from_json" not in plans[0]  # the checks join the requests several times
+
+
 def test_long_chains_of_overlapping_baskets(spark, tmp_path):
     t0 = dt.datetime(2027, 1, 10, 10, 0, 0)
     rows = [(i, t0 + dt.timedelta(seconds=i), 1, [i, i + 1]) for i in range(1, 13)]
