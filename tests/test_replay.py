@@ -2,9 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from marquee.operators.validation import eligibility
+from marquee.plans import replay as plan
 from marquee.plans.replay import replay
 from marquee.sources import requests as rq
 from marquee.sources.tables import Tables
+from marquee.streaming import ledger
 from tests.builders import TS, book_body, movie, request, screen, seats_for, show, tables, user
 
 
@@ -28,7 +31,15 @@ def test_replay_gives_one_outcome_per_request_and_consistent_tables(spark, sf000
     assert shows.select("screen_id", "show_date", "start_time").distinct().count() == shows.count()
 
 
-def test_requests_see_only_what_exists_at_their_time(spark, tmp_path):
+def test_requests_see_only_what_exists_at_their_time(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def checked(t, baskets):
+        plans.append(baskets._jdf.queryExecution().optimizedPlan().toString())
+        return eligibility(t, baskets)
+
+    for module in (plan, ledger):
+        monkeypatch.setattr(module, "eligibility", checked)
     review = {"movie_id": 1, "rating": 5, "comment": "good"}
     log = [
         request(1, "POST", "feedback", review, user_id=1),
@@ -53,3 +64,4 @@ def test_requests_see_only_what_exists_at_their_time(spark, tmp_path):
         7: "not_now_showing", 8: "not_customer", 9: "not_found", 10: None, 11: "seat_taken", 12: None, 13: None}
     assert [r.id for r in final.movies.collect()] == [2] and final.feedback.count() == 0
     assert [r.id for r in final.showtimes.collect()] == [2]
+    assert len(plans) == 2 and not any("from_json" in text for text in plans)  # bodies are read once, before the checks
