@@ -24,11 +24,13 @@ from tokenizers import Tokenizer
 from marquee.llm.batches import lists_of, texts_of
 from marquee.llm.pretokens import WordEncoder
 
-BLOCK_IDS = 1 << 19   # a block ends with the document that reaches this many ids
-TABLE_BITS = 20       # frequencies add up to 2 ** TABLE_BITS
-LANES = 1024          # interleaved states of a block
-CHECKPOINTS = 4       # stretches of a block
-_LOW = 31             # states stay in [2 ** 31, 2 ** 63) and shed 32 bits at a time
+SLICE_ROWS = 512         # documents encoded at once
+KNOWN_WORDS = 1_000_000  # words whose ids a worker keeps
+BLOCK_IDS = 1 << 19      # a block ends with the document that reaches this many ids
+TABLE_BITS = 20          # frequencies add up to 2 ** TABLE_BITS
+LANES = 1024             # interleaved states of a block
+CHECKPOINTS = 4          # stretches of a block
+_LOW = 31                # states stay in [2 ** 31, 2 ** 63) and shed 32 bits at a time
 _HEADER = struct.Struct("<4sIIIII")  # mark, ids, lanes, steps between checkpoints, words, checksum
 _MARK = b"TOK1"
 _BLOCKS = "part int, block int, doc_ids array<bigint>, lengths array<int>, payload binary"
@@ -122,12 +124,12 @@ def _encoder(path: str) -> WordEncoder:
     # The words are split already, so the library's model alone merges them; its whole pipeline takes twice the time.
     model, alphabet = Tokenizer.from_file(path).model, _byte_alphabet()
 
-    def encode(words: list[str]) -> list[list[int]]:
+    def encode(words: list[str]) -> Iterator[list[int]]:
         # Byte 255 stands nowhere in UTF-8, so it can separate the words while all are spelled at once.
         spelled = b"\xff".join(map(str.encode, words)).decode("latin-1").translate(alphabet).split(alphabet[255])
-        return [[token.id for token in model.tokenize(word)] for word in spelled]
+        return ([token.id for token in model.tokenize(word)] for word in spelled)
 
-    return WordEncoder(encode)
+    return WordEncoder(encode, KNOWN_WORDS)
 
 
 def plain_type(vocabulary: int) -> str:
@@ -150,8 +152,8 @@ def _in_blocks(batches: Iterable[pa.RecordBatch], path: str, end_id: int, kind:
             ["part", "block", "doc_ids", "lengths", "payload"])
 
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            some = batch.slice(at, 256)
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            some = batch.slice(at, SLICE_ROWS)
             ids, counts = _encoder(path).encode(texts_of(some))
             ends = np.cumsum(counts)
             ids = np.insert(ids.astype(kind), ends, end_id)

@@ -17,7 +17,7 @@ import corpus_pipeline
 from marquee.llm import repeats, simhash, vector_search
 from marquee.llm.bpe import decode_bpe, default_ranks_path, encode_bpe, read_ranks, word_encoder
 from marquee.llm.decontaminate import find_benchmark
-from marquee.llm.pretokens import SPLIT_PATTERN, split_pretokens
+from marquee.llm.pretokens import SPLIT_PATTERN, WordEncoder, pretokens_of, split_pretokens
 from marquee.llm.quality import classify_quality, held_out
 from marquee.llm.secrets import ACCESS_ID, ASSIGNMENT, HEX_RUN, KINDS, find_secrets, mask_secrets
 from marquee.llm.token_edits import Edit, TokenTree
@@ -111,6 +111,18 @@ def test_latin_texts_split_as_by_the_exact_pattern():
         assert split_pretokens(text) == regex.findall(SPLIT_PATTERN, text)
 
 
+def test_texts_split_together_as_one_by_one():
+    random, letters = np.random.default_rng(13), list("ab'''stmdrevl   \n\t12_-×é.\x1c\x85\u3000²漢١😀\u0301")
+    encoder = WordEncoder(lambda words: (list(w.encode()) for w in words), limit=40)
+    for size in [0, 1, *[30] * 500]:
+        texts = ["".join(random.choice(letters, n)) for n in random.integers(0, 15, size)]
+        words, counts = pretokens_of(texts)
+        exact = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+        assert words.to_pylist() == [w for text in exact for w in text] and counts.tolist() == [*map(len, exact)]
+        ids, counts = encoder.encode(texts)
+        assert bytes(ids.tolist()) == "".join(texts).encode() and counts.tolist() == [len(t.encode()) for t in texts]
+
+
 def test_token_counts_follow_edits():
     encoder, random = word_encoder(default_ranks_path()), np.random.default_rng(6)
     letters = list("ab'sl  \n\té12²_-")
